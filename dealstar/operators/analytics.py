@@ -80,3 +80,17 @@ def top_firms_by_aum(firms: DataFrame, n: int = 10) -> DataFrame:
     top = firms.select(*schemas.DIM_FIRM.fieldNames()).orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *schemas.DIM_FIRM.fieldNames()).orderBy("rank")
+
+
+def monthly_volume_growth(monthly: DataFrame) -> DataFrame:
+    """Month-over-month change on the gap-filled monthly series.
+
+    The series has one row per calendar month of the dated span, so its
+    single ordered window is bounded by the calendar, not by the data.
+    """
+    prev = F.lag("total_usd").over(Window.orderBy("month"))
+    with_prev = monthly.select("month", "total_usd", prev.alias("prev_total_usd"))
+    growth = F.when(F.col("prev_total_usd").isNull() | (F.col("prev_total_usd") == 0), F.lit(None)) \
+        .otherwise(F.lit(100.0) * (F.col("total_usd") - F.col("prev_total_usd")).cast("double")
+                   / F.abs(F.col("prev_total_usd")).cast("double"))
+    return with_prev.withColumn("growth_pct", growth)

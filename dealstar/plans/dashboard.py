@@ -24,3 +24,7 @@ def outreach_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_firms_by_aum(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return analytics.top_firms_by_aum(read_clean(spark, tables_dir, "firm_feed"), n)
+
+
+def monthly_volume_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_volume_growth(monthly_volume(spark, tables_dir))
