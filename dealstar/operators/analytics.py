@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
+from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE, deal_date_sql
 from dealstar.operators.star import label_sector
 
 
@@ -94,3 +95,46 @@ def monthly_volume_growth(monthly: DataFrame) -> DataFrame:
         .otherwise(F.lit(100.0) * (F.col("total_usd") - F.col("prev_total_usd")).cast("double")
                    / F.abs(F.col("prev_total_usd")).cast("double"))
     return with_prev.withColumn("growth_pct", growth)
+
+
+# Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
+
+DEAL_COUNT_BY_SECTOR_SQL = CLEAN_CTES + ", " + FACT_CTE + """
+SELECT s.sector, count(*) AS deal_count
+FROM fact f LEFT JOIN sectors s ON f.sector_id IS NOT DISTINCT FROM s.sector_id
+GROUP BY s.sector"""
+
+_MONTHLY_CTE = ", " + FACT_CTE + """,
+dated AS (SELECT *, """ + deal_date_sql("date") + """ AS deal_date FROM fact),
+monthly AS (
+  SELECT last_day(deal_date) AS month, sum(amount_usd) AS total
+  FROM dated WHERE deal_date IS NOT NULL GROUP BY 1),
+spine AS (
+  SELECT last_day(CAST(m AS DATE)) AS month
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(month)),
+                                      date_trunc('month', max(month)),
+                                      INTERVAL 1 MONTH)) AS m FROM monthly)),
+filled AS (
+  SELECT s.month, CAST(coalesce(m.total, 0) AS DECIMAL(38,2)) AS total_usd
+  FROM spine s LEFT JOIN monthly m ON s.month = m.month)"""
+
+MONTHLY_VOLUME_SQL = CLEAN_CTES + _MONTHLY_CTE + """
+SELECT month, total_usd FROM filled"""
+
+MONTHLY_VOLUME_GROWTH_SQL = CLEAN_CTES + _MONTHLY_CTE + """
+SELECT month, total_usd, prev AS prev_total_usd,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+            ELSE 100.0 * CAST(total_usd - prev AS DOUBLE) / CAST(abs(prev) AS DOUBLE) END AS growth_pct
+FROM (SELECT *, lag(total_usd) OVER (ORDER BY month) AS prev FROM filled)"""
+
+OUTREACH_OUTCOMES_SQL = CLEAN_CTES + """
+SELECT outcome, count(*) AS count FROM outreach WHERE outcome IS NOT NULL GROUP BY outcome"""
+
+TOP_FIRMS_BY_AUM_SQL = CLEAN_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY aum_estimate_usd DESC NULLS LAST, firm_id NULLS LAST,
+            name NULLS LAST, hq_country NULLS LAST, strategy NULLS LAST) AS INTEGER) AS rank,
+       firm_id, name, hq_country, strategy, aum_estimate_usd
+FROM firms
+ORDER BY aum_estimate_usd DESC NULLS LAST, firm_id NULLS LAST, name NULLS LAST,
+         hq_country NULLS LAST, strategy NULLS LAST
+LIMIT 10"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealstar import schemas
+from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE, GEO_CTE
 from dealstar.operators.joins import bounded_broadcast
 
 
@@ -98,3 +99,33 @@ def label_sector(fact: DataFrame, sector: DataFrame) -> DataFrame:
     """
     s = bounded_broadcast(sector.select(F.col("sector_id").alias("__s_id"), "sector"))
     return fact.join(s, fact["sector_id"].eqNullSafe(s["__s_id"]), "left").drop("__s_id")
+
+
+# Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
+
+DIM_FIRM_SQL = CLEAN_CTES + """
+SELECT firm_id, name, hq_country, strategy, aum_estimate_usd FROM firms"""
+
+DIM_FUND_SQL = CLEAN_CTES + """
+SELECT fund_id, firm_id, fund_name, fund_type, vintage_year, target_size_usd, status FROM funds"""
+
+DIM_GEO_SQL = CLEAN_CTES + ", " + GEO_CTE + """
+SELECT geo_id, country, region FROM geo"""
+
+DIM_SECTOR_SQL = CLEAN_CTES + """
+SELECT sector_id, sector, subsector FROM sectors"""
+
+FACT_OUTREACH_SQL = CLEAN_CTES + """
+SELECT outreach_id, firm_id, contact_role, date, channel, outcome, notes FROM outreach"""
+
+ENRICH_GEO_SQL = CLEAN_CTES + ", " + GEO_CTE + """
+SELECT d.tx_id, d.received_at, d.country, g.geo_id
+FROM deals d LEFT JOIN geo g ON d.country IS NOT DISTINCT FROM g.country"""
+
+ENRICH_SECTOR_SQL = CLEAN_CTES + """
+SELECT d.tx_id, d.received_at, d.sector, d.subsector, s.sector_id
+FROM deals d LEFT JOIN sectors s ON d.sector IS NOT DISTINCT FROM s.sector
+                                 AND d.subsector IS NOT DISTINCT FROM s.subsector"""
+
+FACT_TRANSACTION_SQL = CLEAN_CTES + ", " + FACT_CTE + """
+SELECT * FROM fact"""
