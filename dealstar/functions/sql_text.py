@@ -53,8 +53,8 @@ _TIME_SUFFIX = (r"\d{4}-\d{1,2}-\d{1,2}[T ](?:[01]?\d|2[0-3]):[0-5]\d"
 
 def deal_date_sql(column: str) -> str:
     """The deal-date rule as a DuckDB expression over text ``column``."""
-    t = (f"regexp_replace({column}, '^[\\s\\p{{Z}}\\x{{1c}}-\\x{{1f}}\\x{{85}}]+"
-         f"|[\\s\\p{{Z}}\\x{{1c}}-\\x{{1f}}\\x{{85}}]+$', '', 'g')")
+    t = (f"regexp_replace({column}, '^[\\s\\p{{Z}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\x{{0b}}]+"
+         f"|[\\s\\p{{Z}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\x{{0b}}]+$', '', 'g')")
     tries = []
     for shape, pattern in DATE_FORMS:
         body = shape.strip("^$")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealstar import schemas
+from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE
 from dealstar.operators.joins import keyed_join
 
 
@@ -59,3 +60,28 @@ def audit_checks(star: dict[str, DataFrame]) -> DataFrame:
     """Rows where a check is false (null passes): amounts must not be negative."""
     return _union([_row(star[t], t, c, F.count_if(~F.expr(rule)))
                    for t, c, rule in schemas.CHECKS])
+
+
+# Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
+
+_STAR_CTES = CLEAN_CTES + ", " + FACT_CTE + """,
+dim_firm AS (SELECT * FROM firms), dim_fund AS (SELECT * FROM funds), dim_geo AS (SELECT * FROM geo),
+dim_sector AS (SELECT * FROM sectors), fact_transaction AS (SELECT * FROM fact),
+fact_outreach AS (SELECT * FROM outreach)"""
+
+AUDIT_PRIMARY_KEYS_SQL = _STAR_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) - count(DISTINCT {c}) AS violations FROM {t}"
+    for t, c in schemas.PRIMARY_KEYS)
+
+AUDIT_NOT_NULL_SQL = _STAR_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}"
+    for t, c in schemas.NOT_NULL)
+
+AUDIT_FOREIGN_KEYS_SQL = _STAR_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS violations FROM {t} x "
+    f"WHERE x.{c} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{k} = x.{c})"
+    for t, c, p, k in schemas.FOREIGN_KEYS)
+
+AUDIT_CHECKS_SQL = _STAR_CTES + """
+SELECT 'fact_transaction' AS table_name, 'amount_usd' AS column_name,
+       count(*) FILTER (WHERE amount_usd < 0) AS violations FROM fact_transaction"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
+from dealstar.functions.sql_text import (
+    CLEAN_CTES, CURRENT_DEALS_CTE, FIRST_REGION_CTE, KNOWN_SECTOR_CTE, deal_date_sql)
 from dealstar.operators.joins import keyed_join
 from dealstar.operators.ordered import exact_group_median, ordered_scan
 
@@ -201,3 +203,121 @@ def deal_amount_outliers(current: DataFrame, threshold: float = 3.5) -> DataFram
         (F.col("_x") - F.col("_m")) / (F.lit(1.4826) * F.col("_mad")))
     return (scored.withColumn("score", score).where(F.abs(F.col("score")) > threshold)
             .select("tx_id", "sector", "amount_usd", "score"))
+
+
+# Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
+
+_CUR = CLEAN_CTES + ", " + CURRENT_DEALS_CTE
+_DATED = _CUR + ", dated AS (SELECT *, " + deal_date_sql("date") + " AS deal_date FROM current)"
+
+DEAL_VOLUME_BY_SECTOR_MONTH_SQL = _CUR + ", " + KNOWN_SECTOR_CTE + """
+SELECT known_sector AS sector, last_day(deal_date) AS month, count(*) AS deals,
+       CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(38,2)) AS total_usd
+FROM (SELECT *, """ + deal_date_sql("date") + """ AS deal_date FROM cur_sector)
+WHERE deal_date IS NOT NULL GROUP BY 1, 2"""
+
+DEAL_VOLUME_BY_REGION_YEAR_SQL = _DATED + ", " + FIRST_REGION_CTE + """
+SELECT r.lookup_region AS region, CAST(year(d.deal_date) AS INTEGER) AS year, count(*) AS deals,
+       CAST(coalesce(sum(d.amount_usd), 0) AS DECIMAL(38,2)) AS total_usd
+FROM dated d LEFT JOIN first_region r ON d.country IS NOT DISTINCT FROM r.lc
+WHERE d.deal_date IS NOT NULL GROUP BY 1, 2"""
+
+FIRM_DEAL_SUMMARY_SQL = _DATED + """
+SELECT firm_id, count(*) AS deals, CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(38,2)) AS total_usd,
+       count(DISTINCT fund_id) AS funds, min(deal_date) AS first_deal_date, max(deal_date) AS last_deal_date
+FROM dated WHERE firm_id IS NOT NULL GROUP BY firm_id"""
+
+FUND_DEPLOYMENT_SQL = _CUR + """,
+t AS (SELECT fund_id, max(target_size_usd) AS target_size_usd FROM funds WHERE fund_id IS NOT NULL GROUP BY fund_id),
+d AS (SELECT fund_id, count(*) AS deals, sum(amount_usd) AS dep FROM current GROUP BY fund_id)
+SELECT t.fund_id, t.target_size_usd, coalesce(d.deals, 0) AS deals,
+       CAST(coalesce(d.dep, 0) AS DECIMAL(38,2)) AS deployed_usd,
+       CASE WHEN t.target_size_usd IS NULL OR t.target_size_usd = 0 THEN NULL
+            ELSE CAST(coalesce(d.dep, 0) AS DOUBLE) / CAST(t.target_size_usd AS DOUBLE) END AS deployment_ratio
+FROM t LEFT JOIN d ON t.fund_id = d.fund_id"""
+
+VINTAGE_SUMMARY_SQL = CLEAN_CTES + """,
+pf AS (SELECT vintage_year, fund_type, fund_id, max(target_size_usd) AS tgt FROM funds
+       WHERE fund_id IS NOT NULL GROUP BY ALL)
+SELECT vintage_year, fund_type, count(*) AS funds, CAST(coalesce(sum(tgt), 0) AS DECIMAL(38,2)) AS target_usd
+FROM pf GROUP BY vintage_year, fund_type"""
+
+AUM_RANK_IN_COUNTRY_SQL = CLEAN_CTES + """
+SELECT firm_id, hq_country, aum_estimate_usd,
+       rank() OVER (PARTITION BY hq_country ORDER BY aum_estimate_usd DESC) AS country_rank
+FROM firms WHERE aum_estimate_usd IS NOT NULL"""
+
+FIRM_CUMULATIVE_VOLUME_SQL = _DATED + """
+SELECT firm_id, tx_id, deal_date, amount_usd,
+       CAST(sum(coalesce(amount_usd, 0)) OVER (PARTITION BY firm_id ORDER BY deal_date, tx_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) AS cumulative_usd
+FROM dated WHERE firm_id IS NOT NULL AND deal_date IS NOT NULL"""
+
+SECTOR_CONCENTRATION_SQL = _CUR + ", " + KNOWN_SECTOR_CTE + """,
+pf AS (SELECT known_sector AS sector, firm_id, sum(amount_usd) AS v FROM cur_sector
+       WHERE known_sector IS NOT NULL AND firm_id IS NOT NULL AND amount_usd > 0 GROUP BY 1, 2)
+SELECT sector, count(*) AS firms, CAST(sum(v) AS DECIMAL(38,2)) AS total_usd,
+       sum(CAST(v AS DOUBLE) * CAST(v AS DOUBLE)) / (CAST(sum(v) AS DOUBLE) * CAST(sum(v) AS DOUBLE)) AS hhi,
+       arg_min(firm_id, (-v, firm_id)) AS top_firm_id,
+       CAST(max(v) AS DOUBLE) / CAST(sum(v) AS DOUBLE) AS top_share
+FROM pf GROUP BY sector"""
+
+ROLLING_SECTOR_VOLUME_SQL = _CUR + ", " + KNOWN_SECTOR_CTE + """,
+m AS (SELECT known_sector AS sector, last_day(deal_date) AS month, sum(amount_usd) AS total
+      FROM (SELECT *, """ + deal_date_sql("date") + """ AS deal_date FROM cur_sector)
+      WHERE deal_date IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT sector, min(month) AS lo, max(month) AS hi FROM m GROUP BY sector),
+spine AS (SELECT sector, last_day(CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi),
+                 INTERVAL 1 MONTH)) AS DATE)) AS month FROM b),
+f AS (SELECT s.sector, s.month, CAST(coalesce(m.total, 0) AS DECIMAL(38,2)) AS total_usd
+      FROM spine s LEFT JOIN m ON s.sector IS NOT DISTINCT FROM m.sector AND s.month = m.month)
+SELECT sector, month, total_usd,
+       CAST(sum(total_usd) OVER (PARTITION BY sector ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+            AS DECIMAL(38,2)) AS rolling_12m_usd
+FROM f"""
+
+CONFIDENCE_WEIGHTED_VOLUME_SQL = _DATED + """
+SELECT CAST(year(deal_date) AS INTEGER) AS year, count(*) AS deals,
+       CAST(sum(amount_usd) AS DECIMAL(38,2)) AS total_usd,
+       count(*) FILTER (WHERE confidence_score BETWEEN 0 AND 1) AS scored_deals,
+       coalesce(sum(CAST(amount_usd AS DOUBLE) * confidence_score)
+                FILTER (WHERE confidence_score BETWEEN 0 AND 1), 0) AS weighted_usd
+FROM dated WHERE deal_date IS NOT NULL AND amount_usd IS NOT NULL GROUP BY 1"""
+
+IMPLIED_FX_RATES_SQL = _DATED + """
+SELECT upper(trim(currency)) AS currency, last_day(deal_date) AS month, count(*) AS deals,
+       CAST(sum(amount_usd) AS DOUBLE) / CAST(sum(amount_original) AS DOUBLE) AS implied_rate
+FROM dated WHERE deal_date IS NOT NULL AND currency IS NOT NULL AND amount_original > 0 AND amount_usd > 0
+GROUP BY 1, 2"""
+
+TOP_SECTORS_BY_REGION_SQL = _CUR + ", " + KNOWN_SECTOR_CTE + ", " + FIRST_REGION_CTE + """,
+t AS (SELECT r.lookup_region AS region, c.known_sector AS sector,
+             CAST(coalesce(sum(c.amount_usd), 0) AS DECIMAL(38,2)) AS total_usd
+      FROM cur_sector c LEFT JOIN first_region r ON c.country IS NOT DISTINCT FROM r.lc
+      WHERE r.lookup_region IS NOT NULL AND c.known_sector IS NOT NULL GROUP BY 1, 2)
+SELECT region, rank, sector, total_usd FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY total_usd DESC, sector) AS INTEGER) AS rank
+  FROM t) WHERE rank <= 3"""
+
+DEAL_REGION_CONFLICTS_SQL = _CUR + ", " + FIRST_REGION_CTE + """
+SELECT c.country, c.region AS reported_region, r.lookup_region, count(*) AS deals
+FROM current c LEFT JOIN first_region r ON c.country IS NOT DISTINCT FROM r.lc
+WHERE c.region IS NOT NULL AND r.lookup_region IS NOT NULL AND c.region <> r.lookup_region
+GROUP BY 1, 2, 3"""
+
+DEAL_FUND_FIRM_MISMATCH_SQL = _CUR + """,
+m AS (SELECT fund_id, list_sort(list(DISTINCT firm_id)) AS fund_firm_ids FROM funds
+      WHERE fund_id IS NOT NULL AND firm_id IS NOT NULL GROUP BY fund_id)
+SELECT c.tx_id, c.fund_id, c.firm_id, m.fund_firm_ids
+FROM current c JOIN m ON c.fund_id = m.fund_id
+WHERE c.firm_id IS NOT NULL AND NOT list_contains(m.fund_firm_ids, c.firm_id)"""
+
+DEAL_AMOUNT_OUTLIERS_SQL = _CUR + """,
+x AS (SELECT tx_id, sector, amount_usd, log10(CAST(amount_usd AS DOUBLE)) AS x FROM current WHERE amount_usd > 0),
+m AS (SELECT sector, median(x) AS m FROM x GROUP BY sector),
+xm AS (SELECT x.*, m.m, abs(x.x - m.m) AS dev FROM x JOIN m ON x.sector IS NOT DISTINCT FROM m.sector),
+mad AS (SELECT sector, median(dev) AS mad FROM xm GROUP BY sector)
+SELECT tx_id, sector, amount_usd, score FROM (
+  SELECT xm.tx_id, xm.sector, xm.amount_usd,
+         CASE WHEN mad.mad = 0 THEN NULL ELSE (xm.x - xm.m) / (1.4826 * mad.mad) END AS score
+  FROM xm JOIN mad ON xm.sector IS NOT DISTINCT FROM mad.sector) WHERE abs(score) > 3.5"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date, trim_text
+from dealstar.functions.sql_text import CLEAN_CTES, CURRENT_DEALS_CTE, deal_date_sql
 from dealstar.operators.ordered import ordered_scan
 
 
@@ -71,3 +72,42 @@ def firm_scorecard(firms: DataFrame, current: DataFrame, outreach: DataFrame) ->
         F.coalesce("_total", F.lit(0)).cast(schemas.TOTAL_MONEY).alias("total_usd"),
         F.coalesce("_contacts", F.lit(0)).cast("long").alias("contacts"),
         F.coalesce("_confirmed", F.lit(0)).cast("long").alias("confirmed"))
+
+
+# Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
+
+_TRIM = "regexp_replace({0}, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')"
+_CONFIRMED = "lower(" + _TRIM.format("outcome") + ") = 'confirmed'"
+_CONTACTS = CLEAN_CTES + """,
+contacts AS (SELECT *, """ + deal_date_sql("date") + """ AS contact_date FROM outreach)"""
+
+OUTREACH_BY_CHANNEL_SQL = CLEAN_CTES + """
+SELECT lower(""" + _TRIM.format("channel") + """) AS channel, count(*) AS contacts,
+       count(outcome) AS with_outcome, count(*) FILTER (WHERE """ + _CONFIRMED + """) AS confirmed,
+       CASE WHEN count(outcome) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE """ + _CONFIRMED + """) AS DOUBLE) / count(outcome) END AS confirm_rate
+FROM outreach GROUP BY 1"""
+
+LATEST_OUTREACH_PER_FIRM_SQL = _CONTACTS + """
+SELECT firm_id, outreach_id, contact_date, channel, outcome FROM (
+  SELECT *, row_number() OVER (PARTITION BY firm_id ORDER BY contact_date DESC, outreach_id DESC) AS r
+  FROM contacts WHERE contact_date IS NOT NULL AND firm_id IS NOT NULL AND outreach_id IS NOT NULL)
+WHERE r = 1"""
+
+OUTREACH_CONTACT_GAPS_SQL = CLEAN_CTES + """,
+u AS (SELECT DISTINCT * FROM outreach),
+c AS (SELECT firm_id, outreach_id, """ + deal_date_sql("date") + """ AS contact_date FROM u)
+SELECT firm_id, outreach_id, contact_date,
+       CAST(date_diff('day', lag(contact_date) OVER (PARTITION BY firm_id ORDER BY contact_date, outreach_id),
+                      contact_date) AS INTEGER) AS gap_days
+FROM c WHERE contact_date IS NOT NULL AND firm_id IS NOT NULL AND outreach_id IS NOT NULL"""
+
+FIRM_SCORECARD_SQL = CLEAN_CTES + ", " + CURRENT_DEALS_CTE + """,
+s AS (SELECT firm_id, max(aum_estimate_usd) AS aum FROM firms WHERE firm_id IS NOT NULL GROUP BY firm_id),
+d AS (SELECT firm_id, count(*) AS deals, sum(amount_usd) AS total FROM current GROUP BY firm_id),
+o AS (SELECT firm_id, count(*) AS contacts, count(*) FILTER (WHERE """ + _CONFIRMED + """) AS confirmed
+      FROM outreach GROUP BY firm_id)
+SELECT s.firm_id, s.aum, coalesce(d.deals, 0) AS deals,
+       CAST(coalesce(d.total, 0) AS DECIMAL(38,2)) AS total_usd,
+       coalesce(o.contacts, 0) AS contacts, coalesce(o.confirmed, 0) AS confirmed
+FROM s LEFT JOIN d ON s.firm_id = d.firm_id LEFT JOIN o ON s.firm_id = o.firm_id"""
