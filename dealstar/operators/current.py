@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
+from dealstar.functions.sql_text import CLEAN_CTES, CURRENT_DEALS_CTE
 from dealstar.operators.joins import bounded_broadcast
 
 
@@ -95,3 +96,22 @@ def snapshot_diff(deals: DataFrame, t1, t2) -> DataFrame:
               .when(~F.col("_n_row").eqNullSafe(F.col("_o_row")), F.lit("changed")))
     return (joined.withColumn("change", change).where(F.col("change").isNotNull())
             .select("tx_id", "change", "received_at", "old_amount_usd", "new_amount_usd"))
+
+
+# Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
+
+CURRENT_DEALS_SQL = CLEAN_CTES + ", " + CURRENT_DEALS_CTE + """
+SELECT * FROM current"""
+
+SNAPSHOT_DIFF_SQL = CLEAN_CTES + """,
+s1 AS (SELECT * EXCLUDE (_v) FROM (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY received_at DESC) AS _v
+       FROM deals WHERE tx_id IS NOT NULL AND received_at <= TIMESTAMP '2024-01-01 00:00:00') WHERE _v = 1),
+s2 AS (SELECT * EXCLUDE (_v) FROM (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY received_at DESC) AS _v
+       FROM deals WHERE tx_id IS NOT NULL AND received_at <= TIMESTAMP '2025-01-01 00:00:00') WHERE _v = 1)
+SELECT s2.tx_id, CASE WHEN s1.tx_id IS NULL THEN 'added' ELSE 'changed' END AS change, s2.received_at,
+       s1.amount_usd AS old_amount_usd, s2.amount_usd AS new_amount_usd
+FROM s2 LEFT JOIN s1 ON s1.tx_id = s2.tx_id
+WHERE s1.tx_id IS NULL OR (s1.fund_id, s1.firm_id, s1.date, s1.sector, s1.subsector, s1.country, s1.region,
+      s1.stage, s1.amount_original, s1.currency, s1.amount_usd, s1.source, s1.confidence_score)
+      IS DISTINCT FROM (s2.fund_id, s2.firm_id, s2.date, s2.sector, s2.subsector, s2.country, s2.region,
+      s2.stage, s2.amount_original, s2.currency, s2.amount_usd, s2.source, s2.confidence_score)"""
