@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
+from dealstar.functions.dates import trim_text
 from dealstar.functions.sql_text import (
     CLEAN_CTES, CURRENT_DEALS_CTE, FIRST_REGION_CTE, KNOWN_SECTOR_CTE, deal_date_sql)
 from dealstar.operators.joins import keyed_join
@@ -321,3 +322,36 @@ SELECT tx_id, sector, amount_usd, score FROM (
   SELECT xm.tx_id, xm.sector, xm.amount_usd,
          CASE WHEN mad.mad = 0 THEN NULL ELSE (xm.x - xm.m) / (1.4826 * mad.mad) END AS score
   FROM xm JOIN mad ON xm.sector IS NOT DISTINCT FROM mad.sector) WHERE abs(score) > 3.5"""
+
+
+def usd_reconversion(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Recompute USD amounts at one consistent rate per currency and month.
+
+    The rate is the median (sketched) of the sources' own per-deal rates
+    amount_usd / amount_original for that currency and deal month, which
+    ignores the odd mis-converted deal; months without a usable rate fall
+    back to the currency's overall median; USD converts at 1. Returns each
+    current deal with a currency and a positive original amount, its
+    recomputed amount and its deviation from the reported one.
+    """
+    cur = F.upper(trim_text(F.col("currency")))
+    deals = with_deal_date(current.where(F.col("currency").isNotNull() & (F.col("amount_original") > 0))
+                           .select("tx_id", "currency", "date", "amount_original", "amount_usd")) \
+        .withColumn("currency", cur).withColumn("month", F.last_day("deal_date"))
+    usable = deals.where(F.col("amount_usd") > 0).withColumn(
+        "_rate", F.col("amount_usd").cast("double") / F.col("amount_original").cast("double"))
+    monthly = usable.where(F.col("month").isNotNull()).groupBy(
+        F.col("currency").alias("_mc"), F.col("month").alias("_mm")).agg(
+        F.percentile_approx("_rate", 0.5, accuracy).alias("_month_rate"))
+    overall = usable.groupBy(F.col("currency").alias("_oc")).agg(
+        F.percentile_approx("_rate", 0.5, accuracy).alias("_overall_rate"))
+    joined = deals.join(monthly, (deals["currency"] == monthly["_mc"]) & (deals["month"] == monthly["_mm"]),
+                        "left").join(overall, deals["currency"] == overall["_oc"], "left")
+    rate = F.when(F.col("currency") == "USD", F.lit(1.0)) \
+        .otherwise(F.coalesce("_month_rate", "_overall_rate"))
+    recomputed = (F.col("amount_original").cast("double") * rate).cast(schemas.MONEY)
+    deviation = F.when(recomputed > 0, F.lit(100.0) * (F.col("amount_usd").cast("double")
+                                                        - recomputed.cast("double")) / recomputed.cast("double"))
+    return joined.select("tx_id", "currency", "month", "amount_original", "amount_usd",
+                         rate.alias("fx_rate"), recomputed.alias("amount_usd_reconverted"),
+                         deviation.alias("deviation_pct"))
