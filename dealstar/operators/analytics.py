@@ -51,9 +51,11 @@ def monthly_volume(fact: DataFrame) -> DataFrame:
     Rows with a bad date are dropped; null amounts are ignored; a month with
     no rows or only null amounts totals 0.
     """
-    monthly = (dated_transactions(fact)
-               .groupBy(F.last_day("deal_date").alias("month"))
-               .agg(F.sum("amount_usd").alias("total_usd")))
+    # Grouping first and dropping the undated group after evaluates the date
+    # rule once per row (a filter on it would be evaluated again by the scan).
+    monthly = (fact.groupBy(F.last_day(parse_deal_date("date")).alias("month"))
+               .agg(F.sum("amount_usd").alias("total_usd"))
+               .where(F.col("month").isNotNull()))
     spine = month_spine(monthly)
     return (spine.join(monthly, "month", "left")
             .select("month", F.coalesce("total_usd", F.lit(0))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealstar import schemas
-from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
-from dealstar.functions.dates import trim_text
+from dealstar.functions.dates import parse_deal_date, trim_text
 from dealstar.functions.sql_text import (
     CLEAN_CTES, CURRENT_DEALS_CTE, FIRST_REGION_CTE, KNOWN_SECTOR_CTE, deal_date_sql)
+from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
 from dealstar.operators.joins import keyed_join
 from dealstar.operators.ordered import exact_group_median, ordered_scan
 
@@ -25,18 +25,17 @@ def _total(col: str = "amount_usd"):
 
 
 def deal_volume_by_sector_month(current: DataFrame, sectors: DataFrame) -> DataFrame:
-    dated = with_deal_date(lookup_sector(current.select("sector", "subsector", "date", "amount_usd"),
-                                         sectors)).where(F.col("deal_date").isNotNull())
-    return (dated.groupBy("sector", F.last_day("deal_date").alias("month"))
-            .agg(F.count(F.lit(1)).alias("deals"), _total().alias("total_usd")))
+    labelled = lookup_sector(current.select("sector", "subsector", "date", "amount_usd"), sectors)
+    return (labelled.groupBy("sector", F.last_day(parse_deal_date("date")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("deals"), _total().alias("total_usd"))
+            .where(F.col("month").isNotNull()))
 
 
 def deal_volume_by_region_year(current: DataFrame, countries: DataFrame) -> DataFrame:
-    dated = with_deal_date(current.select("country", "date", "amount_usd")) \
-        .where(F.col("deal_date").isNotNull())
-    regioned = lookup_region(dated, countries, "region")
-    return (regioned.groupBy("region", F.year("deal_date").cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("deals"), _total().alias("total_usd")))
+    regioned = lookup_region(current.select("country", "date", "amount_usd"), countries, "region")
+    return (regioned.groupBy("region", F.year(parse_deal_date("date")).cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("deals"), _total().alias("total_usd"))
+            .where(F.col("year").isNotNull()))
 
 
 def firm_deal_summary(current: DataFrame) -> DataFrame:
@@ -136,26 +135,25 @@ def rolling_sector_volume(current: DataFrame, sectors: DataFrame) -> DataFrame:
 
 
 def confidence_weighted_volume(current: DataFrame) -> DataFrame:
-    dated = with_deal_date(current.select("date", "amount_usd", "confidence_score")) \
-        .where(F.col("deal_date").isNotNull() & F.col("amount_usd").isNotNull())
+    dated = current.select("date", "amount_usd", "confidence_score") \
+        .where(F.col("amount_usd").isNotNull())
     score = F.col("confidence_score")
     scored = score.isNotNull() & ~F.isnan(score) & (score >= 0) & (score <= 1)
-    return dated.groupBy(F.year("deal_date").cast("int").alias("year")).agg(
+    return dated.groupBy(F.year(parse_deal_date("date")).cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("deals"), _total().alias("total_usd"),
         F.count_if(scored).alias("scored_deals"),
         F.coalesce(F.sum(F.when(scored, F.col("amount_usd").cast("double") * score)), F.lit(0.0))
-        .alias("weighted_usd"))
+        .alias("weighted_usd")).where(F.col("year").isNotNull())
 
 
 def implied_fx_rates(current: DataFrame) -> DataFrame:
-    dated = with_deal_date(current.select("currency", "date", "amount_original", "amount_usd"))
-    usable = dated.where(F.col("deal_date").isNotNull() & F.col("currency").isNotNull()
-                         & (F.col("amount_original") > 0) & (F.col("amount_usd") > 0))
-    cur = F.upper(F.regexp_replace("currency", r"(?U)^\s+|\s+$", ""))
-    return usable.groupBy(cur.alias("currency"), F.last_day("deal_date").alias("month")).agg(
+    usable = current.where(F.col("currency").isNotNull() & (F.col("amount_original") > 0)
+                           & (F.col("amount_usd") > 0))
+    cur = F.upper(trim_text(F.col("currency")))
+    return usable.groupBy(cur.alias("currency"), F.last_day(parse_deal_date("date")).alias("month")).agg(
         F.count(F.lit(1)).alias("deals"),
         (F.sum("amount_usd").cast("double") / F.sum("amount_original").cast("double"))
-        .alias("implied_rate"))
+        .alias("implied_rate")).where(F.col("month").isNotNull())
 
 
 def top_sectors_by_region(current: DataFrame, countries: DataFrame, sectors: DataFrame,
