@@ -65,6 +65,14 @@ def parse_trimmed_date(t: Column) -> Column:
 
 
 def parse_deal_date(column: Column | str) -> Column:
-    """Calendar date named by free-text ``column`` under the deal-date rule."""
+    """Calendar date named by free-text ``column`` under the deal-date rule.
+
+    Text already in plain ``y-M-d`` form (most rows) is read directly; only
+    other text is trimmed and tried against every form. This keeps the rule
+    cheap also where Spark does not share the trimmed text between branches
+    (filter predicates get no common-subexpression elimination).
+    """
     raw = F.col(column) if isinstance(column, str) else column
-    return parse_trimmed_date(trim_text(raw))
+    plain_iso = DATE_FORMS[0]
+    return (F.when(raw.rlike(plain_iso[0]), F.try_to_date(raw, plain_iso[1]))
+            .otherwise(parse_trimmed_date(trim_text(raw))))

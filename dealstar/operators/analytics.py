@@ -13,6 +13,7 @@ from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE, deal_date_sql
 from dealstar.operators.star import label_sector
+from dealstar.session import cut_lineage
 
 
 def deal_count_by_sector(fact: DataFrame, sector: DataFrame) -> DataFrame:
@@ -56,6 +57,9 @@ def monthly_volume(fact: DataFrame) -> DataFrame:
     monthly = (fact.groupBy(F.last_day(parse_deal_date("date")).alias("month"))
                .agg(F.sum("amount_usd").alias("total_usd"))
                .where(F.col("month").isNotNull()))
+    # One row per month: checkpoint it so the spine bounds and the fill
+    # share one pass over the deals instead of two.
+    monthly = cut_lineage(monthly)
     spine = month_spine(monthly)
     return (spine.join(monthly, "month", "left")
             .select("month", F.coalesce("total_usd", F.lit(0))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealstar.functions.sql_text import CLEAN_CTES
+
 # Relative standard deviation of the HyperLogLog++ distinct-count sketches.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketches (rank error about 1 / accuracy).
@@ -53,3 +55,11 @@ def heavy_hitter_firms(deals: DataFrame, share: float = 0.01) -> DataFrame:
     counts = deals.where(F.col("firm_id").isNotNull()).groupBy("firm_id") \
         .agg(F.count(F.lit(1)).alias("est_rows"))
     return counts.where(F.col("est_rows") >= F.lit(share) * total)
+
+
+# Reference SQL (DuckDB): the exact heavy hitters, which the query returns
+# exactly (its counts are exact map-side-combined counts).
+
+HEAVY_HITTER_FIRMS_SQL = CLEAN_CTES + """
+SELECT firm_id, count(*) AS est_rows FROM deals WHERE firm_id IS NOT NULL GROUP BY firm_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM deals)"""

@@ -17,6 +17,7 @@ from dealstar.functions.sql_text import (
 from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
 from dealstar.operators.joins import keyed_join
 from dealstar.operators.ordered import exact_group_median, ordered_scan
+from dealstar.session import cut_lineage
 
 
 def _total(col: str = "amount_usd"):
@@ -121,6 +122,8 @@ def sector_concentration(current: DataFrame, sectors: DataFrame) -> DataFrame:
 def rolling_sector_volume(current: DataFrame, sectors: DataFrame) -> DataFrame:
     """Trailing twelve-month volume per sector, every month from first to last."""
     monthly = deal_volume_by_sector_month(current, sectors).select("sector", "month", "total_usd")
+    # One row per (sector, month): checkpointed so bounds and fill share one pass.
+    monthly = cut_lineage(monthly)
     bounds = monthly.groupBy("sector").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
     spine = bounds.select("sector", F.explode(F.sequence(
         F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("interval 1 month"))).alias("_start")) \

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealstar.operators.joins import keyed_join
+from dealstar.session import cut_lineage
 
 MAX_ROUNDS = 100
 
@@ -27,8 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     """
     both_ways = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both_ways = both_ways.checkpoint(eager=True)
-    labels = nodes.select("node", "label").checkpoint(eager=True)
+    both_ways = cut_lineage(both_ways)
+    labels = cut_lineage(nodes.select("node", "label"))
     for _ in range(max_rounds):
         sent = keyed_join(both_ways, labels.select(F.col("node").alias("_n"), F.col("label").alias("_l")),
                           [("src", "_n")], how="inner")
@@ -37,7 +38,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         updated = labels.join(best, labels["node"] == best["_d"], "left").select(
             "node", F.least("label", "_best").alias("label"),
             (~F.col("label").eqNullSafe(F.least("label", "_best"))).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
+        updated = cut_lineage(updated)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if not changed:

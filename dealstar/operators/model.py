@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from dealstar.functions.dates import parse_deal_date, trim_text
 from dealstar.operators.joins import keyed_join
+from dealstar.session import cut_lineage
 
 FOLDS = 5
 CATEGORICAL = ("channel_f", "role_f", "weekday_f")
@@ -62,7 +63,7 @@ def _pipeline() -> Pipeline:
 
 def outreach_outcome_model(outreach: DataFrame, firms: DataFrame, folds: int = FOLDS) -> DataFrame:
     """``outreach_id``, ``labelled`` and an out-of-fold ``p_confirmed`` per distinct id."""
-    features = outreach_features(outreach, firms).checkpoint(eager=True)
+    features = cut_lineage(outreach_features(outreach, firms))
     scored = None
     for k in range(folds):
         train = features.where(F.col("labelled") & (F.col("fold") != k))

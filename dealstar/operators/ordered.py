@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealstar.operators.joins import keyed_join
+from dealstar.session import cut_lineage
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -49,7 +50,7 @@ def ordered_scan(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     sorted_rows = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_seq", F.monotonically_increasing_id()))
-    sorted_rows = sorted_rows.checkpoint(eager=True)
+    sorted_rows = cut_lineage(sorted_rows)
 
     aggs = [F.min("_seq").alias("_first_seq"), F.count(F.lit(1)).alias("_block_rows")]
     if sum_col:

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealstar import schemas
-from dealstar.operators.current import snapshot_diff, upsert_current
+from dealstar.functions.sql_text import CLEAN_CTES
+from dealstar.operators.current import CURRENT_DEALS_SQL, SNAPSHOT_DIFF_SQL, snapshot_diff, upsert_current
 from dealstar.operators.quality import flag_deals
-from dealstar.session import new_run_dir, path_exists
+from dealstar.session import cut_lineage, new_run_dir, path_exists
 from dealstar.sources.files import write_parquet
 from dealstar.sources.tables import read_clean
 
@@ -156,7 +157,7 @@ def validate_deals(spark: SparkSession, deals: DataFrame, funds: DataFrame, firm
     (each replaced whole, so a rerun gives the same pair). Returns the
     quarantine table.
     """
-    flagged = flag_deals(deals, funds, firms).checkpoint(eager=True)
+    flagged = cut_lineage(flag_deals(deals, funds, firms))
     base = out_dir.rstrip("/")
     write_parquet(flagged.where(F.size("reasons") == 0).select(*schemas.DEAL_COLUMNS),
                   f"{base}/staged_deals")
@@ -170,3 +171,13 @@ def quarantine_bad_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_clean(spark, tables_dir, "fund_feed"),
                           read_clean(spark, tables_dir, "firm_feed"),
                           new_run_dir(spark, "validate-deals"))
+
+
+# Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
+
+INCREMENTAL_DEAL_LOAD_SQL = CLEAN_CTES + """
+SELECT * FROM deals"""
+
+UPSERT_DEAL_CORRECTIONS_SQL = CURRENT_DEALS_SQL
+
+DEAL_SNAPSHOT_DIFF_SQL = SNAPSHOT_DIFF_SQL

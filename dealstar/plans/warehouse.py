@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.nulls import nullify_tokens
+from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE
 from dealstar.operators import quality, star
 from dealstar.operators.star import label_sector
 from dealstar.session import new_run_dir
@@ -195,3 +196,29 @@ def export_star_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh(spark, tables_dir, new_run_dir(spark, "refresh"))
+
+
+# Reference SQL (DuckDB, over the delivered tables) for the row counts above.
+
+_STAGED_COUNTS = """
+SELECT 'stg_firm' AS table_name, count(*) AS row_count FROM firm_feed
+UNION ALL SELECT 'stg_fund', count(*) FROM fund_feed
+UNION ALL SELECT 'stg_transaction', count(*) FROM deal_feed
+UNION ALL SELECT 'stg_outreach', count(*) FROM outreach_feed"""
+
+_STAR_COUNTS = """
+SELECT 'dim_firm' AS table_name, count(*) AS row_count FROM firms
+UNION ALL SELECT 'dim_fund', count(*) FROM funds
+UNION ALL SELECT 'dim_geo', count(*) FROM geo
+UNION ALL SELECT 'dim_sector', count(*) FROM sectors
+UNION ALL SELECT 'fact_transaction', count(*) FROM fact
+UNION ALL SELECT 'fact_outreach', count(*) FROM outreach"""
+
+STAGE_FEEDS_SQL = _STAGED_COUNTS.strip()
+
+BUILD_STAR_SQL = CLEAN_CTES + ", " + FACT_CTE + _STAR_COUNTS
+
+EXPORT_STAR_CSV_SQL = BUILD_STAR_SQL
+
+REFRESH_WAREHOUSE_SQL = CLEAN_CTES + ", " + FACT_CTE + _STAGED_COUNTS + """
+UNION ALL SELECT 'quality_summary', 7""" + "\nUNION ALL" + _STAR_COUNTS

@@ -84,3 +84,20 @@ def ensure_dir(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(p, exist_ok=True)
+
+
+def cut_lineage(df):
+    """``df`` materialised in the shared checkpoint folder, lineage cut.
+
+    The rows are persisted first so the checkpoint writes what one pass
+    computed (a bare eager checkpoint computes the plan twice); the cache is
+    released once the checkpoint files exist. A lost executor then rereads
+    the checkpoint instead of replaying the upstream plan.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    materialised = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return materialised

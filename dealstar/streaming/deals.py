@@ -27,6 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.nulls import nullify_tokens
+from dealstar.functions.sql_text import CLEAN_CTES, CURRENT_DEALS_CTE, deal_date_sql
 from dealstar.session import path_exists
 
 # Largest number of landing months whose folders a batch prunes by literal list
@@ -241,3 +242,24 @@ def start_quality_counts(spark: SparkSession, source_dir: str, out_dir: str, che
 
 def read_quality_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_snapshot(spark, f"{out_dir.rstrip('/')}/daily", DAILY_QUALITY_SCHEMA)
+
+
+# Reference SQL (DuckDB, over the delivered tables): the final state each
+# stream converges to once every landed row is processed.
+
+STREAM_DEAL_INGEST_SQL = CLEAN_CTES + """
+SELECT DISTINCT ON (tx_id, received_at) * FROM deals WHERE tx_id IS NOT NULL"""
+
+STREAM_MONTHLY_VOLUME_SQL = CLEAN_CTES + ", " + CURRENT_DEALS_CTE + """
+SELECT last_day(""" + deal_date_sql("date") + """) AS month, count(*) AS deals,
+       CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(38,2)) AS total_usd
+FROM current WHERE """ + deal_date_sql("date") + """ IS NOT NULL GROUP BY 1"""
+
+STREAM_QUALITY_COUNTS_SQL = CLEAN_CTES + """
+SELECT CAST(received_at AS DATE) AS landed_on, count(*) AS rows,
+       count(*) FILTER (WHERE tx_id IS NULL OR firm_id IS NULL OR date IS NULL OR amount_usd IS NULL)
+           AS missing_required,
+       count(*) FILTER (WHERE """ + deal_date_sql("date") + """ IS NULL) AS bad_dates,
+       count(*) FILTER (WHERE amount_usd < 0) AS negative_amounts,
+       count(*) FILTER (WHERE amount_usd IS NULL) AS null_amounts
+FROM deals GROUP BY 1"""
