@@ -9,7 +9,8 @@ taken from the written Parquet tables (footer metadata, no data scan).
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,6 +36,21 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
+# Independent table writes submitted at once; Spark schedules their jobs side
+# by side, so small tables do not leave cores idle while a large one runs.
+CONCURRENT_WRITES = 4
+
+
+def _write_all(jobs: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, int]]:
+    """Run ``(name, write-and-count)`` jobs concurrently; keep their order.
+
+    The first failure is raised once every job has finished.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [(name, pool.submit(job)) for name, job in jobs]
+        return [(name, future.result()) for name, future in futures]
+
+
 def _folder(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
@@ -47,25 +63,31 @@ def stage_csv_feeds(spark: SparkSession, feed_files: Mapping[str, str], staging_
     table is replaced. Returns ``(table_name, row_count)`` per staging table.
     """
     require_paths(spark, [feed_files[name] for name in schemas.FEEDS])
-    counts = []
-    for name, (schema, staged_name) in schemas.FEEDS.items():
+
+    def stage(name, schema, staged_name):
         df = read_csv_by_header(spark, feed_files[name], schema,
                                 multiline=name in schemas.MULTILINE_FEEDS)
         target = _folder(staging_dir, staged_name)
         write_parquet(df, target)
-        counts.append((staged_name, spark.read.parquet(target).count()))
-    return _counts(spark, counts)
+        return spark.read.parquet(target).count()
+
+    return _counts(spark, _write_all([
+        (staged_name, lambda n=name, s=schema, t=staged_name: stage(n, s, t))
+        for name, (schema, staged_name) in schemas.FEEDS.items()]))
 
 
 def stage_tables(spark: SparkSession, tables_dir: str, staging_dir: str) -> DataFrame:
     """Stage the delivered Parquet feeds (null tokens nulled) - same tables as from CSV."""
     require_paths(spark, [table_path(tables_dir, n) for n in schemas.FEEDS])
-    counts = []
-    for name, (_, staged_name) in schemas.FEEDS.items():
+
+    def stage(name, staged_name):
         target = _folder(staging_dir, staged_name)
         write_parquet(nullify_tokens(read_table(spark, tables_dir, name)), target)
-        counts.append((staged_name, spark.read.parquet(target).count()))
-    return _counts(spark, counts)
+        return spark.read.parquet(target).count()
+
+    return _counts(spark, _write_all([
+        (staged_name, lambda n=name, t=staged_name: stage(n, t))
+        for name, (_, staged_name) in schemas.FEEDS.items()]))
 
 
 def read_staged(spark: SparkSession, staging_dir: str, tables_dir: str) -> Feeds:
@@ -115,13 +137,15 @@ def write_star(spark: SparkSession, feeds: Feeds, star_dir: str) -> DataFrame:
     Returns ``(table_name, row_count)`` per table.
     """
     database = declare_star(spark, star_dir)
-    counts = []
-    for name, df in star.build_star(feeds).items():
+
+    def replace(name, df):
         target = _folder(star_dir, name)
         write_parquet(df, target)
         spark.catalog.refreshTable(f"{database}.{name}")
-        counts.append((name, spark.read.parquet(target).count()))
-    return _counts(spark, counts)
+        return spark.read.parquet(target).count()
+
+    return _counts(spark, _write_all([
+        (name, lambda n=name, d=df: replace(n, d)) for name, df in star.build_star(feeds).items()]))
 
 
 def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
@@ -131,12 +155,12 @@ def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
 
 def export_star(spark: SparkSession, star_dir: str, export_dir: str) -> DataFrame:
     """Write each star table as a headered CSV folder; ``(table_name, row_count)``."""
-    tables = read_star(spark, star_dir)
-    counts = []
-    for name, df in tables.items():
+    def export(name, df):
         write_csv(df, _folder(export_dir, name))
-        counts.append((name, df.count()))
-    return _counts(spark, counts)
+        return df.count()
+
+    return _counts(spark, _write_all([
+        (name, lambda n=name, d=df: export(n, d)) for name, df in read_star(spark, star_dir).items()]))
 
 
 def load_dashboard(spark: SparkSession, fact_csv: str, sector_csv: str) -> DataFrame:
