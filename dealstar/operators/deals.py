@@ -356,3 +356,32 @@ def usd_reconversion(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return joined.select("tx_id", "currency", "month", "amount_original", "amount_usd",
                          rate.alias("fx_rate"), recomputed.alias("amount_usd_reconverted"),
                          deviation.alias("deviation_pct"))
+
+
+def deal_source_reliability(deals: DataFrame) -> DataFrame:
+    """How often each reporting source's deal rows are later corrected, and by how much.
+
+    Versions are the distinct (tx_id, received_at) rows with a non-null
+    tx_id. Ordered by landing time within each deal (a skew-safe ordered
+    scan), every version after the first is a correction of the one before.
+    Per source of the *earlier* version: versions, corrected (versions that a
+    later one replaced), correction_rate, and mean_abs_change_usd - the mean
+    absolute change in amount_usd over its corrections where both amounts are
+    known (null when there are none).
+    """
+    versions = deals.where(F.col("tx_id").isNotNull()) \
+        .dropDuplicates(["tx_id", "received_at"]) \
+        .select("tx_id", "received_at", "source", "amount_usd",
+                F.struct("source", "amount_usd").alias("_v"))
+    scanned = ordered_scan(versions, ["tx_id"], ["received_at"], lag_col="_v")
+    corrections = scanned.where(F.col("_prev").isNotNull()).select(
+        F.col("_prev.source").alias("source"),
+        F.abs(F.col("amount_usd") - F.col("_prev.amount_usd")).alias("_change"))
+    per_source = versions.groupBy("source").agg(F.count(F.lit(1)).alias("versions"))
+    corrected = corrections.groupBy(F.col("source").alias("_s")).agg(
+        F.count(F.lit(1)).alias("corrected"), F.avg(F.col("_change").cast("double")).alias("mean_abs_change_usd"))
+    joined = per_source.join(corrected, per_source["source"].eqNullSafe(corrected["_s"]), "left")
+    corrected_n = F.coalesce(F.col("corrected"), F.lit(0)).cast("long")
+    return joined.select("source", "versions", corrected_n.alias("corrected"),
+                         (corrected_n / F.col("versions")).cast("double").alias("correction_rate"),
+                         "mean_abs_change_usd")

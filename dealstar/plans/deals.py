@@ -79,3 +79,7 @@ def deal_fund_firm_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deal_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.deal_amount_outliers(_current(spark, tables_dir))
+
+
+def deal_source_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.deal_source_reliability(read_clean(spark, tables_dir, "deal_feed"))

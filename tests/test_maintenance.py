@@ -69,3 +69,30 @@ def test_snapshot_diff_matches_reference(spark, odd):
 def test_current_deals_match_reference(spark, sf001):
     assert_same_rows(current_ops.current_deals(read_clean(spark, sf001, "deal_feed")),
                      current_ops.CURRENT_DEALS_SQL, sf001)
+
+
+def test_source_reliability_matches_brute_force(spark, odd):
+    from dealstar.operators.deals import deal_source_reliability
+    deals = read_clean(spark, odd, "deal_feed")
+    pdf = deals.where(F.col("tx_id").isNotNull()).select("tx_id", "received_at", "source", "amount_usd") \
+        .dropDuplicates(["tx_id", "received_at"]).toPandas().sort_values(["tx_id", "received_at"])
+    want = {}
+    for _, group in pdf.groupby("tx_id", sort=False):
+        rows = list(group.itertuples(index=False))
+        for r in rows:
+            w = want.setdefault(r.source, [0, 0, []])
+            w[0] += 1
+        for before, after in zip(rows, rows[1:]):
+            w = want[before.source]
+            w[1] += 1
+            if before.amount_usd is not None and after.amount_usd is not None:
+                w[2].append(abs(float(after.amount_usd) - float(before.amount_usd)))
+    got = {r.source: r for r in deal_source_reliability(deals).collect()}
+    assert set(got) == {k for k in want}
+    for source, (versions, corrected, changes) in want.items():
+        r = got[source]
+        assert r.versions == versions and r.corrected == corrected
+        if changes:
+            assert abs(r.mean_abs_change_usd - sum(changes) / len(changes)) < 1e-6
+        else:
+            assert r.mean_abs_change_usd is None
