@@ -23,7 +23,7 @@ from dealstar.operators import quality, star
 from dealstar.operators.star import label_sector
 from dealstar.session import new_run_dir
 from dealstar.sources.files import (
-    read_csv_by_header, require_paths, write_csv, write_parquet)
+    read_csv_by_header, read_lookup_csv, require_paths, write_csv, write_parquet)
 from dealstar.sources.tables import Feeds, load_feeds, read_table, table_path
 
 REPORT_SCHEMA = T.StructType([T.StructField("metric", T.StringType()),
@@ -90,11 +90,16 @@ def stage_tables(spark: SparkSession, tables_dir: str, staging_dir: str) -> Data
         for name, (_, staged_name) in schemas.FEEDS.items()]))
 
 
-def read_staged(spark: SparkSession, staging_dir: str, tables_dir: str) -> Feeds:
-    """Staged feeds plus the two lookups (read from the delivered tables)."""
+def read_staged(spark: SparkSession, staging_dir: str, tables_dir: str,
+                lookup_files: Mapping[str, str] | None = None) -> Feeds:
+    """Staged feeds plus the two lookups (CSV files when given, else delivered tables)."""
     def staged(name):
         return spark.read.parquet(_folder(staging_dir, schemas.FEEDS[name][1]))
-    lookups = {n: nullify_tokens(read_table(spark, tables_dir, n)) for n in schemas.LOOKUPS}
+    if lookup_files:
+        lookups = {n: read_lookup_csv(spark, lookup_files[n], schema)
+                   for n, schema in schemas.LOOKUPS.items()}
+    else:
+        lookups = {n: nullify_tokens(read_table(spark, tables_dir, n)) for n in schemas.LOOKUPS}
     return Feeds(firms=staged("firm_feed"), funds=staged("fund_feed"), deals=staged("deal_feed"),
                  outreach=staged("outreach_feed"), countries=lookups["country_lookup"],
                  sectors=lookups["sector_lookup"])
@@ -173,23 +178,26 @@ def load_dashboard(spark: SparkSession, fact_csv: str, sector_csv: str) -> DataF
 
 
 def refresh(spark: SparkSession, tables_dir: str, warehouse_dir: str,
-            feed_files: Mapping[str, str] | None = None) -> DataFrame:
+            feed_files: Mapping[str, str] | None = None,
+            lookup_files: Mapping[str, str] | None = None) -> DataFrame:
     """Whole refresh: stage, report quality, build the star, export it.
 
     Feeds come from ``feed_files`` (CSV) when given, else from the delivered
-    Parquet tables in ``tables_dir``; lookups always from ``tables_dir``.
+    Parquet tables in ``tables_dir``; lookups likewise from ``lookup_files``
+    (CSV, numbered in file order) or from ``tables_dir``.
     Every input is checked before anything is replaced; poor quality never
     stops or changes the run. Returns ``(table_name, row_count)`` for each
     staging table, the quality report and each star table.
     """
-    inputs = [table_path(tables_dir, n) for n in schemas.LOOKUPS]
+    inputs = list(lookup_files.values()) if lookup_files else \
+        [table_path(tables_dir, n) for n in schemas.LOOKUPS]
     inputs += list(feed_files.values()) if feed_files else \
         [table_path(tables_dir, n) for n in schemas.FEEDS]
     require_paths(spark, inputs)
     staging_dir = _folder(warehouse_dir, "staging")
     staged = (stage_csv_feeds(spark, feed_files, staging_dir) if feed_files
               else stage_tables(spark, tables_dir, staging_dir))
-    feeds = read_staged(spark, staging_dir, tables_dir)
+    feeds = read_staged(spark, staging_dir, tables_dir, lookup_files)
     report = write_quality_report(spark, feeds, _folder(warehouse_dir, "reports/quality_summary"))
     report_count = spark.createDataFrame([("quality_summary", report.count())], COUNTS_SCHEMA)
     star_dir = _folder(warehouse_dir, "star")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,3 +82,27 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
+
+
+def read_lookup_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a lookup CSV by header and number its rows 1..n in file order as ``line_no``.
+
+    File order is recovered from each row's file, its split's start offset
+    and its position within the split; lookups are small fixed files, so the
+    single ordered window that numbers them is bounded.
+    """
+    require_paths(spark, [path])
+    fields = [f for f in schema.fields if f.name != "line_no"]
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    missing = [f.name for f in fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: columns missing from header: {', '.join(missing)}")
+    located = raw.select(*[f.name for f in fields],
+                         F.col("_metadata.file_path").alias("_file"),
+                         F.col("_metadata.file_block_start").alias("_start"),
+                         F.monotonically_increasing_id().alias("_row"))
+    order = Window.orderBy("_file", "_start", "_row")
+    numbered = located.select(F.row_number().over(order).cast("long").alias("line_no"),
+                              *[f.name for f in fields])
+    text = nullify_tokens(numbered)
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
