@@ -2,10 +2,12 @@
 
 * :func:`bounded_broadcast` broadcasts a side only after checking that it
   has at most ``max_rows`` rows; beyond that the join is left to adaptive
-  execution (sort-merge with skew splitting).
-* :func:`salted_join` spreads a hot key of the large side over ``buckets``
-  tasks by replicating the (one-row-per-key) small side ``buckets`` times.
-* :func:`keyed_join` picks between the two.
+  execution (sort-merge, with its runtime skew splitting).
+* :func:`salted_join` finds the keys that are hot on the large side (a
+  map-side-combined count per key) and spreads only their rows over
+  ``buckets`` salts, copying only their small-side rows once per salt. All
+  other keys join as a plain shuffle join, and nothing is copied for them.
+* :func:`keyed_join` broadcasts a proven-small side, else salts.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that is ever shipped whole to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
-SALT_BUCKETS = 32
+# A key is hot when the large side holds at least this many of its rows.
+HOT_KEY_ROWS = 1_000_000
+# Largest number of hot keys whose set is broadcast to tag rows.
+MAX_HOT_KEYS = 100_000
+SALT_BUCKETS = 64
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -40,19 +46,39 @@ def _condition(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[tuple[str, str]],
-                how: str = "left", null_safe: bool = False,
-                buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Join on ``keys`` with the large side's rows spread over ``buckets`` salts.
-
-    Each large-side row gets a salt from a hash of its values (deterministic,
-    so a retried task reproduces it); the small side is copied
-    once per salt. A key holding a third of all rows then lands in
-    ``buckets`` tasks instead of one. ``how`` is inner, left, left_semi or
-    left_anti (the large side is always the preserved side).
+                how: str = "left", null_safe: bool = False, buckets: int = SALT_BUCKETS,
+                hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join on ``keys``, spreading each hot key of ``big`` over ``buckets`` tasks.
+
+    A row of a hot key gets a salt from a hash of its values (so a retried
+    task reproduces it); the small side's rows for hot keys are copied once
+    per salt. ``how`` is inner, left, left_semi or left_anti (``big`` is
+    always the preserved side). If the hot keys are too many to broadcast as
+    a set, every key is salted instead.
     """
-    salt = "__salt"
-    big_s = big.withColumn(salt, F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
-    small_s = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("long"))
+    salt, hot_flag = "__salt", "__hot"
+    big_keys = [lk for lk, _ in keys]
+    counts = big.groupBy(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(big_keys)]) \
+        .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= hot_key_rows) \
+        .drop("__n").withColumn(hot_flag, F.lit(True))
+    if row_count_at_most(counts, MAX_HOT_KEYS):
+        hot = F.broadcast(counts)
+        hot_keys = [(lk, f"__h{i}") for i, lk in enumerate(big_keys)]
+        tagged = big.join(hot, _condition(big, hot, hot_keys, null_safe), "left") \
+            .drop(*[f"__h{i}" for i in range(len(big_keys))])
+        small_keys = [(rk, f"__h{i}") for i, (_, rk) in enumerate(keys)]
+        small_tagged = small.join(hot, _condition(small, hot, small_keys, null_safe), "left") \
+            .drop(*[f"__h{i}" for i in range(len(big_keys))])
+        is_hot_big = F.coalesce(F.col(hot_flag), F.lit(False))
+        is_hot_small = F.coalesce(F.col(hot_flag), F.lit(False))
+    else:
+        tagged = big.withColumn(hot_flag, F.lit(True))
+        small_tagged = small.withColumn(hot_flag, F.lit(True))
+        is_hot_big = is_hot_small = F.lit(True)
+    big_s = tagged.withColumn(salt, F.when(is_hot_big, F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
+                              .otherwise(F.lit(0)).cast("long")).drop(hot_flag)
+    salts = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_s = small_tagged.withColumn(salt, F.explode(salts.cast("array<long>"))).drop(hot_flag)
     cond = _condition(big_s, small_s, keys, null_safe) & (big_s[salt] == small_s[salt])
     joined = big_s.join(small_s, cond, how)
     if how in ("left_semi", "left_anti"):
@@ -63,7 +89,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[tuple[str, str]
 def keyed_join(big: DataFrame, small: DataFrame, keys: Sequence[tuple[str, str]],
                how: str = "left", null_safe: bool = False,
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``small`` when it is proven small, else a salted shuffle join."""
+    """Broadcast ``small`` when it is proven small, else a hot-key-salted shuffle join."""
     if row_count_at_most(small, max_rows):
         small_b = F.broadcast(small)
         return big.join(small_b, _condition(big, small_b, keys, null_safe), how)
