@@ -164,3 +164,25 @@ def test_refresh_from_csv_feeds_and_lookups(spark):
     assert counts == {"stg_firm": 6, "stg_fund": 4, "stg_transaction": 6, "stg_outreach": 4,
                       "quality_summary": 7, "dim_firm": 6, "dim_fund": 4, "dim_geo": 4, "dim_sector": 5,
                       "fact_transaction": 7, "fact_outreach": 4}
+
+
+def test_header_only_feeds(spark):
+    from dealstar.plans import warehouse
+    folder = tempfile.mkdtemp(prefix="header-only-")
+    files = {}
+    for name, text in FILES.items():
+        files[name] = os.path.join(folder, f"{name}.csv")
+        with open(files[name], "w") as fh:
+            fh.write(text.split("\n", 1)[0] + "\n")
+    staged = dict(warehouse.stage_csv_feeds(
+        spark, {"firm_feed": files["firms"], "fund_feed": files["funds"], "deal_feed": files["deals"],
+                "outreach_feed": files["outreach"]}, os.path.join(folder, "staging")).collect())
+    assert staged == {"stg_firm": 0, "stg_fund": 0, "stg_transaction": 0, "stg_outreach": 0}
+    feeds = warehouse.read_staged(spark, os.path.join(folder, "staging"), folder,
+                                  {"country_lookup": files["countries"], "sector_lookup": files["sectors"]})
+    report = {r.metric: r.value for r in warehouse.write_quality_report(
+        spark, feeds, os.path.join(folder, "report")).collect()}
+    assert report == {"firms_completeness_pct": None, "funds_completeness_pct": None,
+                      "txs_completeness_pct": None, "duplicate_firms": 0.0, "orphan_funds": 0.0,
+                      "txs_bad_dates": 0.0, "txs_negative_amounts": 0.0}
+    assert analytics.monthly_volume(star.build_star(feeds)["fact_transaction"]).count() == 0
