@@ -75,16 +75,18 @@ def aum_rank_in_country(firms: DataFrame) -> DataFrame:
     """Rank of each firm row's AUM within its country (ties share a rank).
 
     Rows are first counted per (country, AUM) value; ranks come from a
-    running count over those distinct values, then join back - so a large
-    country is never ranked row by row in one task.
+    running count over those values (an ordered scan that splits a large
+    country across tasks), then join back to the rows.
     """
     rows = firms.where(F.col("aum_estimate_usd").isNotNull()) \
         .select("firm_id", "hq_country", "aum_estimate_usd")
     values = rows.groupBy(F.col("hq_country").alias("_c"), F.col("aum_estimate_usd").alias("_a")) \
         .agg(F.count(F.lit(1)).alias("_n"))
-    larger = Window.partitionBy("_c").orderBy(F.desc("_a")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = values.select("_c", "_a", (F.coalesce(F.sum("_n").over(larger), F.lit(0)) + 1)
-                          .cast("long").alias("country_rank"))
+    # Rows with a larger AUM = running count over the country's values in
+    # descending order, excluding this value's own rows.
+    scanned = ordered_scan(values, ["_c"], [F.desc("_a")], sum_col="_n")
+    ranks = scanned.select("_c", "_a", (F.col("_running_sum") - F.col("_n") + 1)
+                           .cast("long").alias("country_rank"))
     joined = keyed_join(rows, ranks, [("hq_country", "_c"), ("aum_estimate_usd", "_a")],
                         how="inner", null_safe=True)
     return joined.select("firm_id", "hq_country", "aum_estimate_usd", "country_rank")
