@@ -80,8 +80,8 @@ def snapshot_diff(deals: DataFrame, t1, t2) -> DataFrame:
     """Deals added or changed between landing-time cut-offs ``t1`` < ``t2``.
 
     ``changed`` means any column other than ``received_at`` differs, nulls
-    equal. Both states come from one pass that keeps, per ``tx_id``, the
-    latest version at each cut-off.
+    equal. Each state is a latest-version-per-``tx_id`` pass over the rows
+    landed by its cut-off; the two states then join on ``tx_id``.
     """
     cols = [c for c in schemas.DEAL_COLUMNS if c != "received_at"]
     old = state_at(deals, t1)
