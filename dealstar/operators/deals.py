@@ -387,3 +387,31 @@ def deal_source_reliability(deals: DataFrame) -> DataFrame:
     return joined.select("source", "versions", corrected_n.alias("corrected"),
                          (corrected_n / F.col("versions")).cast("double").alias("correction_rate"),
                          "mean_abs_change_usd")
+
+
+def fund_vintage_performance(funds: DataFrame, current: DataFrame) -> DataFrame:
+    """How much of their target size each vintage and fund type has deployed.
+
+    Builds on :func:`fund_deployment` (one row per fund: largest target,
+    current deals and deployed volume), with each fund placed in the
+    (vintage_year, fund_type) of its rows - a fund whose rows disagree counts
+    in each group it appears in. Per group: funds, funds_with_deals,
+    target_usd, deployed_usd and deployment_ratio = deployed / target over
+    funds with a positive target (null when there is none).
+    """
+    per_fund = fund_deployment(funds, current)
+    groups = funds.where(F.col("fund_id").isNotNull()).select(
+        F.col("fund_id").alias("_f"), "vintage_year", "fund_type").distinct()
+    joined = keyed_join(groups, per_fund, [("_f", "fund_id")], how="inner")
+    targeted = F.col("target_size_usd") > 0
+    out = joined.groupBy("vintage_year", "fund_type").agg(
+        F.count(F.lit(1)).alias("funds"),
+        F.count_if(F.col("deals") > 0).alias("funds_with_deals"),
+        _total("target_size_usd").alias("target_usd"),
+        _total("deployed_usd").alias("deployed_usd"),
+        F.sum(F.when(targeted, F.col("deployed_usd"))).alias("_dep_t"),
+        F.sum(F.when(targeted, F.col("target_size_usd"))).alias("_tgt_t"))
+    ratio = F.when(F.col("_tgt_t").isNull(), F.lit(None)).otherwise(
+        F.col("_dep_t").cast("double") / F.col("_tgt_t").cast("double"))
+    return out.select("vintage_year", "fund_type", "funds", "funds_with_deals", "target_usd",
+                      "deployed_usd", ratio.alias("deployment_ratio"))

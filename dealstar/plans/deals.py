@@ -83,3 +83,7 @@ def deal_amount_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deal_source_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.deal_source_reliability(read_clean(spark, tables_dir, "deal_feed"))
+
+
+def fund_vintage_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.fund_vintage_performance(read_clean(spark, tables_dir, "fund_feed"), _current(spark, tables_dir))

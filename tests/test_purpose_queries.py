@@ -41,3 +41,28 @@ def test_usd_reconversion(spark, sf001):
     assert median_dev < 5
     assert other.where(F.col("deviation_pct") > 500).count() > 0
     assert all(isinstance(r.amount_usd_reconverted, Decimal) for r in other.limit(5).collect())
+
+
+def test_fund_vintage_performance_matches_brute_force(spark, odd):
+    from dealstar.operators.deals import fund_vintage_performance
+    funds = read_clean(spark, odd, "fund_feed")
+    cur = current_deals(read_clean(spark, odd, "deal_feed"))
+    fpdf = funds.where(F.col("fund_id").isNotNull()).toPandas()
+    dpdf = cur.where(F.col("fund_id").isNotNull()).select("fund_id", "amount_usd").toPandas()
+    target = {f: max((t for t in g["target_size_usd"] if t is not None), default=None)
+              for f, g in fpdf.groupby("fund_id")}
+    deals = dpdf.groupby("fund_id").agg(n=("fund_id", "size")).n.to_dict()
+    deployed = {f: sum((a for a in g["amount_usd"] if a is not None), Decimal(0))
+                for f, g in dpdf.groupby("fund_id")}
+    groups = {}
+    for row in fpdf[["fund_id", "vintage_year", "fund_type"]].drop_duplicates().itertuples(index=False):
+        key = (None if row.vintage_year != row.vintage_year else int(row.vintage_year), row.fund_type)
+        groups.setdefault(key, []).append(row.fund_id)
+    got = {(r.vintage_year, r.fund_type): r for r in fund_vintage_performance(funds, cur).collect()}
+    assert set(got) == set(groups)
+    for key, ids in groups.items():
+        r = got[key]
+        assert r.funds == len(ids)
+        assert r.funds_with_deals == sum(1 for f in ids if deals.get(f, 0) > 0)
+        assert r.target_usd == sum((target[f] for f in ids if target[f] is not None), Decimal(0))
+        assert r.deployed_usd == sum((deployed.get(f, Decimal(0)) for f in ids), Decimal(0))
