@@ -15,9 +15,12 @@ own changes, and readers take the newest snapshot.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +33,11 @@ from dealstar.functions.nulls import nullify_tokens
 from dealstar.functions.sql_text import CLEAN_CTES, CURRENT_DEALS_CTE, deal_date_sql
 from dealstar.session import path_exists
 
+# Functions of this module run inside Python workers; pickling them by value
+# means the workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 # Largest number of landing months whose folders a batch prunes by literal list
 # (a batch spans few months; beyond this the check reads every folder).
 MAX_PRUNED_MONTHS = 10_000
