@@ -135,6 +135,19 @@ MONTHLY_SCHEMA = T.StructType([
 _DELTA_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("deals", T.LongType()),
     T.StructField("amount", schemas.TOTAL_MONEY)])
+
+
+def zoneless_micros(ts):
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Built from the calendar fields, so no session time zone enters: two
+    landing times an hour apart across a daylight-saving change stay an
+    hour apart.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    whole = days * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
 _VERSION_STATE = T.StructType([
     T.StructField("received_us", T.LongType()), T.StructField("month", T.DateType()),
     T.StructField("amount", schemas.MONEY)])
@@ -198,7 +211,7 @@ def start_monthly_volume(spark: SparkSession, source_dir: str, out_dir: str, che
     stream = deal_stream(spark, source_dir, file_glob, max_files_per_trigger)
     versions = stream.where(F.col("tx_id").isNotNull()).select(
         "tx_id",
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
+        zoneless_micros(F.col("received_at")).alias("received_us"),
         F.last_day(parse_deal_date("date")).alias("month"),
         "amount_usd")
     deltas = versions.groupBy("tx_id").applyInPandasWithState(
