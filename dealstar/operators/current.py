@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.sql_text import CLEAN_CTES, CURRENT_DEALS_CTE
+from dealstar.functions.times import ntz_literal
 from dealstar.operators.joins import bounded_broadcast
 
 
@@ -73,7 +74,7 @@ def upsert_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def state_at(deals: DataFrame, cutoff) -> DataFrame:
     """Current deals as of ``cutoff``: only rows landed at or before it count."""
-    return current_deals(deals.where(F.col("received_at") <= F.lit(cutoff)))
+    return current_deals(deals.where(F.col("received_at") <= ntz_literal(cutoff)))
 
 
 def snapshot_diff(deals: DataFrame, t1, t2) -> DataFrame:

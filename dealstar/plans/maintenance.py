@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from dealstar import schemas
 from dealstar.functions.sql_text import CLEAN_CTES
+from dealstar.functions.times import ntz_literal
 from dealstar.operators.current import CURRENT_DEALS_SQL, SNAPSHOT_DIFF_SQL, snapshot_diff, upsert_current
 from dealstar.operators.quality import flag_deals
 from dealstar.session import cut_lineage, new_run_dir, path_exists
@@ -49,13 +50,13 @@ def load_window(spark: SparkSession, deals: DataFrame, since, until, staging_dir
     log_path = f"{staging_dir.rstrip('/')}/_loaded_windows"
     if path_exists(spark, log_path):
         log = spark.read.schema(WINDOW_LOG_SCHEMA).parquet(log_path)
-        done = log.where((F.col("window_since") == F.lit(since)) & (F.col("window_until") == F.lit(until)))
+        done = log.where((F.col("window_since") == ntz_literal(since)) & (F.col("window_until") == ntz_literal(until)))
         if done.limit(1).count():
             return False
-        overlap = log.where((F.col("window_since") < F.lit(until)) & (F.col("window_until") > F.lit(since)))
+        overlap = log.where((F.col("window_since") < ntz_literal(until)) & (F.col("window_until") > ntz_literal(since)))
         if overlap.limit(1).count():
             raise ValueError(f"window ({since}, {until}] overlaps a loaded window")
-    rows = deals.where((F.col("received_at") > F.lit(since)) & (F.col("received_at") <= F.lit(until)))
+    rows = deals.where((F.col("received_at") > ntz_literal(since)) & (F.col("received_at") <= ntz_literal(until)))
     target = f"{staging_dir.rstrip('/')}/deals/load_window={_window_label(since, until)}"
     write_parquet(rows.select(*schemas.DEAL_COLUMNS), target)
     loaded = spark.read.parquet(target).count()
@@ -133,7 +134,7 @@ def upsert_deal_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     deals = read_clean(spark, tables_dir, "deal_feed")
     table_dir = new_run_dir(spark, "current-deals")
     for since, until in yearly_windows(deals):
-        batch = deals.where((F.col("received_at") > F.lit(since)) & (F.col("received_at") <= F.lit(until)))
+        batch = deals.where((F.col("received_at") > ntz_literal(since)) & (F.col("received_at") <= ntz_literal(until)))
         merge_batch(spark, batch, table_dir, _window_label(since, until))
     current = read_current(spark, table_dir)
     return current if current is not None else spark.createDataFrame([], schemas.DEAL_FEED)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealstar import schemas
+from dealstar.functions.times import ntz_literal
 from dealstar.operators import current as current_ops, quality as quality_ops
 from dealstar.plans import maintenance
 from dealstar.sources.tables import read_clean
@@ -51,10 +52,10 @@ def test_upsert_any_batch_order_and_repeats(spark, odd):
     windows = maintenance.yearly_windows(deals)
     # Newest batches first, and one batch merged twice: the latest landing still wins.
     for since, until in reversed(windows):
-        batch = deals.where((F.col("received_at") > F.lit(since)) & (F.col("received_at") <= F.lit(until)))
+        batch = deals.where((F.col("received_at") > ntz_literal(since)) & (F.col("received_at") <= ntz_literal(until)))
         maintenance.merge_batch(spark, batch, table, f"{since:%Y}")
     since, until = windows[len(windows) // 2]
-    batch = deals.where((F.col("received_at") > F.lit(since)) & (F.col("received_at") <= F.lit(until)))
+    batch = deals.where((F.col("received_at") > ntz_literal(since)) & (F.col("received_at") <= ntz_literal(until)))
     maintenance.merge_batch(spark, batch, table, f"{since:%Y}")
     assert_same_rows(maintenance.read_current(spark, table), current_ops.CURRENT_DEALS_SQL, odd)
     _same_multiset(maintenance.read_quarantine(spark, table).select(*schemas.DEAL_COLUMNS),
@@ -96,3 +97,18 @@ def test_source_reliability_matches_brute_force(spark, odd):
             assert abs(r.mean_abs_change_usd - sum(changes) / len(changes)) < 1e-6
         else:
             assert r.mean_abs_change_usd is None
+
+
+def test_cutoffs_do_not_depend_on_session_time_zone(spark, odd):
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        diff = maintenance.deal_snapshot_diff(spark, odd, dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1))
+        assert_same_rows(diff, current_ops.SNAPSHOT_DIFF_SQL, odd)
+        deals = read_clean(spark, odd, "deal_feed")
+        staging = tempfile.mkdtemp(prefix="windows-tz-")
+        for since, until in maintenance.yearly_windows(deals):
+            maintenance.load_window(spark, deals, since, until, staging)
+        _same_multiset(maintenance.read_staged_deals(spark, staging), deals)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
