@@ -13,7 +13,6 @@ from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE, deal_date_sql
 from dealstar.operators.star import label_sector
-from dealstar.session import cut_lineage
 
 
 def deal_count_by_sector(fact: DataFrame, sector: DataFrame) -> DataFrame:
@@ -32,39 +31,41 @@ def dated_transactions(fact: DataFrame) -> DataFrame:
             .where(F.col("deal_date").isNotNull()))
 
 
-def month_spine(monthly: DataFrame, month_col: str = "month") -> DataFrame:
-    """Every month-end from the first to the last month in ``monthly``.
+def fill_month_gaps(monthly: DataFrame, total_col: str, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Every month from each group's first to last month, missing ones at 0.
 
-    The bounds come from a one-row aggregate, so nothing is collected; the
-    spine is stepped from month starts and turned into month-ends after, so
-    short months never shift it.
+    ``monthly`` has one row per (group, month-end) - at most one per calendar
+    month and group - plus possibly a null month, which is dropped. Each month
+    emits itself and every month up to (not including) the next one present,
+    found with ``lead`` over the group's months: one pass, no join. Steps go
+    from month starts, so short months never shift the series.
     """
-    bounds = monthly.agg(F.trunc(F.min(month_col), "month").alias("lo"),
-                         F.trunc(F.max(month_col), "month").alias("hi"))
-    starts = bounds.select(F.explode(
-        F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("__start"))
-    return starts.select(F.last_day("__start").alias(month_col))
+    by_group = Window.partitionBy(*group_cols).orderBy("month")
+    with_next = monthly.withColumn("_next", F.trunc(F.lead("month").over(by_group), "month"))
+    start = F.trunc("month", "month")
+    upto = F.when(F.col("_next").isNull(), start).otherwise(F.add_months("_next", -1))
+    starts = F.when(F.col("month").isNull(), F.array().cast("array<date>")) \
+        .otherwise(F.sequence(start, upto, F.expr("interval 1 month")))
+    exploded = with_next.select(*group_cols, "month", total_col, F.explode(starts).alias("_start"))
+    return exploded.select(
+        *group_cols, F.last_day("_start").alias("month"),
+        F.when(F.col("_start") == F.trunc("month", "month"), F.coalesce(total_col, F.lit(0)))
+        .otherwise(F.lit(0)).cast(schemas.TOTAL_MONEY).alias(total_col))
 
 
 def monthly_volume(fact: DataFrame) -> DataFrame:
     """Total ``amount_usd`` per calendar month (labelled by month-end), gaps as 0.
 
     Rows with a bad date are dropped; null amounts are ignored; a month with
-    no rows or only null amounts totals 0.
+    no rows or only null amounts totals 0. The monthly aggregate has one row
+    per calendar month, so its single ordered window is bounded by the
+    calendar, not by the data.
     """
-    # Grouping first and dropping the undated group after evaluates the date
-    # rule once per row (a filter on it would be evaluated again by the scan).
+    # Grouping first (undated rows form a null group that the gap fill drops)
+    # evaluates the date rule once per row.
     monthly = (fact.groupBy(F.last_day(parse_deal_date("date")).alias("month"))
-               .agg(F.sum("amount_usd").alias("total_usd"))
-               .where(F.col("month").isNotNull()))
-    # One row per month: checkpoint it so the spine bounds and the fill
-    # share one pass over the deals instead of two.
-    monthly = cut_lineage(monthly)
-    spine = month_spine(monthly)
-    return (spine.join(monthly, "month", "left")
-            .select("month", F.coalesce("total_usd", F.lit(0))
-                    .cast(schemas.TOTAL_MONEY).alias("total_usd"))
-            .orderBy("month"))
+               .agg(F.sum("amount_usd").alias("total_usd")))
+    return fill_month_gaps(monthly, "total_usd").orderBy("month")
 
 
 def outreach_outcomes(outreach: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date, trim_text
 from dealstar.functions.sql_text import (
     CLEAN_CTES, CURRENT_DEALS_CTE, FIRST_REGION_CTE, KNOWN_SECTOR_CTE, deal_date_sql)
+from dealstar.operators.analytics import fill_month_gaps
 from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
 from dealstar.operators.joins import keyed_join
 from dealstar.operators.ordered import exact_group_median, ordered_scan
-from dealstar.session import cut_lineage
 
 
 def _total(col: str = "amount_usd"):
@@ -124,16 +124,7 @@ def sector_concentration(current: DataFrame, sectors: DataFrame) -> DataFrame:
 def rolling_sector_volume(current: DataFrame, sectors: DataFrame) -> DataFrame:
     """Trailing twelve-month volume per sector, every month from first to last."""
     monthly = deal_volume_by_sector_month(current, sectors).select("sector", "month", "total_usd")
-    # One row per (sector, month): checkpointed so bounds and fill share one pass.
-    monthly = cut_lineage(monthly)
-    bounds = monthly.groupBy("sector").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
-    spine = bounds.select("sector", F.explode(F.sequence(
-        F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("interval 1 month"))).alias("_start")) \
-        .select("sector", F.last_day("_start").alias("month"))
-    filled = spine.join(monthly.withColumnRenamed("sector", "_m_sector").withColumnRenamed("month", "_m_month"),
-                        spine["sector"].eqNullSafe(F.col("_m_sector")) & (spine["month"] == F.col("_m_month")),
-                        "left") \
-        .select("sector", "month", F.coalesce("total_usd", F.lit(0)).cast(schemas.TOTAL_MONEY).alias("total_usd"))
+    filled = fill_month_gaps(monthly, "total_usd", ("sector",))
     trailing = Window.partitionBy("sector").orderBy("month").rowsBetween(-11, Window.currentRow)
     return filled.withColumn("rolling_12m_usd", F.sum("total_usd").over(trailing)
                              .cast(schemas.TOTAL_MONEY))
