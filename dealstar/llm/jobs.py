@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealstar.llm import packing, quality, sharding, toxicity, urls
+from dealstar.llm import contamination, licenses, packing, quality, sharding, toxicity, urls
 from dealstar.llm.store import read_corpus
 
 URL_RULES = (
@@ -63,3 +63,28 @@ def rate_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      labels.where(_fold("doc_id", 5) != 0))
     return scored.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the share of its five-word shingles they hold."""
+    return contamination.find_contained(read_corpus(spark, tables_dir, "documents"),
+                                        read_corpus(spark, tables_dir, "benchmark"), share=0.8, width=5)
+
+
+LICENSE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document states, by fixed phrases and by signature rules."""
+    found = licenses.scan_licenses(read_corpus(spark, tables_dir, "documents"), LICENSE_PHRASES)
+    stated = F.transform("statements", lambda s: s.label)
+    strengths = F.concat(F.transform("phrase_labels", lambda _: F.lit(0.95)), F.transform("statements", lambda s: s.strength))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrase_labels", stated)), ",").alias("labels"),
+        F.coalesce(F.array_max(strengths), F.lit(0.0)).alias("score"))

@@ -30,6 +30,11 @@ REPORTING = re.compile(
     r"dijo|escribió|llamó|palabra|término|insulto)\b")
 
 
+def stem(word: str) -> str:
+    """What inflections of a word share: its first five letters, marked as a beginning."""
+    return f"{word[:5]}*" if len(word) > 5 else word
+
+
 class Lexicon:
     """Weighted terms in a trie, searched within an edit distance."""
 
@@ -39,6 +44,8 @@ class Lexicon:
         self.trie: dict = {}
         self.heads, self.tails = defaultdict(set), defaultdict(set)
         for term in terms:
+            if term.endswith("*"):
+                continue
             node = self.trie
             for c in term:
                 node = node.setdefault(c, {})
@@ -51,12 +58,15 @@ class Lexicon:
     def match(self, word: str) -> tuple[str, int] | None:
         """The nearest term within one edit of ``word``, and the distance; else None.
 
+        A term may also be the beginning of a word, marked by ``*``.
         Terms shorter than ``fuzzy_from`` match exactly only. One edit leaves
         the first or the second half of a term as it is, so words that hold
         neither are settled without a walk.
         """
         if word in self.terms:
             return word, 0
+        if stem(word) in self.terms:
+            return stem(word), 0
         if word in self.harmless or not (any(word[:n] in heads for n, heads in self.heads.items())
                         or any(word[-n:] in tails for n, tails in self.tails.items())):
             return None
@@ -139,8 +149,8 @@ class Matcher:
         return hits
 
 
-def learn_lexicon(sample: DataFrame, least_places: int = 4, least_weight: float = 3.0) -> Lexicon:
-    """Terms with weights from ``text`` and ``label``.
+def learn_lexicon(sample: DataFrame, least_places: int = 6, least_weight: float = 3.0) -> Lexicon:
+    """Terms, whole words or beginnings, with weights from ``text`` and ``label``.
 
     A term follows at least ``least_places`` different words in toxic texts;
     copies of one text count once that way. Its weight is the logarithm of how
@@ -152,11 +162,14 @@ def learn_lexicon(sample: DataFrame, least_places: int = 4, least_weight: float
             clean, toxic, places = Counter(), Counter(), set()
             for text, label in zip(batch.column("text"), batch.column("label"), strict=True):
                 found = WORD.findall(text.as_py().lower())
+                distinct = set(found)
+                distinct |= {stem(w) for w in distinct}
                 if label.as_py():
-                    toxic.update(set(found))
+                    toxic.update(distinct)
                     places.update(zip(["", *found], found, strict=False))
+                    places.update(zip(["", *found], map(stem, found), strict=False))
                 else:
-                    clean.update(set(found))
+                    clean.update(distinct)
             rows = [(w, "", n, 0) for w, n in clean.items()] + [(w, "", 0, n) for w, n in toxic.items()]
             rows += [(w, before or "^", 0, 0) for before, w in places]
             for at in range(0, len(rows), 50_000):
