@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealstar.llm import contamination, licenses, packing, quality, sharding, toxicity, urls
+from dealstar.llm import contamination, licenses, near_duplicates, packing, quality, sharding, toxicity, urls
 from dealstar.llm.store import read_corpus
 
 URL_RULES = (
@@ -88,3 +88,9 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_join("phrase_labels", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("phrase_labels", stated)), ",").alias("labels"),
         F.coalesce(F.array_max(strengths), F.lit(0.0)).alias("score"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles, directly or through others."""
+    found = near_duplicates.group_near_duplicates(read_corpus(spark, tables_dir, "documents"), percent=85, width=3)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
