@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealstar.llm import contamination, licenses, near_duplicates, packing, quality, sharding, toxicity, urls
+from dealstar.llm import contamination, licenses, near_duplicates, neighbours, packing, quality, repeats, sharding, toxicity, urls
 from dealstar.llm.store import read_corpus
 
 URL_RULES = (
@@ -94,3 +94,16 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles, directly or through others."""
     found = near_duplicates.group_near_duplicates(read_corpus(spark, tables_dir, "documents"), percent=85, width=3)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by cosine, of every fiftieth vector."""
+    return neighbours.nearest_neighbours(read_corpus(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = repeats.remove_spans(docs, repeats.find_repeats(docs))
+    return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -199,7 +199,7 @@ def learn_lexicon(sample: DataFrame, least_places: int = 6, least_weight: float
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, window: int = 60,
                    ridge: float = 1e-3, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic") -> DataFrame:
+                   label_col: str = "toxic", carried: Sequence[str] = (), score_col: str = "score") -> DataFrame:
     """Score every text's toxicity, 0 to 1, from labels 1 (toxic) and 0.
 
     Lexicon and weights are learned from at most ``max_labelled`` labelled
@@ -208,7 +208,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_00
     scored as empty. With one label value only, every score is that value;
     without labels it is 0. Repeated and null ids are rows of their own.
 
-    Returns ``id_col`` and ``score``.
+    Returns ``id_col``, the ``carried`` columns and ``score_col``.
     """
     sample = labelled_texts(docs, labels, max_labelled, id_col, text_col, label_col).persist()
     try:
@@ -235,10 +235,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_00
             if one_value:
                 scores = np.full(batch.num_rows, constant)
             else:
-                rows = [matcher.features(t.as_py() or "") for t in batch.column(1)]
+                rows = [matcher.features(t.as_py() or "") for t in batch.column(text_col)]
                 scores = sigmoid(np.array(rows).reshape(-1, len(weights)) @ weights)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
+            columns = [batch.column(c) for c in returned]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(scores)], [*returned, score_col])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(score, f"id {id_type}, score double") \
-        .withColumnRenamed("id", id_col)
+    returned = list(dict.fromkeys([id_col, *carried]))
+    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in returned)
+    return docs.select(*dict.fromkeys([*returned, text_col])).mapInArrow(score, f"{fields}, `{score_col}` double")
