@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealstar.llm.store import saved
+from dealstar.llm.store import Workbench
 from dealstar.llm.text_hashes import SpanHash, mixed, text_blocks
 
 LEAST, GRAM = 200, 64
@@ -78,7 +78,9 @@ class Text:
     def __init__(self, data: np.ndarray, hashes: SpanHash, repeated: np.ndarray):
         self.data, self.hashes = data, hashes
         self.sums = hashes.sums(data)
-        self.grams, _ = smallest_grams(hashes, self.sums, GRAM, LEAST - GRAM + 1)
+        self.grams, place = smallest_grams(hashes, self.sums, GRAM, LEAST - GRAM + 1)
+        #: How far into each window its smallest gram lies: equal in equal windows.
+        self.depth = place - np.arange(len(place))
         #: Starts of the windows that may be repeated.
         self.possible = np.flatnonzero(np.isin(self.grams, repeated))
 
@@ -167,17 +169,17 @@ def _window_grams(texts: DataFrame) -> DataFrame:
     return texts.select("key", "text").mapInArrow(find, "gram long, key long, twice boolean")
 
 
-def _named(triples: DataFrame, job: str) -> DataFrame:
+def _named(triples: DataFrame, bench: Workbench, table: str) -> DataFrame:
     """``triples`` (``x``, ``y``, ``z``) with ``name``, a number that follows their sorted order."""
     order = triples.select("x", "y", "z").distinct()
     n = int(order.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Numbers grow within and across the ranges; stored, since another run may draw other ranges.
-    names = saved(order.repartitionByRange(n, "x", "y", "z").sortWithinPartitions("x", "y", "z")
-                  .withColumn("name", F.monotonically_increasing_id()), job)
+    names = bench.save(table, order.repartitionByRange(n, "x", "y", "z").sortWithinPartitions("x", "y", "z")
+                       .withColumn("name", F.monotonically_increasing_id()))
     return triples.join(names, ["x", "y", "z"])
 
 
-def repeated_phrases(strings: DataFrame) -> DataFrame:
+def repeated_phrases(strings: DataFrame, bench: Workbench) -> DataFrame:
     """Positions in ``strings`` (``id``, ``chars``) from where at least ``NAMED`` characters occur elsewhere too.
 
     Returns ``id`` and ``at``, an array of positions.
@@ -189,13 +191,14 @@ def repeated_phrases(strings: DataFrame) -> DataFrame:
 
     # Sampled suffixes by their first triple; then, class by class, by triples of those names.
     first = _named(chars.where("i % 3 <> 0").select("id", "i", "x", following("chars", 1).alias("y"),
-                                                    following("chars", 2).alias("z")), "repeat-names")
+                                                    following("chars", 2).alias("z")), bench, "repeat-triples")
     rows = first.groupBy("id", (F.col("i") % 3).alias("class")) \
         .agg(F.array_sort(F.collect_list(F.struct("i", "name"))).alias("sampled")).withColumn("names", F.col("sampled.name"))
     second = _named(rows.select("id", "class", "names", F.posexplode("names").alias("i", "x"))
                     .select("id", (3 * F.col("i") + F.col("class")).alias("i"), "x", following("names", 1).alias("y"),
-                            following("names", 2).alias("z")), "repeat-names")
-    ranks = saved(second.select("id", "i", "name"), "repeat-ranks")
+                            following("names", 2).alias("z")), bench, "repeat-names")
+    ranks = bench.save("repeat-ranks", second.select("id", "i", "name"))
+    bench.drop("repeat-triples", "repeat-names")
 
     # Two suffixes of classes 1 and 2 compare by rank; of 0 and 1 by one phrase and a rank; of 0 and 2 by two and a rank.
     none = F.lit(0).cast("long")
@@ -203,10 +206,10 @@ def repeated_phrases(strings: DataFrame) -> DataFrame:
     after_one = ranks.where("i % 3 <> 0").select("id", (F.col("i") - 1).alias("j"), "name")
     after_two = ranks.where("i % 3 <> 0").select("id", (F.col("i") - 2).alias("j"), "name").where("j >= 0")
     same = (F.col("id") == F.col("of")) & (F.col("j") == F.col("i"))
-    merged = saved(
-        ranks.select(F.lit(12).alias("order"), none.alias("x"), none.alias("y"), "name", "id", "i")
+    merged = bench.save(
+        "repeat-merged", ranks.select(F.lit(12).alias("order"), none.alias("x"), none.alias("y"), "name", "id", "i")
         .union(at.join(after_one, same).select(F.lit(1), "x", none, "name", "id", "i"))
-        .union(at.join(after_two, same).select(F.lit(2), "x", "y", "name", "id", "i")), "repeat-merged")
+        .union(at.join(after_two, same).select(F.lit(2), "x", "y", "name", "id", "i")))
     keys = ["order", "x", "y", "name"]
     equal = merged.groupBy(*keys).count().where("count > 1").select(*keys)
     return merged.join(equal, keys, "left_semi").groupBy("id").agg(F.collect_set(F.col("i").cast("long")).alias("at"))
@@ -223,45 +226,63 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .where(F.octet_length("text") >= LEAST).withColumn("key", F.xxhash64("text"))
-    light = saved(texts.select("id", "key", F.octet_length("text").alias("size")), "repeat-texts")
+    bench = Workbench(docs.sparkSession)
+    light = bench.save("repeat-texts", texts.select("id", "key", F.octet_length("text").alias("size")))
     kept = light.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
-    grams = saved(_window_grams(texts), "repeat-grams")
+    grams = bench.save("repeat-grams", _window_grams(texts))
     repeated = grams.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("twice").alias("twice")) \
         .where("a <> b or twice").select("gram")
     by_text = grams.select("gram", "key").distinct().join(repeated, "gram", "left_semi") \
         .groupBy("key").agg(F.collect_set("gram").alias("grams"))
     wanted = by_text.join(kept, "key").select(F.col("id").alias("of"), "grams")
-    regions = saved(texts.select("id", "text").join(wanted, F.col("id") == F.col("of")).select("id", "text", "grams"),
-                    "repeat-regions")
+    regions = bench.save("repeat-regions", texts.select("id", "text").join(wanted, F.col("id") == F.col("of"))
+                         .select("id", "text", "grams"))
+    bench.drop("repeat-grams")
 
     def parse(text_id: int, text: Text, _: dict) -> dict | None:
         names, _ = text.phrases(text_id)
         return {"id": [text_id], "chars": pa.array([names.view(np.int64)], pa.list_(pa.int64()))} if len(names) > NAMED else None
 
-    long = repeated_phrases(saved(_per_text(regions, parse, "id long, chars array<long>"), "repeat-phrases"))
-    known = saved(regions.join(long, "id", "left"), "repeat-known")
+    long = repeated_phrases(bench.save("repeat-phrases", _per_text(regions, parse, "id long, chars array<long>")), bench)
+    known = bench.save("repeat-long", regions.join(long, "id", "left"))
+    bench.drop("repeat-phrases", "repeat-ranks", "repeat-merged", "repeat-regions")
 
     def unsettled(text_id: int, text: Text, more: dict) -> dict | None:
         gone = np.concatenate([[0], np.cumsum(text.covered(more["at"].view(np.int64), text_id))])
         left = text.possible[gone[text.possible + LEAST] - gone[text.possible] < LEAST]
-        return {"gram": np.unique(text.grams[left]).view(np.int64)} if len(left) else None
-
-    edges = saved(_per_text(known, unsettled, "gram long").distinct(), "repeat-edges")
-    at_edges = regions.select("id", F.explode("grams").alias("gram")).join(edges, "gram", "left_semi") \
-        .groupBy("id").agg(F.collect_list("gram").alias("edges"))
-    known = saved(known.join(at_edges, "id", "left"), "repeat-known")
+        if not len(left):
+            return None
+        left = left[np.lexsort((text.depth[left], text.grams[left]))]
+        grams, first = np.unique(text.grams[left], return_index=True)
+        last = np.append(first[1:], len(left)) - 1
+        return {"gram": grams.view(np.int64), "least": text.depth[left[first]], "most": text.depth[left[last]]}
+
+    edges = bench.save("repeat-edges", _per_text(known, unsettled, "gram long, least long, most long")
+                  .groupBy("gram").agg(F.min("least").alias("least"), F.max("most").alias("most")))
+    at_edges = known.select("id", F.explode("grams").alias("gram")).join(edges, "gram") \
+        .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("gram", "least", "most"))).alias("edges")) \
+        .select("id", F.col("edges.gram").alias("edges"), F.col("edges.least").alias("least"), F.col("edges.most").alias("most"))
+    known = bench.save("repeat-known", known.join(at_edges, "id", "left"))
+    bench.drop("repeat-long", "repeat-edges")
 
     def at_edge(text: Text, more: dict) -> np.ndarray:
-        return text.possible[np.isin(text.grams[text.possible], more["edges"])]
+        edges, least, most = more["edges"].view(np.int64), more["least"].view(np.int64), more["most"].view(np.int64)
+        if not len(edges):
+            return text.possible[:0]
+        grams, depth = text.grams[text.possible].view(np.int64), text.depth[text.possible]
+        at = np.minimum(np.searchsorted(edges, grams), len(edges) - 1)
+        return text.possible[(edges[at] == grams) & (depth >= least[at]) & (depth <= most[at])]
 
     def windows(text_id: int, text: Text, more: dict) -> dict | None:
         found, count = np.unique(text.window_hashes(at_edge(text, more)), return_counts=True)
         return {"window": found.view(np.int64), "id": np.full(len(found), text_id), "twice": count > 1} if len(found) else None
 
-    compared = saved(_per_text(known, windows, "window long, id long, twice boolean"), "repeat-windows")
+    compared = bench.save("repeat-windows", _per_text(known, windows, "window long, id long, twice boolean"))
     equal = compared.groupBy("window").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
     hits = compared.join(equal.select("window"), "window", "left_semi").groupBy("id").agg(F.collect_list("window").alias("windows"))
+    known = bench.save("repeat-all", known.join(hits, "id", "left"))
+    bench.drop("repeat-windows", "repeat-known")
 
     def conclude(text_id: int, text: Text, more: dict) -> dict | None:
         edge = at_edge(text, more)
@@ -270,7 +291,9 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         spans = [{"start": int(a), "until": int(b)} for a, b in zip(begin, until, strict=True)]
         return {"id": [text_id], "spans": pa.array([spans], _SPANS)} if spans else None
 
-    parts = _per_text(known.join(hits, "id", "left"), conclude, "id long, spans array<struct<start:long,until:long>>")
+    parts = _per_text(known, conclude, "id long, spans array<struct<start:long,until:long>>")
+    parts = bench.save("repeat-parts", parts)
+    bench.drop("repeat-all")
     copied = light.join(kept.where("copies > 1").select("key"), "key", "left_semi") \
         .select("id", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("until"))).alias("spans"))
     return copied.union(parts.join(copied.select("id"), "id", "left_anti")).withColumnRenamed("id", id_col)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealstar.session import new_run_dir
 
+#: Whether a query's shuffle files are removed when it ends, not when the Spark driver collects its garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The stored table ``name``, a Parquet file or folder in ``tables_dir``."""
@@ -17,8 +20,31 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 
     Later steps reread the files instead of repeating the work behind ``df``,
     also after executors are lost. Columnar files take a fraction of the
-    space of a row checkpoint.
+    space of a row checkpoint, and the shuffle files behind them go as soon as
+    they are written.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(CLEAN_UP, None)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Workbench:
+    """Intermediate tables of one run, which it may drop once they are used up."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        table = saved(df, name)
+        self.paths[name] = table.inputFiles()[0].rpartition("/")[0]
+        return table
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
