@@ -102,13 +102,10 @@ class Text:
         end = borders[-1:] if len(whole) and whole[-1] else borders[:0]
         return np.concatenate([names, breaks[-1:][:len(end)] + np.uint64(1)]), np.concatenate([starts[keep], end])
 
-    def covered(self, repeated_phrases: np.ndarray, text_id: int) -> np.ndarray:
-        """Bytes in runs of ``NAMED`` phrases that are repeated and long enough."""
-        _, starts = self.phrases(text_id)
-        at = repeated_phrases[repeated_phrases + NAMED < len(starts)]
-        begin, end = starts[at], starts[at + NAMED]
-        long = end - begin >= LEAST
-        return _marked(begin[long], end[long], len(self.data))
+    def covered(self, begin: np.ndarray, until: np.ndarray) -> np.ndarray:
+        """Bytes in those of the repeated spans that are long enough."""
+        long = until - begin >= LEAST
+        return _marked(begin[long], until[long], len(self.data))
 
     def window_hashes(self, starts: np.ndarray) -> np.ndarray:
         return self.hashes.spans(self.sums, starts, starts + LEAST)
@@ -212,7 +209,7 @@ def repeated_phrases(strings: DataFrame, bench: Workbench) -> DataFrame:
         .union(at.join(after_two, same).select(F.lit(2), "x", "y", "name", "id", "i")))
     keys = ["order", "x", "y", "name"]
     equal = merged.groupBy(*keys).count().where("count > 1").select(*keys)
-    return merged.join(equal, keys, "left_semi").groupBy("id").agg(F.collect_set(F.col("i").cast("long")).alias("at"))
+    return merged.join(equal, keys, "left_semi").groupBy("id").agg(F.collect_set(F.col("i").cast("int")).alias("at"))
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -241,15 +238,20 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bench.drop("repeat-grams")
 
     def parse(text_id: int, text: Text, _: dict) -> dict | None:
-        names, _ = text.phrases(text_id)
-        return {"id": [text_id], "chars": pa.array([names.view(np.int64)], pa.list_(pa.int64()))} if len(names) > NAMED else None
-
-    long = repeated_phrases(bench.save("repeat-phrases", _per_text(regions, parse, "id long, chars array<long>")), bench)
+        names, starts = text.phrases(text_id)
+        return {"id": [text_id], "chars": pa.array([names.view(np.int64)], pa.list_(pa.int64())),
+                "starts": pa.array([starts], pa.list_(pa.int64()))} if len(names) > NAMED else None
+
+    phrases = bench.save("repeat-phrases", _per_text(regions, parse, "id long, chars array<long>, starts array<long>"))
+    ends_inside = F.filter("at", lambda i: i + NAMED < F.size("starts"))
+    long = repeated_phrases(phrases, bench).join(phrases.select("id", "starts"), "id").select(
+        "id", F.transform(ends_inside, lambda i: F.get("starts", i)).alias("begin"),
+        F.transform(ends_inside, lambda i: F.get("starts", i + NAMED)).alias("until"))
     known = bench.save("repeat-long", regions.join(long, "id", "left"))
     bench.drop("repeat-phrases", "repeat-ranks", "repeat-merged", "repeat-regions")
 
     def unsettled(text_id: int, text: Text, more: dict) -> dict | None:
-        gone = np.concatenate([[0], np.cumsum(text.covered(more["at"].view(np.int64), text_id))])
+        gone = np.concatenate([[0], np.cumsum(text.covered(more["begin"].view(np.int64), more["until"].view(np.int64)))])
         left = text.possible[gone[text.possible + LEAST] - gone[text.possible] < LEAST]
         if not len(left):
             return None
@@ -279,15 +281,16 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return {"window": found.view(np.int64), "id": np.full(len(found), text_id), "twice": count > 1} if len(found) else None
 
     compared = bench.save("repeat-windows", _per_text(known, windows, "window long, id long, twice boolean"))
-    equal = compared.groupBy("window").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
-    hits = compared.join(equal.select("window"), "window", "left_semi").groupBy("id").agg(F.collect_list("window").alias("windows"))
+    equal = bench.save("repeat-equal", compared.groupBy("window").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
+                       .where("n > 1 or twice").select("window"))
+    hits = compared.join(equal, "window", "left_semi").groupBy("id").agg(F.collect_list("window").alias("windows"))
     known = bench.save("repeat-all", known.join(hits, "id", "left"))
-    bench.drop("repeat-windows", "repeat-known")
+    bench.drop("repeat-windows", "repeat-equal", "repeat-known")
 
     def conclude(text_id: int, text: Text, more: dict) -> dict | None:
         edge = at_edge(text, more)
         edge = edge[np.isin(text.window_hashes(edge), more["windows"])]
-        begin, until = _spans(text.covered(more["at"].view(np.int64), text_id) | _marked(edge, edge + LEAST, len(text.data)))
+        begin, until = _spans(text.covered(more["begin"].view(np.int64), more["until"].view(np.int64)) | _marked(edge, edge + LEAST, len(text.data)))
         spans = [{"start": int(a), "until": int(b)} for a, b in zip(begin, until, strict=True)]
         return {"id": [text_id], "spans": pa.array([spans], _SPANS)} if spans else None
 
