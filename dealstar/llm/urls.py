@@ -37,7 +37,7 @@ def url_path(url: Column) -> Column:
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest rule that covers host and path, as struct(rule, verdict); else null."""
     longest_first = sorted(rules, key=lambda r: -len(r[1] + r[2]))
-    return F.coalesce(F.lit(None), *[
+    return F.coalesce(F.lit(None).cast("struct<rule:string,verdict:string>"), *[
         F.when(((host == r_host) | host.endswith(f".{r_host}")) & path.startswith(r_path),
                F.struct(F.lit(r_host + r_path).alias("rule"), F.lit(verdict).alias("verdict")))
         for verdict, r_host, r_path in longest_first])

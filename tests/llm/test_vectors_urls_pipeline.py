@@ -60,8 +60,8 @@ def test_classifier_learns_from_labelled_addresses(spark):
     rows = [(f"http://{rng.choice(names)}{i}.net/p/{i}", verdict) for i in range(200) for names, verdict in ((spam, "block"), (fine, "allow"))]
     table = spark.createDataFrame([(i, u, v) for i, (u, v) in enumerate(rows)], "page_id long, url string, verdict string")
     judged = urls.judge_urls(table.select("page_id", "url"), [], table.where("page_id % 4 > 0").select("url", "verdict"))
-    held_out = judged.where("page_id % 4 = 0").join(table.select("page_id", F.col("verdict").alias("true")), "page_id")
-    assert held_out.where("verdict = true").count() >= 0.95 * held_out.count()
+    held_out = judged.where("page_id % 4 = 0").join(table.select("page_id", F.col("verdict").alias("expected")), "page_id")
+    assert held_out.where("verdict = expected").count() >= 0.95 * held_out.count()
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
