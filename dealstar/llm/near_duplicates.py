@@ -8,7 +8,8 @@ chance collisions, drops the hopeless ones, and the full sets decide on the
 rest.
 
 Only connected groups are asked for, not all pairs. Equal sets are one node.
-In a band shared by many, all are compared with one of them first; then, only
+In a band shared by many, all are first compared with the one that shares most
+bands with others, as the original of a family of copies does; then, only
 where that left separate groups, with more and more of them.
 """
 
@@ -166,8 +167,12 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id
 
     bands = _bands(nodes)
     spot = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    groups = bands.groupBy(F.col("band").alias("group")).agg(F.count("*").alias("size"), F.min(spot).alias("lowest")).where("size > 1")
-    members = saved(bands.join(groups, F.col("band") == F.col("group")).select("group", "id", "size", "lowest", spot.alias("spot")),
+    groups = bands.groupBy(F.col("band").alias("group")).agg(F.count("*").alias("size")).where("size > 1")
+    shared = saved(bands.join(groups, F.col("band") == F.col("group")).select("group", "id", "size"), "near-duplicate-shared")
+    common = shared.groupBy(F.col("id").alias("of")).agg(F.sum("size").alias("common"))
+    ranked = shared.join(common, F.col("id") == F.col("of")).select("group", "id", "size", "common")
+    centre = ranked.groupBy(F.col("group").alias("g")).agg(F.max_by("id", F.struct("common", -F.col("id"))).alias("centre"))
+    members = saved(ranked.join(centre, F.col("group") == F.col("g")).select("group", "id", "size", "centre", spot.alias("spot")),
                     "near-duplicate-bands")
     involved = members.select(F.col("id").alias("node")).distinct()
 
@@ -182,10 +187,14 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id
     links, found, compared = None, None, 1
     open_groups = members.withColumn("component", F.col("id"))
     while True:
-        pivot = (F.col("size") <= SMALL_GROUP) | (F.col("spot") <= F.greatest("lowest", F.lit(float(compared)) / F.col("size")
-                                                  if compared > 1 else F.col("lowest")))
-        pivots = open_groups.where(pivot).select("group", F.col("id").alias("dst"), F.col("component").alias("other"))
-        pairs = open_groups.join(pivots, "group").where("component <> other") \
+        pivot = (F.col("size") <= SMALL_GROUP) | (F.col("id") == F.col("centre"))
+        later = F.lit(True)
+        if compared > 1:  # earlier pivots have met every other member
+            reach = F.col("spot") * F.col("size")
+            pivot = (reach <= compared) & (reach > (compared // GROWTH if compared > GROWTH else -1))
+            later = F.col("spot") > F.col("pivot_spot")
+        pivots = open_groups.where(pivot).select("group", F.col("id").alias("dst"), F.col("component").alias("other"), F.col("spot").alias("pivot_spot"))
+        pairs = open_groups.join(pivots, "group").where("component <> other").where(later) \
             .select(F.least("id", "dst").alias("src"), F.greatest("id", "dst").alias("dst")).distinct()
         new = saved(_linked(_likely(pairs, nodes, percent / 100), sets, percent), "near-duplicate-links")
         links = new if links is None else links.union(new)
