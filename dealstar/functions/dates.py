@@ -27,26 +27,26 @@ _OUTER_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
 # (shape of the trimmed text, datetime pattern that reads it), tried in order.
 DATE_FORMS: tuple[tuple[str, str], ...] = (
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
-    (r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-    (r"^\d{8}$", "yyyyMMdd"),
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy"),
-    (r"^\d{1,2} [A-Za-z]{3} \d{4}$", "d MMM yyyy"),
-    (r"^\d{1,2} [A-Za-z]{3,} \d{4}$", "d MMMM yyyy"),
-    (r"^[A-Za-z]{3} \d{1,2}, \d{4}$", "MMM d, yyyy"),
-    (r"^[A-Za-z]{3,} \d{1,2}, \d{4}$", "MMMM d, yyyy"),
-    (r"^\d{1,2}-[A-Za-z]{3}-\d{4}$", "d-MMM-yyyy"),
-    (r"^\d{4}-\d{1,2}$", "yyyy-M"),
-    (r"^[A-Za-z]{3} \d{4}$", "MMM yyyy"),
-    (r"^[A-Za-z]{3,} \d{4}$", "MMMM yyyy"),
-    (r"^\d{4}$", "yyyy"),
+    (r"^\d{4}-\d{1,2}-\d{1,2}\z", "yyyy-M-d"),
+    (r"^\d{4}/\d{1,2}/\d{1,2}\z", "yyyy/M/d"),
+    (r"^\d{8}\z", "yyyyMMdd"),
+    (r"^\d{1,2}/\d{1,2}/\d{4}\z", "M/d/yyyy"),
+    (r"^\d{1,2}/\d{1,2}/\d{4}\z", "d/M/yyyy"),
+    (r"^\d{1,2} [A-Za-z]{3} \d{4}\z", "d MMM yyyy"),
+    (r"^\d{1,2} [A-Za-z]{3,} \d{4}\z", "d MMMM yyyy"),
+    (r"^[A-Za-z]{3} \d{1,2}, \d{4}\z", "MMM d, yyyy"),
+    (r"^[A-Za-z]{3,} \d{1,2}, \d{4}\z", "MMMM d, yyyy"),
+    (r"^\d{1,2}-[A-Za-z]{3}-\d{4}\z", "d-MMM-yyyy"),
+    (r"^\d{4}-\d{1,2}\z", "yyyy-M"),
+    (r"^[A-Za-z]{3} \d{4}\z", "MMM yyyy"),
+    (r"^[A-Za-z]{3,} \d{4}\z", "MMMM yyyy"),
+    (r"^\d{4}\z", "yyyy"),
 )
 
 # y-M-d followed by a time of day (hours 0-23, minutes and seconds 0-59,
 # optional fraction) and an optional offset; only the date part is read.
 _DATE_WITH_TIME = (r"^\d{4}-\d{1,2}-\d{1,2}[T ](?:[01]?\d|2[0-3]):[0-5]\d"
-                   r"(?::[0-5]\d(?:[.,]\d{1,9})?)? ?(?:Z|UTC|[+-]\d{2}(?::?\d{2})?)?$")
+                   r"(?::[0-5]\d(?:[.,]\d{1,9})?)? ?(?:Z|UTC|[+-]\d{2}(?::?\d{2})?)?\z")
 
 
 def trim_text(column: Column) -> Column:

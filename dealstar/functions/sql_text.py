@@ -57,7 +57,7 @@ def deal_date_sql(column: str) -> str:
          f"|[\\s\\p{{Z}}\\x{{1c}}-\\x{{1f}}\\x{{85}}\\x{{0b}}]+$', '', 'g')")
     tries = []
     for shape, pattern in DATE_FORMS:
-        body = shape.strip("^$")
+        body = shape.removeprefix("^").removesuffix(r"\z")
         tries.append(f"CASE WHEN regexp_full_match({t}, '{body}') "
                      f"THEN try_strptime({t}, '{_STRPTIME[pattern]}') END")
     tries.insert(1, f"CASE WHEN regexp_full_match({t}, '{_TIME_SUFFIX}') "

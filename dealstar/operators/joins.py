@@ -1,12 +1,13 @@
 """Join helpers that keep hot keys and large sides safe.
 
 * :func:`bounded_broadcast` broadcasts a side only after checking that it
-  has at most ``max_rows`` rows; beyond that the join is left to adaptive
+  is small in rows and bytes; beyond that the join is left to adaptive
   execution (sort-merge, with its runtime skew splitting).
 * :func:`salted_join` finds the keys that are hot on the large side (a
   map-side-combined count per key) and spreads only their rows over
-  ``buckets`` salts, copying only their small-side rows once per salt. All
-  other keys join as a plain shuffle join, and nothing is copied for them.
+  ``buckets`` salts, copying only their small-side rows once per salt. Rows
+  with null keys are spread too. All other keys join as a plain shuffle join,
+  and nothing is copied for them.
 * :func:`keyed_join` broadcasts a proven-small side, else salts.
 """
 
@@ -17,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is ever shipped whole to every executor.
+# Largest side, in rows and in bytes, that is ever shipped whole to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 # A key is hot when the large side holds at least this many of its rows.
 HOT_KEY_ROWS = 1_000_000
 # Largest number of hot keys whose set is broadcast to tag rows.
@@ -31,9 +33,29 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows of together at most ``max_bytes``.
+
+    Measured, not estimated, on at most ``max_rows`` + 1 rows: text and binary
+    columns by their length, nested ones by that of their text form, others
+    as 8 bytes.
+    """
+    def width(name: str, kind: str):
+        value = F.col(f"`{name}`")
+        if kind.startswith(("array", "map", "struct")):
+            value = value.cast("string")
+        elif kind not in ("string", "binary"):
+            return F.lit(8)
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+
+    total = sum((width(name, kind) for name, kind in df.dtypes), F.lit(0).cast("long"))
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(total)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when its size is proven small, else as is."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def _condition(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]],
@@ -75,6 +97,9 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[tuple[str, str]
         tagged = big.withColumn(hot_flag, F.lit(True))
         small_tagged = small.withColumn(hot_flag, F.lit(True))
         is_hot_big = is_hot_small = F.lit(True)
+    if not null_safe:  # null keys match nothing, so their rows may go anywhere
+        for key in big_keys:
+            is_hot_big = is_hot_big | F.col(key).isNull()
     big_s = tagged.withColumn(salt, F.when(is_hot_big, F.pmod(F.xxhash64(*big.columns), F.lit(buckets)))
                               .otherwise(F.lit(0)).cast("long")).drop(hot_flag)
     salts = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
@@ -90,7 +115,7 @@ def keyed_join(big: DataFrame, small: DataFrame, keys: Sequence[tuple[str, str]]
                how: str = "left", null_safe: bool = False,
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``small`` when it is proven small, else a hot-key-salted shuffle join."""
-    if row_count_at_most(small, max_rows):
+    if is_small(small, max_rows):
         small_b = F.broadcast(small)
         return big.join(small_b, _condition(big, small_b, keys, null_safe), how)
     return salted_join(big, small, keys, how, null_safe)

@@ -18,7 +18,7 @@ from dealstar.functions.sql_text import CLEAN_CTES
 from dealstar.functions.times import ntz_literal
 from dealstar.operators.current import CURRENT_DEALS_SQL, SNAPSHOT_DIFF_SQL, snapshot_diff, upsert_current
 from dealstar.operators.quality import flag_deals
-from dealstar.session import cut_lineage, new_run_dir, path_exists
+from dealstar.session import new_run_dir, path_exists
 from dealstar.sources.files import write_parquet
 from dealstar.sources.tables import read_clean
 
@@ -66,7 +66,9 @@ def load_window(spark: SparkSession, deals: DataFrame, since, until, staging_dir
 
 
 def read_staged_deals(spark: SparkSession, staging_dir: str) -> DataFrame:
-    """Every staged deal row (the window folder name is not a column)."""
+    """Every staged deal row (the window folder name is not a column); none before the first load."""
+    if not path_exists(spark, f"{staging_dir.rstrip('/')}/deals"):
+        return spark.createDataFrame([], schemas.DEAL_FEED)
     return (spark.read.parquet(f"{staging_dir.rstrip('/')}/deals")
             .select(*[F.col(f.name).cast(f.dataType) for f in schemas.DEAL_FEED.fields]))
 
@@ -76,7 +78,7 @@ def yearly_windows(deals: DataFrame) -> list[tuple[dt.datetime, dt.datetime]]:
     lo, hi = deals.agg(F.min("received_at"), F.max("received_at")).first()
     if lo is None:
         return []
-    edges = [dt.datetime(lo.year - 1, 12, 31)] + [dt.datetime(y, 12, 31) for y in range(lo.year, hi.year + 1)]
+    edges = [dt.datetime(year, 12, 31, 23, 59, 59, 999_999) for year in range(lo.year - 1, hi.year + 1)]
     return list(zip(edges[:-1], edges[1:]))
 
 
@@ -152,26 +154,31 @@ def deal_snapshot_diff(spark: SparkSession, tables_dir: str,
 
 def validate_deals(spark: SparkSession, deals: DataFrame, funds: DataFrame, firms: DataFrame,
                    out_dir: str) -> DataFrame:
-    """Split deals into accepted (staged) and quarantined rows with reasons.
+    """Split deals into accepted and quarantined rows, each whole and with its reasons.
 
-    Flags are computed once and checkpointed, then both tables are written
-    (each replaced whole, so a rerun gives the same pair). Returns the
-    quarantine table.
+    One pass writes both, in a folder each (``accepted=true`` and
+    ``accepted=false``) that a rerun replaces. Quarantined rows keep every
+    column, so they can be repaired and loaded again. Returns them.
     """
-    flagged = cut_lineage(flag_deals(deals, funds, firms))
-    base = out_dir.rstrip("/")
-    write_parquet(flagged.where(F.size("reasons") == 0).select(*schemas.DEAL_COLUMNS),
-                  f"{base}/staged_deals")
-    write_parquet(flagged.where(F.size("reasons") > 0).select("tx_id", "received_at", "reasons"),
-                  f"{base}/quarantined_deals")
-    return spark.read.parquet(f"{base}/quarantined_deals")
+    checked = f"{out_dir.rstrip('/')}/checked_deals"
+    flagged = flag_deals(deals, funds, firms).select(*schemas.DEAL_COLUMNS, "reasons", (F.size("reasons") == 0).alias("accepted"))
+    flagged.write.mode("overwrite").partitionBy("accepted").parquet(checked)
+    return read_checked_deals(spark, out_dir, accepted=False)
+
+
+def read_checked_deals(spark: SparkSession, out_dir: str, accepted: bool) -> DataFrame:
+    """Deals that :func:`validate_deals` accepted, or those it quarantined, with ``reasons``."""
+    schema = T.StructType([*schemas.DEAL_FEED.fields, T.StructField("reasons", T.ArrayType(T.StringType())),
+                           T.StructField("accepted", T.BooleanType())])
+    rows = spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/checked_deals")
+    return rows.where(F.col("accepted") == accepted).drop("accepted")
 
 
 def quarantine_bad_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_deals(spark, read_clean(spark, tables_dir, "deal_feed"),
                           read_clean(spark, tables_dir, "fund_feed"),
                           read_clean(spark, tables_dir, "firm_feed"),
-                          new_run_dir(spark, "validate-deals"))
+                          new_run_dir(spark, "validate-deals")).select("tx_id", "received_at", "reasons")
 
 
 # Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.

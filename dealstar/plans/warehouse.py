@@ -65,8 +65,7 @@ def stage_csv_feeds(spark: SparkSession, feed_files: Mapping[str, str], staging_
     require_paths(spark, [feed_files[name] for name in schemas.FEEDS])
 
     def stage(name, schema, staged_name):
-        df = read_csv_by_header(spark, feed_files[name], schema,
-                                multiline=name in schemas.MULTILINE_FEEDS)
+        df = read_csv_by_header(spark, feed_files[name], schema)
         target = _folder(staging_dir, staged_name)
         write_parquet(df, target)
         return spark.read.parquet(target).count()

@@ -33,8 +33,7 @@ SECTOR_LOOKUP = _schema(("line_no", T.LongType()), ("sector_id", T.IntegerType()
 
 DEAL_COLUMNS = DEAL_FEED.fieldNames()
 
-# Feed table name -> (schema, staging table name). Outreach notes may hold
-# quoted line breaks, so its CSV needs a multi-line reader.
+# Feed table name -> (schema, staging table name).
 FEEDS = {
     "firm_feed": (FIRM_FEED, "stg_firm"),
     "fund_feed": (FUND_FEED, "stg_fund"),
@@ -42,7 +41,6 @@ FEEDS = {
     "outreach_feed": (OUTREACH_FEED, "stg_outreach"),
 }
 LOOKUPS = {"country_lookup": COUNTRY_LOOKUP, "sector_lookup": SECTOR_LOOKUP}
-MULTILINE_FEEDS = {"outreach_feed"}
 
 # Star schema, columns in output order.
 DIM_FIRM = FIRM_FEED

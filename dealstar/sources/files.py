@@ -53,21 +53,24 @@ def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
-                       multiline: bool = False) -> DataFrame:
+                       multiline: bool = True, keep_extra: bool = False) -> DataFrame:
     """Read a headered CSV, binding columns by header name to ``schema``.
 
     Every field is read as text; null tokens become null; each declared
     column is then cast to its type (a malformed number fails the read).
-    Extra columns are ignored and a missing one raises. ``multiline`` lets
-    quoted fields hold line breaks, at the price of reading each file whole.
+    A missing column raises; extra ones are dropped, or with ``keep_extra``
+    follow as text. ``multiline`` lets quoted fields hold line breaks. Each
+    file is then read by one task, so deliver a large feed as several files.
     """
     require_paths(spark, [path])
     raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: columns missing from header: {', '.join(missing)}")
-    text = nullify_tokens(raw.select(*[f.name for f in schema.fields]))
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    declared = [f.name for f in schema.fields]
+    extra = [c for c in raw.columns if c not in declared] if keep_extra else []
+    text = nullify_tokens(raw.select(*declared, *[F.col(f"`{c}`") for c in extra]))
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *[F.col(f"`{c}`") for c in extra])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -38,11 +38,6 @@ from dealstar.session import path_exists
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-# Largest number of landing months whose folders a batch prunes by literal list
-# (a batch spans few months; beyond this the check reads every folder).
-MAX_PRUNED_MONTHS = 10_000
-
-
 def deal_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed deal files under ``source_dir`` as a stream, null tokens nulled."""
@@ -56,6 +51,18 @@ def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 
 
+def _read_batches(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """Rows of all batch folders under ``base`` with ``batch_id``.
+
+    The schema is given, not inferred: a batch without rows, or one that was
+    stopped while it wrote, leaves folders without data files.
+    """
+    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(base)
+
+
 def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -64,23 +71,34 @@ def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 # Ingest: each landed row version exactly once ---------------------------------
 
+STAGED_SCHEMA = T.StructType([*schemas.DEAL_FEED.fields, T.StructField("landed_month", T.DateType())])
+
+
+def _once(handle):
+    """``handle`` on a batch that is computed once, however often it is used."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _ingest_batch(staged_dir: str, quarantine_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.withColumn("landed_month", F.trunc(F.to_date("received_at"), "month"))
         rows.where(F.col("tx_id").isNull()).select(*schemas.DEAL_COLUMNS) \
             .write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
         fresh = rows.where(F.col("tx_id").isNotNull()).dropDuplicates(["tx_id", "received_at"])
-        if path_exists(spark, staged_dir):
-            seen = spark.read.parquet(staged_dir).where(F.col("batch_id") < batch_id)
-            months = [r[0] for r in fresh.select("landed_month").distinct()
-                      .limit(MAX_PRUNED_MONTHS + 1).collect()]
-            if len(months) <= MAX_PRUNED_MONTHS:
-                seen = seen.where(F.col("landed_month").isin(months))
+        first, last = rows.agg(F.min("landed_month"), F.max("landed_month")).first()
+        if batch_id > 0 and first is not None:
+            seen = _read_batches(batch.sparkSession, staged_dir, STAGED_SCHEMA) \
+                .where((F.col("batch_id") < batch_id) & F.col("landed_month").between(first, last))
             fresh = fresh.join(seen.select("tx_id", "received_at"), ["tx_id", "received_at"], "left_anti")
         fresh.select(*schemas.DEAL_COLUMNS, "landed_month").write.mode("overwrite") \
             .partitionBy("landed_month").parquet(_batch_folder(staged_dir, batch_id))
-    return handle
+    return _once(handle)
 
 
 def start_deal_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -99,17 +117,11 @@ def start_deal_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkp
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/staged"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.DEAL_FEED)
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schemas.DEAL_FEED.fields])
+    return _read_batches(spark, f"{out_dir.rstrip('/')}/staged", STAGED_SCHEMA).select(*schemas.DEAL_COLUMNS)
 
 
 def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = f"{out_dir.rstrip('/')}/quarantine"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schemas.DEAL_FEED)
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schemas.DEAL_FEED.fields])
+    return _read_batches(spark, f"{out_dir.rstrip('/')}/quarantine", schemas.DEAL_FEED).select(*schemas.DEAL_COLUMNS)
 
 
 # Snapshots ------------------------------------------------------------------
@@ -117,14 +129,12 @@ def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_snapshot(spark: SparkSession, base: str, schema: T.StructType,
                   before: int | None = None) -> DataFrame:
     """The newest snapshot under ``base`` (older than batch ``before`` if given)."""
-    if not path_exists(spark, base):
-        return spark.createDataFrame([], schema)
-    all_batches = spark.read.parquet(base)
+    all_batches = _read_batches(spark, base, schema)
     if before is not None:
         all_batches = all_batches.where(F.col("batch_id") < before)
     newest = all_batches.agg(F.max("batch_id"))
     return (all_batches.where(F.col("batch_id") == newest.scalar())
-            .select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+            .select(*schema.fieldNames()))
 
 
 # Monthly volume with corrections ---------------------------------------------
@@ -240,7 +250,7 @@ def _daily_batch(snapshot_dir: str):
                              previous["landed_on"] == F.col("_u"), "left_anti")
         kept.unionByName(updated.select(*DAILY_QUALITY_SCHEMA.fieldNames())).coalesce(1) \
             .write.mode("overwrite").parquet(_batch_folder(snapshot_dir, batch_id))
-    return handle
+    return _once(handle)
 
 
 def start_quality_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,

@@ -26,9 +26,9 @@ def test_quarantine_matches_reference(spark, odd):
     deals = read_clean(spark, odd, "deal_feed")
     quarantined = maintenance.validate_deals(spark, deals, read_clean(spark, odd, "fund_feed"),
                                              read_clean(spark, odd, "firm_feed"), out)
-    assert_same_rows(quarantined, quality_ops.QUARANTINE_BAD_DEALS_SQL, odd)
-    accepted = spark.read.parquet(f"{out}/staged_deals")
-    assert accepted.count() + quarantined.count() == deals.count()
+    assert_same_rows(quarantined.select("tx_id", "received_at", "reasons"), quality_ops.QUARANTINE_BAD_DEALS_SQL, odd)
+    accepted = maintenance.read_checked_deals(spark, out, accepted=True)
+    _same_multiset(accepted.union(quarantined).drop("reasons"), deals)
 
 
 def test_windows_load_every_row_once_and_reruns_add_nothing(spark, odd):
