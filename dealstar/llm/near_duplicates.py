@@ -8,9 +8,10 @@ chance collisions, drops the hopeless ones, and the full sets decide on the
 rest.
 
 Only connected groups are asked for, not all pairs. Equal sets are one node.
-In a band shared by many, all are first compared with the one that shares most
-bands with others, as the original of a family of copies does; then, only
-where that left separate groups, with more and more of them.
+In a band shared by many, all are compared with the one that shares most bands
+with others, as the original of a family of copies does. Members that are not
+similar to it can only be similar to those that differ from it in the same
+shingles, so an index of these differences finds the remaining pairs.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from dealstar.llm.text_hashes import SpanHash, mixed, text_blocks
 from dealstar.operators.graph import component_of
 
 REGISTERS, BAND, MANTISSA_BITS = 128, 4, 10
-#: Groups up to this size are compared pair by pair at once; beyond it, the compared share grows by this factor a round.
-SMALL_GROUP, GROWTH = 4, 8
+#: Groups up to this size are compared pair by pair, larger ones by way of their centre.
+SMALL_GROUP = 4
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -149,6 +150,45 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return shared.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("src", "dst")
 
 
+def _pairs_beside_centre(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one centre that may be similar though one of them is not similar to the centre.
+
+    ``members`` has ``centre``, ``id`` and ``component``; pairs within a component are left out.
+
+    Let D(x) be the shingles that only one of x and the centre has. Then a and b
+    differ in |D(a)| + |D(b)| - 2 |D(a) & D(b)| shingles, and similar sets differ
+    in at most ``share`` of their sizes' sum. If a is not similar to the centre,
+    D(a) and D(b) must overlap, and by more than about half of D(b). So, with
+    every D in one order, some common shingle lies among the first ones of both.
+    Shingles that the centre lacks come first, as few members have the same.
+    """
+    share = (100 - percent) / (100 + percent)
+
+    def own(end: str, name: str) -> DataFrame:
+        return sets.select(F.col("id").alias(end), F.col("shingles").alias(name))
+
+    held = members.join(own("centre", "p"), "centre").join(own("id", "x"), "id").select(
+        "centre", "id", "component", F.size("p").alias("n_centre"), F.size("x").alias("n"),
+        F.concat(F.array_sort(F.array_except("x", "p")), F.array_sort(F.array_except("p", "x"))).alias("differing"))
+    d, n, n_centre = F.size("differing"), F.col("n"), F.col("n_centre")
+    # Least overlap with a set that is not similar to the centre, and of such a set with any other.
+    least = F.greatest(F.lit(1), F.floor((d + share * (n_centre - n)) / 2 - 1e-9) + 1)
+    least_far = F.greatest(F.lit(1), F.ceil(d - n * (100 - percent) / percent - 1e-9))
+    held = held.select("centre", "id", "component", "n", d.alias("d"), (d > share * (n + n_centre) - 1e-9).alias("far"),
+                       (d - least + 1).cast("int").alias("first"), (d - least_far + 1).cast("int").alias("first_far"), "differing")
+    reach = F.greatest(F.lit(0), F.when(F.col("far"), F.greatest("first", "first_far")).otherwise(F.col("first")))
+    index = saved(held.select("centre", "id", "component", "n", "d", "far", "first", "first_far",
+                              F.posexplode(F.slice("differing", F.lit(1), reach)).alias("at", "shingle")), "near-duplicate-differences")
+
+    a = index.where("far and at < first_far").alias("a")
+    b = index.where("at < first").alias("b")
+    same = (F.col("a.centre") == F.col("b.centre")) & (F.col("a.shingle") == F.col("b.shingle"))
+    apart = (F.col("a.component") != F.col("b.component")) & (~F.col("b.far") | ((F.col("a.id") < F.col("b.id")) & (F.col("a.at") < F.col("a.first"))))
+    overlap = (F.col("a.d") + F.col("b.d") - share * (F.col("a.n") + F.col("b.n"))) / 2 - 1e-9
+    enough = F.least(F.col("a.d") - F.col("a.at"), F.col("b.d") - F.col("b.at")) >= overlap
+    return a.join(b, same & apart & enough).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Connect documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
@@ -166,14 +206,13 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id
                   .select("a", "b", "n", "node.*"), "near-duplicate-nodes")
 
     bands = _bands(nodes)
-    spot = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     groups = bands.groupBy(F.col("band").alias("group")).agg(F.count("*").alias("size")).where("size > 1")
     shared = saved(bands.join(groups, F.col("band") == F.col("group")).select("group", "id", "size"), "near-duplicate-shared")
     common = shared.groupBy(F.col("id").alias("of")).agg(F.sum("size").alias("common"))
     ranked = shared.join(common, F.col("id") == F.col("of")).select("group", "id", "size", "common")
-    centre = ranked.groupBy(F.col("group").alias("g")).agg(F.max_by("id", F.struct("common", -F.col("id"))).alias("centre"))
-    members = saved(ranked.join(centre, F.col("group") == F.col("g")).select("group", "id", "size", "centre", spot.alias("spot")),
-                    "near-duplicate-bands")
+    centre = ranked.groupBy(F.col("group").alias("g")).agg(F.max(F.struct("common", (-F.col("id")).alias("minus_id"))).alias("top"))
+    members = saved(ranked.join(centre, F.col("group") == F.col("g"))
+                    .select("group", "id", "size", "top", (-F.col("top.minus_id")).alias("centre")), "near-duplicate-bands")
     involved = members.select(F.col("id").alias("node")).distinct()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,29 +223,27 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id
     chosen = texts.join(involved, F.col("id") == F.col("node"), "left_semi")
     sets = saved(chosen.mapInArrow(full, "id long, shingles array<long>").dropDuplicates(["id"]), "near-duplicate-sets")
 
-    links, found, compared = None, None, 1
-    open_groups = members.withColumn("component", F.col("id"))
-    while True:
-        pivot = (F.col("size") <= SMALL_GROUP) | (F.col("id") == F.col("centre"))
-        later = F.lit(True)
-        if compared > 1:  # earlier pivots have met every other member
-            reach = F.col("spot") * F.col("size")
-            pivot = (reach <= compared) & (reach > (compared // GROWTH if compared > GROWTH else -1))
-            later = F.col("spot") > F.col("pivot_spot")
-        pivots = open_groups.where(pivot).select("group", F.col("id").alias("dst"), F.col("component").alias("other"), F.col("spot").alias("pivot_spot"))
-        pairs = open_groups.join(pivots, "group").where("component <> other").where(later) \
-            .select(F.least("id", "dst").alias("src"), F.greatest("id", "dst").alias("dst")).distinct()
-        new = saved(_linked(_likely(pairs, nodes, percent / 100), sets, percent), "near-duplicate-links")
-        links = new if links is None else links.union(new)
-        found = saved(component_of(links), "near-duplicate-components")
-        placed = members.where(F.col("size") > max(SMALL_GROUP, compared if compared > 1 else 0)) \
-            .join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
-        split = placed.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
-            .where("least <> most").select("group")
-        open_groups = saved(placed.join(split, "group", "left_semi"), "near-duplicate-open")
-        if open_groups.isEmpty():
-            break
-        compared *= GROWTH
+    def linked(pairs: DataFrame) -> DataFrame:
+        each_once = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+        return saved(_linked(_likely(each_once, nodes, percent / 100), sets, percent), "near-duplicate-links")
+
+    small = members.where(F.col("size") <= SMALL_GROUP)
+    first = small.select("group", F.col("id").alias("src")).join(small.select("group", F.col("id").alias("dst")), "group") \
+        .where("src < dst").select("src", "dst")
+    large = members.where(F.col("size") > SMALL_GROUP)
+    links = linked(first.union(large.where("id <> centre").select(F.col("id").alias("src"), F.col("centre").alias("dst"))))
+    found = saved(component_of(links), "near-duplicate-components")
+    placed = large.join(found, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+    split = placed.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
+        .where("least <> most").select("group")
+    # A family's centres differ by band; the foremost that each of them meets stands for it.
+    foremost = large.groupBy(F.col("id").alias("of")).agg((-F.max("top")["minus_id"]).alias("foremost"))
+    apart = placed.join(split, "group", "left_semi").join(foremost, F.col("centre") == F.col("of")) \
+        .where("id <> foremost").select(F.col("foremost").alias("centre"), "id", "component").distinct()
+    apart = saved(apart, "near-duplicate-apart")
+    to_centre = apart.select(F.col("id").alias("src"), F.col("centre").alias("dst"))
+    links = links.union(linked(_pairs_beside_centre(apart, sets, percent).union(to_centre)))
+    found = saved(component_of(links), "near-duplicate-components")
 
     of_node = nodes.join(found, F.col("id") == F.col("node"), "left") \
         .select(F.col("a").alias("x"), F.col("b").alias("y"), F.col("n").alias("z"), F.coalesce("component", "id").alias("component"))
