@@ -18,6 +18,7 @@ from dealstar.operators.analytics import fill_month_gaps
 from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
 from dealstar.operators.joins import keyed_join
 from dealstar.operators.ordered import exact_group_median, ordered_scan
+from dealstar.session import cut_lineage
 
 
 def _total(col: str = "amount_usd"):
@@ -189,6 +190,7 @@ def deal_amount_outliers(current: DataFrame, threshold: float = 3.5) -> DataFram
     (1.4826 x MAD) from their sector's median; exact medians, split by task."""
     x = current.where(F.col("amount_usd") > 0).select(
         "tx_id", "sector", "amount_usd", F.log10(F.col("amount_usd").cast("double")).alias("_x"))
+    x = cut_lineage(x)  # read by both medians and the join
     medians = exact_group_median(x, ["sector"], "_x", "_m").withColumnRenamed("sector", "_g")
     with_m = keyed_join(x, medians, [("sector", "_g")], how="inner", null_safe=True).drop("_g")
     dev = with_m.withColumn("_dev", F.abs(F.col("_x") - F.col("_m")))
@@ -332,6 +334,7 @@ def usd_reconversion(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
     deals = with_deal_date(current.where(F.col("currency").isNotNull() & (F.col("amount_original") > 0))
                            .select("tx_id", "currency", "date", "amount_original", "amount_usd")) \
         .withColumn("currency", cur).withColumn("month", F.last_day("deal_date"))
+    deals = cut_lineage(deals)  # read by both rates and the joins
     usable = deals.where(F.col("amount_usd") > 0).withColumn(
         "_rate", F.col("amount_usd").cast("double") / F.col("amount_original").cast("double"))
     monthly = usable.where(F.col("month").isNotNull()).groupBy(
@@ -339,8 +342,9 @@ def usd_reconversion(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("_rate", 0.5, accuracy).alias("_month_rate"))
     overall = usable.groupBy(F.col("currency").alias("_oc")).agg(
         F.percentile_approx("_rate", 0.5, accuracy).alias("_overall_rate"))
-    joined = deals.join(monthly, (deals["currency"] == monthly["_mc"]) & (deals["month"] == monthly["_mm"]),
-                        "left").join(overall, deals["currency"] == overall["_oc"], "left")
+    # Few currencies hold most deals, so the rates go to the deals wherever they are small enough.
+    joined = keyed_join(keyed_join(deals, monthly, [("currency", "_mc"), ("month", "_mm")], how="left"),
+                        overall, [("currency", "_oc")], how="left")
     rate = F.when(F.col("currency") == "USD", F.lit(1.0)) \
         .otherwise(F.coalesce("_month_rate", "_overall_rate"))
     recomputed = (F.col("amount_original").cast("double") * rate).cast(schemas.MONEY)
@@ -355,8 +359,8 @@ def deal_source_reliability(deals: DataFrame) -> DataFrame:
     """How often each reporting source's deal rows are later corrected, and by how much.
 
     Versions are the distinct (tx_id, received_at) rows with a non-null
-    tx_id. Ordered by landing time within each deal (a skew-safe ordered
-    scan), every version after the first is a correction of the one before.
+    tx_id. Ordered by landing time within each deal, which has few
+    versions, every version after the first is a correction of the one before.
     Per source of the *earlier* version: versions, corrected (versions that a
     later one replaced), correction_rate, and mean_abs_change_usd - the mean
     absolute change in amount_usd over its corrections where both amounts are
@@ -366,7 +370,7 @@ def deal_source_reliability(deals: DataFrame) -> DataFrame:
         .dropDuplicates(["tx_id", "received_at"]) \
         .select("tx_id", "received_at", "source", "amount_usd",
                 F.struct("source", "amount_usd").alias("_v"))
-    scanned = ordered_scan(versions, ["tx_id"], ["received_at"], lag_col="_v")
+    scanned = versions.withColumn("_prev", F.lag("_v").over(Window.partitionBy("tx_id").orderBy("received_at")))
     corrections = scanned.where(F.col("_prev").isNotNull()).select(
         F.col("_prev.source").alias("source"),
         F.abs(F.col("amount_usd") - F.col("_prev.amount_usd")).alias("_change"))
