@@ -237,7 +237,8 @@ def group_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id
     split = placed.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most")) \
         .where("least <> most").select("group")
     # A family's centres differ by band; the foremost that each of them meets stands for it.
-    foremost = large.groupBy(F.col("id").alias("of")).agg((-F.max("top")["minus_id"]).alias("foremost"))
+    # Stored, since Spark splits a hot centre's rows only if no aggregation lies between shuffle and join.
+    foremost = saved(large.groupBy(F.col("id").alias("of")).agg((-F.max("top")["minus_id"]).alias("foremost")), "near-duplicate-foremost")
     apart = placed.join(split, "group", "left_semi").join(foremost, F.col("centre") == F.col("of")) \
         .where("id <> foremost").select(F.col("foremost").alias("centre"), "id", "component").distinct()
     apart = saved(apart, "near-duplicate-apart")
