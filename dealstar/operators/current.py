@@ -99,6 +99,24 @@ def snapshot_diff(deals: DataFrame, t1, t2) -> DataFrame:
             .select("tx_id", "change", "received_at", "old_amount_usd", "new_amount_usd"))
 
 
+def deal_history(deals: DataFrame) -> DataFrame:
+    """Every version of each deal with the time span in which it was current.
+
+    A version holds from ``valid_from``, when it landed, until ``valid_to``,
+    when the next different one did (null: still current). A row that repeats
+    the one before it, copies included, starts no version. Rows with a null
+    ``tx_id`` are ignored.
+    """
+    cols = [c for c in schemas.DEAL_COLUMNS if c != "received_at"]
+    by_landing = Window.partitionBy("tx_id").orderBy("received_at")
+    content = F.struct(*cols)
+    return (deals.where(F.col("tx_id").isNotNull())
+            .withColumn("_repeats", content.eqNullSafe(F.lag(content).over(by_landing)))
+            .where(~F.col("_repeats"))
+            .select(*cols, F.col("received_at").alias("valid_from"),
+                    F.lead("received_at").over(by_landing).alias("valid_to")))
+
+
 # Reference SQL (DuckDB, over the delivered tables) used to test the jobs above.
 
 CURRENT_DEALS_SQL = CLEAN_CTES + ", " + CURRENT_DEALS_CTE + """
@@ -116,3 +134,14 @@ WHERE s1.tx_id IS NULL OR (s1.fund_id, s1.firm_id, s1.date, s1.sector, s1.subsec
       s1.stage, s1.amount_original, s1.currency, s1.amount_usd, s1.source, s1.confidence_score)
       IS DISTINCT FROM (s2.fund_id, s2.firm_id, s2.date, s2.sector, s2.subsector, s2.country, s2.region,
       s2.stage, s2.amount_original, s2.currency, s2.amount_usd, s2.source, s2.confidence_score)"""
+
+
+_CONTENT = ("(fund_id, firm_id, date, sector, subsector, country, region, stage, amount_original, currency, "
+            "amount_usd, source, confidence_score)")
+DEAL_HISTORY_SQL = CLEAN_CTES + """,
+landed AS (SELECT DISTINCT * FROM deals WHERE tx_id IS NOT NULL),
+marked AS (SELECT *, row_number() OVER w AS _n, lag(""" + _CONTENT + """) OVER w AS _before
+           FROM landed WINDOW w AS (PARTITION BY tx_id ORDER BY received_at))
+SELECT * EXCLUDE (received_at, _n, _before), received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY tx_id ORDER BY received_at) AS valid_to
+FROM marked WHERE _n = 1 OR _before IS DISTINCT FROM """ + _CONTENT + "\n"

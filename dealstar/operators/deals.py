@@ -7,6 +7,9 @@ so a hot firm or sector is split over many tasks.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date, trim_text
 from dealstar.functions.sql_text import (
     CLEAN_CTES, CURRENT_DEALS_CTE, FIRST_REGION_CTE, KNOWN_SECTOR_CTE, deal_date_sql)
+from dealstar.functions.text import normalised
 from dealstar.operators.analytics import fill_month_gaps
 from dealstar.operators.current import lookup_region, lookup_sector, with_deal_date
 from dealstar.operators.joins import keyed_join
@@ -185,6 +189,93 @@ def deal_fund_firm_mismatch(current: DataFrame, funds: DataFrame) -> DataFrame:
             .select("tx_id", "fund_id", "firm_id", "fund_firm_ids"))
 
 
+def firm_strategy_mix(current: DataFrame, firms: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Share of each firm's volume per known sector and stage, beside the strategies its firm rows state.
+
+    Only deals with a positive amount count. The window that adds up a firm
+    runs over its sector and stage totals, not over its deals.
+    """
+    counted = current.where(F.col("firm_id").isNotNull() & (F.col("amount_usd") > 0)) \
+        .select("firm_id", "sector", "subsector", "stage", "amount_usd")
+    mix = lookup_sector(counted, sectors).groupBy("firm_id", "sector", "stage").agg(_total().alias("total_usd"))
+    whole = F.sum("total_usd").over(Window.partitionBy("firm_id"))
+    stated = firms.where(F.col("firm_id").isNotNull() & F.col("strategy").isNotNull()) \
+        .groupBy(F.col("firm_id").alias("_firm")).agg(F.array_sort(F.collect_set("strategy")).alias("strategies"))
+    shares = mix.withColumn("share", F.col("total_usd").cast("double") / whole.cast("double"))
+    return shares.join(stated, F.col("firm_id") == F.col("_firm"), "left").select(
+        "firm_id", "sector", "stage", F.coalesce("strategies", F.array().cast("array<string>")).alias("strategies"),
+        "total_usd", "share")
+
+
+def duplicate_deal_reports(current: DataFrame, max_days: int = 7, max_gap: float = 0.05) -> DataFrame:
+    """Pairs of deals under different ids that look like one deal reported twice.
+
+    Both name the same firm and, as normalised text, sector and country. Their
+    dates lie at most ``max_days`` apart, and their positive amounts differ by
+    at most ``max_gap`` (below 1) of the larger one, bounds included.
+
+    Deals meet in cells of date and logarithmic amount as wide as the allowed
+    differences. The later deal of a pair looks in its own cell and those
+    beside it, so a busy firm's deals are not all compared.
+    """
+    width = max(-math.log(1 - max_gap), 1e-6) * (1 + 1e-6)
+    deals = with_deal_date(current).where(
+        F.col("firm_id").isNotNull() & F.col("sector").isNotNull() & F.col("country").isNotNull()
+        & F.col("deal_date").isNotNull() & (F.col("amount_usd") > 0)).select(
+        F.struct("tx_id", "deal_date", F.col("amount_usd").alias("amount")).alias("deal"), "firm_id",
+        normalised(F.col("sector")).alias("sector"), normalised(F.col("country")).alias("country"),
+        F.floor(F.unix_date("deal_date") / (max_days + 1)).alias("days"),
+        F.floor(F.log(F.col("amount_usd").cast("double")) / width).alias("size"))
+    cell = ["firm_id", "sector", "country", "days", "size"]
+    earlier = deals.withColumnRenamed("deal", "a")
+    later = deals.withColumnRenamed("deal", "b") \
+        .withColumn("days", F.explode(F.array(F.col("days") - 1, F.col("days")))) \
+        .withColumn("size", F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)))
+    in_order = (F.col("a.deal_date") < F.col("b.deal_date")) \
+        | ((F.col("a.deal_date") == F.col("b.deal_date")) & (F.col("a.tx_id") < F.col("b.tx_id")))
+    apart = F.datediff("b.deal_date", "a.deal_date")
+    difference, larger = F.abs(F.col("a.amount") - F.col("b.amount")), F.greatest("a.amount", "b.amount")
+    return earlier.join(later, cell).where(
+        in_order & (apart <= max_days) & (difference <= larger * F.lit(Decimal(str(max_gap))))).select(
+        F.least("a.tx_id", "b.tx_id").alias("tx_id_a"), F.greatest("a.tx_id", "b.tx_id").alias("tx_id_b"), "firm_id",
+        apart.alias("days_apart"), (difference.cast("double") / larger.cast("double")).alias("amount_gap"))
+
+
+def deal_reporting_triangle(deals: DataFrame) -> DataFrame:
+    """Deals and volume of each month as known after 0, 1, 2 and more months, up to the last landing month.
+
+    A version counts from the month it lands in until the month in which a
+    later one does. So it adds to one cell of its deal month and is taken from
+    a later one, and running sums over those changes give every cell.
+    """
+    def month_number(day):
+        return F.year(day) * 12 + F.month(day) - 1
+
+    landed = with_deal_date(deals.where(F.col("tx_id").isNotNull()).select("tx_id", "date", "received_at", "amount_usd")) \
+        .select("tx_id", month_number("deal_date").alias("month"), month_number("received_at").alias("landing"),
+                "received_at", "amount_usd")
+    known = landed.groupBy("tx_id", "landing").agg(F.max_by(F.struct("month", "amount_usd"), "received_at").alias("deal"))
+    until = F.lead("landing").over(Window.partitionBy("tx_id").orderBy("landing"))
+    spans = known.withColumn("until", until).select("deal.*", "landing", "until") \
+        .where("month is not null and (until is null or until > month)")
+    usd = F.coalesce("amount_usd", F.lit(0)).cast(schemas.TOTAL_MONEY)
+    changes = spans.select("month", F.greatest(F.lit(0), F.col("landing") - F.col("month")).alias("months_after"),
+                           F.lit(1).alias("deals"), usd.alias("usd")) \
+        .union(spans.where("until is not null").select("month", F.col("until") - F.col("month"), F.lit(-1), -usd))
+    months = landed.groupBy("month").agg(F.max("landing").alias("landing"))
+    last = months.agg(F.max("landing").alias("last"))  # one row
+    cells = months.where("month is not null").crossJoin(F.broadcast(last)).where("month <= last").select(
+        "month", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("month"))).alias("months_after"),
+        F.lit(0).alias("deals"), F.lit(0).cast(schemas.TOTAL_MONEY).alias("usd"), F.lit(True).alias("cell"))
+    summed = changes.withColumn("cell", F.lit(False)).union(cells).groupBy("month", "months_after").agg(
+        F.sum("deals").alias("deals"), F.sum("usd").alias("usd"), F.max("cell").alias("cell"))
+    so_far = Window.partitionBy("month").orderBy("months_after")
+    first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return summed.select(F.last_day(first_day).alias("month"), "months_after", F.sum("deals").over(so_far).alias("deals"),
+                         F.sum("usd").over(so_far).cast(schemas.TOTAL_MONEY).alias("total_usd"), "cell") \
+        .where("cell").drop("cell")
+
+
 def deal_amount_outliers(current: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Deals whose log10 amount lies more than ``threshold`` robust deviations
     (1.4826 x MAD) from their sector's median; exact medians, split by task."""
@@ -410,3 +501,27 @@ def fund_vintage_performance(funds: DataFrame, current: DataFrame) -> DataFrame:
         F.col("_dep_t").cast("double") / F.col("_tgt_t").cast("double"))
     return out.select("vintage_year", "fund_type", "funds", "funds_with_deals", "target_usd",
                       "deployed_usd", ratio.alias("deployment_ratio"))
+
+
+FIRM_STRATEGY_MIX_SQL = _CUR + ", " + KNOWN_SECTOR_CTE + """,
+mix AS (SELECT firm_id, known_sector AS sector, stage, sum(amount_usd) AS total FROM cur_sector
+        WHERE firm_id IS NOT NULL AND amount_usd > 0 GROUP BY ALL),
+stated AS (SELECT firm_id, list(DISTINCT strategy ORDER BY strategy) AS strategies FROM firms
+           WHERE strategy IS NOT NULL GROUP BY firm_id)
+SELECT firm_id, sector, stage, coalesce(strategies, []::VARCHAR[]) AS strategies, CAST(total AS DECIMAL(38,2)) AS total_usd,
+       CAST(total AS DOUBLE) / CAST(sum(total) OVER (PARTITION BY firm_id) AS DOUBLE) AS share
+FROM mix LEFT JOIN stated USING (firm_id)"""
+
+DEAL_REPORTING_TRIANGLE_SQL = CLEAN_CTES + """,
+landed AS (SELECT tx_id, received_at, amount_usd, date_trunc('month', received_at) AS landing,
+                  date_trunc('month', """ + deal_date_sql("date") + """) AS month FROM deals WHERE tx_id IS NOT NULL),
+ends AS (SELECT min(landing) AS first, max(landing) AS last FROM landed),
+states AS (SELECT unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS state FROM ends),
+known AS (SELECT * FROM (
+  SELECT state, month, amount_usd, row_number() OVER (PARTITION BY state, tx_id ORDER BY received_at DESC) AS n
+  FROM states JOIN landed ON landing <= state) WHERE n = 1),
+cells AS (SELECT month, unnest(generate_series(CAST(month AS TIMESTAMP), last, INTERVAL 1 MONTH)) AS state
+          FROM (SELECT DISTINCT month FROM landed), ends WHERE month <= last)
+SELECT last_day(c.month) AS month, CAST(date_diff('month', c.month, c.state) AS INTEGER) AS months_after,
+       count(k.state) AS deals, CAST(coalesce(sum(amount_usd), 0) AS DECIMAL(38,2)) AS total_usd
+FROM cells c LEFT JOIN known k ON k.state = c.state AND k.month = c.month GROUP BY c.month, c.state"""

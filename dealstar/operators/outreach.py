@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealstar import schemas
@@ -15,10 +15,10 @@ def _confirmed(outcome: str = "outcome"):
     return F.lower(trim_text(F.col(outcome))) == F.lit("confirmed")
 
 
-def outreach_by_channel(outreach: DataFrame) -> DataFrame:
-    """Contacts, outcomes and confirmation rate per (trimmed, lower-cased) channel."""
+def _confirmations(outreach: DataFrame, *keys: Column) -> DataFrame:
+    """Contacts, outcomes and confirmation rate per (trimmed, lower-cased) channel and ``keys``."""
     channel = F.lower(trim_text(F.col("channel")))
-    grouped = outreach.groupBy(channel.alias("channel")).agg(
+    grouped = outreach.groupBy(channel.alias("channel"), *keys).agg(
         F.count(F.lit(1)).alias("contacts"),
         F.count_if(F.col("outcome").isNotNull()).alias("with_outcome"),
         F.count_if(_confirmed()).alias("confirmed"))
@@ -27,6 +27,16 @@ def outreach_by_channel(outreach: DataFrame) -> DataFrame:
     return grouped.withColumn("confirm_rate", rate.cast("double"))
 
 
+def outreach_by_channel(outreach: DataFrame) -> DataFrame:
+    """Contacts, outcomes and confirmation rate per channel."""
+    return _confirmations(outreach)
+
+
+def outreach_channel_trend(outreach: DataFrame) -> DataFrame:
+    """:func:`outreach_by_channel` per month (its last day) of the contact date; undated contacts are left out."""
+    return _confirmations(outreach, F.last_day(parse_deal_date("date")).alias("month")).where(F.col("month").isNotNull())
+
+
 def _dated_contacts(outreach: DataFrame) -> DataFrame:
     return (outreach.withColumn("contact_date", parse_deal_date("date"))
             .where(F.col("contact_date").isNotNull() & F.col("firm_id").isNotNull()
@@ -88,6 +98,13 @@ SELECT lower(""" + _TRIM.format("channel") + """) AS channel, count(*) AS contac
             ELSE CAST(count(*) FILTER (WHERE """ + _CONFIRMED + """) AS DOUBLE) / count(outcome) END AS confirm_rate
 FROM outreach GROUP BY 1"""
 
+OUTREACH_CHANNEL_TREND_SQL = _CONTACTS + """
+SELECT lower(""" + _TRIM.format("channel") + """) AS channel, last_day(contact_date) AS month, count(*) AS contacts,
+       count(outcome) AS with_outcome, count(*) FILTER (WHERE """ + _CONFIRMED + """) AS confirmed,
+       CASE WHEN count(outcome) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE """ + _CONFIRMED + """) AS DOUBLE) / count(outcome) END AS confirm_rate
+FROM contacts WHERE contact_date IS NOT NULL GROUP BY 1, 2"""
+
 LATEST_OUTREACH_PER_FIRM_SQL = _CONTACTS + """
 SELECT firm_id, outreach_id, contact_date, channel, outcome FROM (
   SELECT *, row_number() OVER (PARTITION BY firm_id ORDER BY contact_date DESC, outreach_id DESC) AS r

@@ -87,3 +87,16 @@ def deal_source_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fund_vintage_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.fund_vintage_performance(read_clean(spark, tables_dir, "fund_feed"), _current(spark, tables_dir))
+
+
+def firm_strategy_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.firm_strategy_mix(_current(spark, tables_dir), read_clean(spark, tables_dir, "firm_feed"),
+                                 read_clean(spark, tables_dir, "sector_lookup"))
+
+
+def duplicate_deal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.duplicate_deal_reports(_current(spark, tables_dir))
+
+
+def deal_reporting_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.deal_reporting_triangle(read_clean(spark, tables_dir, "deal_feed"))

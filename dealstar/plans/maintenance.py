@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from dealstar import schemas
 from dealstar.functions.sql_text import CLEAN_CTES
 from dealstar.functions.times import ntz_literal
+from dealstar.operators import current as current_ops
 from dealstar.operators.current import CURRENT_DEALS_SQL, SNAPSHOT_DIFF_SQL, snapshot_diff, upsert_current
 from dealstar.operators.quality import flag_deals
 from dealstar.session import new_run_dir, path_exists
@@ -146,6 +147,14 @@ SNAPSHOT_T1 = dt.datetime(2024, 1, 1)
 SNAPSHOT_T2 = dt.datetime(2025, 1, 1)
 
 
+def deal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all deal versions with their time spans, and read it back."""
+    path = f"{new_run_dir(spark, 'deal-history')}/deal_history"
+    history = current_ops.deal_history(read_clean(spark, tables_dir, "deal_feed"))
+    write_parquet(history, path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def deal_snapshot_diff(spark: SparkSession, tables_dir: str,
                        t1: dt.datetime = SNAPSHOT_T1, t2: dt.datetime = SNAPSHOT_T2) -> DataFrame:
     """Deals added or changed between two landing cut-offs (2024 by default)."""

@@ -13,6 +13,10 @@ def outreach_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.outreach_by_channel(read_clean(spark, tables_dir, "outreach_feed"))
 
 
+def outreach_channel_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.outreach_channel_trend(read_clean(spark, tables_dir, "outreach_feed"))
+
+
 def latest_outreach_per_firm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.latest_outreach_per_firm(read_clean(spark, tables_dir, "outreach_feed"))
 
