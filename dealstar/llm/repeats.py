@@ -208,7 +208,8 @@ def repeated_phrases(strings: DataFrame, bench: Workbench) -> DataFrame:
         .union(at.join(after_one, same).select(F.lit(1), "x", none, "name", "id", "i"))
         .union(at.join(after_two, same).select(F.lit(2), "x", "y", "name", "id", "i")))
     keys = ["order", "x", "y", "name"]
-    equal = merged.groupBy(*keys).count().where("count > 1").select(*keys)
+    # Stored, since Spark splits the rows of a frequent passage only if no aggregation lies between shuffle and join.
+    equal = bench.save("repeat-alike", merged.groupBy(*keys).count().where("count > 1").select(*keys))
     return merged.join(equal, keys, "left_semi").groupBy("id").agg(F.collect_set(F.col("i").cast("int")).alias("at"))
 
 
@@ -248,7 +249,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "id", F.transform(ends_inside, lambda i: F.get("starts", i)).alias("begin"),
         F.transform(ends_inside, lambda i: F.get("starts", i + NAMED)).alias("until"))
     known = bench.save("repeat-long", regions.join(long, "id", "left"))
-    bench.drop("repeat-phrases", "repeat-ranks", "repeat-merged", "repeat-regions")
+    bench.drop("repeat-phrases", "repeat-ranks", "repeat-merged", "repeat-alike", "repeat-regions")
 
     def unsettled(text_id: int, text: Text, more: dict) -> dict | None:
         gone = np.concatenate([[0], np.cumsum(text.covered(more["begin"].view(np.int64), more["until"].view(np.int64)))])
