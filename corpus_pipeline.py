@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on all documents its
 predecessor kept; all but the last return documents with the same columns.
+Rows that repeat an id, and rows without one, are documents of their own.
 :func:`run` applies them one after another to the stored ``documents`` and
 writes each result to the shared folder, from which the next stage reads it.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealstar.llm import contamination, near_duplicates, packing, repeats, toxicity
-from dealstar.llm.store import read_corpus, saved
+from dealstar.llm.store import ROW, numbered, read_corpus, saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -26,13 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs, percent=80, width=5)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "near-duplicate-rows")
+    groups = near_duplicates.group_near_duplicates(rows, percent=80, width=5, id_col=ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)  # null ids last
+    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 200 bytes or more that occur more than once."""
-    kept = repeats.remove_spans(docs, repeats.find_repeats(docs), whole_characters=True)
+    rows = numbered(docs, "repeat-rows")
+    kept = repeats.remove_spans(rows, repeats.find_repeats(rows, ROW), whole_characters=True, id_col=ROW)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     changed = F.col("n_removed") > 0
     return kept.withColumns({"text": text, "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(F.col("n_chars"))}) \
@@ -41,8 +46,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = contamination.find_contained(docs, read_corpus(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "leak-rows")
+    leaks = contamination.find_contained(rows, read_corpus(spark, tables_dir, "benchmark"), id_col=ROW)
+    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealstar.llm import contamination, licenses, near_duplicates, neighbours, packing, quality, repeats, sharding, toxicity, urls
-from dealstar.llm.store import read_corpus
+from dealstar.llm.store import ROW, numbered, read_corpus
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -103,7 +103,7 @@ def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once."""
-    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    kept = repeats.remove_spans(docs, repeats.find_repeats(docs))
+    docs = numbered(read_corpus(spark, tables_dir, "documents").select("doc_id", "text"), "repeat-rows")
+    kept = repeats.remove_spans(docs, repeats.find_repeats(docs, ROW), id_col=ROW)
     return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

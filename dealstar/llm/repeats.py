@@ -216,8 +216,8 @@ def repeated_phrases(strings: DataFrame, bench: Workbench) -> DataFrame:
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Bytes covered by a string of ``LEAST`` bytes that also starts elsewhere, in the same or another text.
 
-    Texts are judged as UTF-8. Ids are whole numbers, without null or repeats. Null texts and texts
-    shorter than ``LEAST`` bytes have no repeats.
+    Texts are judged as UTF-8. Ids are whole numbers, without null or repeats; ``store.numbered`` gives
+    rows such ids. Null texts and texts shorter than ``LEAST`` bytes have no repeats.
 
     Returns ``id_col`` and ``spans``, an array of struct(start, until) in
     bytes, sorted and apart from each other, for the texts that have any.

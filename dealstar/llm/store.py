@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealstar.session import new_run_dir
 
 #: Whether a query's shuffle files are removed when it ends, not when the Spark driver collects its garbage.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Column that tells rows apart where ids may be null or repeated.
+ROW = "_row"
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,6 +36,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """``df`` with a number of its own for each row in the column :data:`ROW`.
+
+    Stored, since the same rows could get other numbers when ``df`` is evaluated again.
+    """
+    return saved(df.withColumn(ROW, F.monotonically_increasing_id()), job)
+
+
 class Workbench:
     """Intermediate tables of one run, which it may drop once they are used up."""
 

@@ -64,6 +64,32 @@ def test_classifier_learns_from_labelled_addresses(spark):
     assert held_out.where("verdict = expected").count() >= 0.95 * held_out.count()
 
 
+def test_pipeline_stages_tell_rows_with_repeated_and_null_ids_apart(spark, tmp_path):
+    rng = np.random.default_rng(3)
+
+    def text(words: int) -> str:
+        return " ".join(f"w{n}" for n in rng.integers(10**6, size=words))
+
+    copied, other, item, passage = text(90), text(80), text(30), text(60)
+    heads = [text(50) for _ in range(3)]
+    texts = [(1, copied), (1, copied), (1, other), (None, copied), (2, f"{heads[0]} {passage}"), (None, f"{heads[1]} {passage}"),
+             (3, heads[2]), (3, f"{text(40)} {item}"), (None, f"{text(40)} {item}"), (None, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in texts], "doc_id long, text string, n_chars long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def left(stage, rows):
+        after = corpus_pipeline.saved(stage(spark, rows, str(tmp_path)), "test-stage")
+        return after, sorted(((r["doc_id"], (r["text"] or "").strip()) for r in after.collect()), key=str)
+
+    after, got = left(corpus_pipeline.drop_near_duplicates, docs)
+    assert got == sorted(((i, t or "") for i, t in [texts[0], *texts[2:3], *texts[4:]]), key=str)
+    after, got = left(corpus_pipeline.drop_benchmark_leaks, after)
+    clean = [(1, copied), (1, other), (3, heads[2]), (None, "")]
+    assert got == sorted([*clean, *texts[4:6]], key=str)
+    _, got = left(corpus_pipeline.cut_repeats, after)
+    assert got == sorted([*clean, (2, heads[0]), (None, heads[1])], key=str)
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, smoke):
     docs = spark.read.parquet(f"{smoke}/documents.parquet")
