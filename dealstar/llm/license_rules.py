@@ -81,10 +81,14 @@ LICENSES = (
     ("openrail", "openrail", r"(?:creativeml )?openrail(?: m)?", r"openrail"),
 )
 
+#: How a licence is granted, perhaps without the word licence.
+GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided|shared) (?:for use )?(?:under|with) "
+#: What every statement holds beside the licence's name.
+STATED = rf"licen[sc]|{GRANT}"
 #: How a licence is stated: priority over overlapping statements, strength from 0 to 1, regex around its name.
 STATEMENTS = (
     (4, 1.0, r"spdx license identifier (?:{spdx})"),
-    (3, 0.95, r"(?:licen[sc]ed|released|distributed|published|available|provided|shared) (?:for use )?(?:under|with) "
+    (3, 0.95, GRANT +
               r"(?:the )?(?:terms (?:of|and conditions of) )?(?:the |an? )?(?:{name})(?: (?:public )?licen[sc]e)?"),
     (2, 0.8, r"(?:under )?(?:the )?(?:{name}) licen[sc]e"),
     (1, 0.6, r"licen[sc]e (?:is )?(?:the )?(?:{name})"),

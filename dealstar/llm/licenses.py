@@ -1,6 +1,6 @@
 """Licence statements in texts, found by ordered signature rules.
 
-A cheap look for licence words leaves most texts alone. In the others a
+A cheap look for what every statement holds leaves most texts alone. In the others a
 keyword decides which of the signatures are tried. Of overlapping matches the
 containing one stays, or else the one of higher priority.
 
@@ -10,18 +10,21 @@ nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealstar.llm.license_rules import signatures
+from dealstar.llm.license_rules import STATED, signatures
 from dealstar.llm.urls import LOWER, UPPER
 
 #: Words are runs of digits, ASCII letters and everything beyond ASCII.
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-#: What any licence statement holds.
-HINT = rf"(?i)licen[sc]|cc{SEPARATOR}+by"
+
+
+def _hint(phrases: Iterable[str]) -> str:
+    """Regex that finds something in every text with one of ``phrases`` or a licence statement."""
+    return "(?i)" + "|".join([STATED, *phrases]).replace(" ", f"{SEPARATOR}+")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -105,9 +108,8 @@ def _resolved(matches: Column) -> Column:
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence phrases and statements of every text.
 
-    ``phrases`` maps fixed phrases, in lower-case words that hold ``licens``
-    or begin with ``cc by``, to labels; every place where a phrase's words
-    stand side by side counts. Null and empty texts have no words and no
+    ``phrases`` maps fixed phrases, in lower-case words, to labels; every
+    place where a phrase's words stand side by side counts. Null and empty texts have no words and no
     licence. Repeated and null ids are rows of their own.
 
     Returns ``id_col``, ``n_words``, ``n_phrases``, ``first_word`` and
@@ -125,7 +127,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str], id_col: str = "do
                         _resolved(_signature_matches(words)).alias("statements"))
 
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), count_words(text).alias("n_words"))
-    found = rows.select("id", "n_words", F.when(F.col("text").rlike(HINT), _once(spaced_words(F.col("text")), found_in))
+    found = rows.select("id", "n_words", F.when(F.col("text").rlike(_hint(phrases)), _once(spaced_words(F.col("text")), found_in))
                         .alias("found"))
     places = F.coalesce("found.places", F.array())
     return found.select(

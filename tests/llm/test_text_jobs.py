@@ -128,6 +128,14 @@ def test_license_phrases_and_statements(spark, empty):
     assert licenses.scan_licenses(empty, phrases).count() == 0
 
 
+def test_licenses_stated_without_the_word_licence(spark):
+    texts = {"Released under the GPLv3.": ["gpl-3"], "distributed\nunder the GNU GPL, version 2": ["gpl-2"], "Released under CC0": ["cc0"],
+             "Shared for use with MIT": ["mit"], "released under pressure": [], "all rights reserved": []}
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {"all rights": "none"}).collect()
+    assert [[s["label"] for s in r["statements"]] for r in found] == list(texts.values())
+    assert [r["n_phrases"] for r in found] == [0, 0, 0, 0, 0, 1]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
 def test_packing_is_an_exact_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
