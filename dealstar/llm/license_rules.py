@@ -6,7 +6,7 @@ Texts are matched as lower-cased words with one space between them, so
 
 from __future__ import annotations
 
-#: label, keyword that every statement of the licence holds, regex of its name, its SPDX identifier as words.
+#: label, keyword that the licence's name holds, regex of its name, its SPDX identifier as words, the first one fixed.
 LICENSES = (
     ("mit", "mit", r"mit(?: x11)?", r"mit"),
     ("mit-0", "mit", r"mit no attribution|mit 0", r"mit 0"),
@@ -88,8 +88,7 @@ STATED = rf"licen[sc]|{GRANT}"
 #: How a licence is stated: priority over overlapping statements, strength from 0 to 1, regex around its name.
 STATEMENTS = (
     (4, 1.0, r"spdx license identifier (?:{spdx})"),
-    (3, 0.95, GRANT +
-              r"(?:the )?(?:terms (?:of|and conditions of) )?(?:the |an? )?(?:{name})(?: (?:public )?licen[sc]e)?"),
+    (3, 0.95, GRANT + r"(?:the )?(?:terms (?:of|and conditions of) )?(?:the |an? )?(?:{name})(?: (?:public )?licen[sc]e)?"),
     (2, 0.8, r"(?:under )?(?:the )?(?:{name}) licen[sc]e"),
     (1, 0.6, r"licen[sc]e (?:is )?(?:the )?(?:{name})"),
 )
@@ -101,5 +100,7 @@ def signatures() -> dict[str, list[tuple[int, float, str, str]]]:
     for label, keyword, name, spdx in LICENSES:
         for priority, strength, around in STATEMENTS:
             pattern = around.replace("{name}", name).replace("{spdx}", spdx)
-            by_keyword.setdefault(keyword, []).append((priority, strength, label, f"(?<= ){pattern}(?= )"))
+            own = by_keyword.setdefault(spdx.split()[0] if "{spdx}" in around else keyword, [])
+            if (rule := (priority, strength, label, f"(?<= ){pattern}(?= )")) not in own:
+                own.append(rule)
     return by_keyword

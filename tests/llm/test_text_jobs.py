@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealstar.llm import contamination, licenses, near_duplicates, packing, quality, repeats, sharding, toxicity
+from dealstar.llm.license_rules import LICENSES
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 SYLLABLES = ["ka", "ro", "mi", "tel", "su", "né", "vor", "qua", "lim", "po"]
@@ -136,6 +137,37 @@ def test_licenses_stated_without_the_word_licence(spark):
     assert [r["n_phrases"] for r in found] == [0, 0, 0, 0, 0, 1]
 
 
+def test_every_license_by_identifier_and_by_name(spark):
+    known = {
+        "mit": ("MIT", "MIT"), "mit-0": ("MIT-0", "MIT No Attribution"), "apache-1": ("Apache-1.1", "Apache License 1.1"),
+        "apache-2": ("Apache-2.0", "Apache License, Version 2.0"), "bsd-2-clause": ("BSD-2-Clause", "Simplified BSD"),
+        "bsd-3-clause": ("BSD-3-Clause", "3-clause BSD"), "bsd-4-clause": ("BSD-4-Clause", "original BSD"), "bsd-zero": ("0BSD", "0BSD"),
+        "isc": ("ISC", "ISC"), "zlib": ("Zlib", "zlib/libpng"), "gpl": ("GPL-1.0-or-later", "GNU General Public License"),
+        "gpl-2": ("GPL-2.0-only", "GPL v2"), "gpl-3": ("GPL-3.0-or-later", "GNU GPL version 3"),
+        "lgpl": ("LGPL-2.0-only", "GNU Lesser General Public License"), "lgpl-2.1": ("LGPL-2.1-only", "LGPL 2.1"),
+        "lgpl-3": ("LGPL-3.0-only", "Lesser General Public License v3"), "agpl-3": ("AGPL-3.0-only", "GNU Affero General Public License"),
+        "gfdl": ("GFDL-1.3-only", "GNU Free Documentation License"), "mpl-1.1": ("MPL-1.1", "Mozilla Public License 1.1"),
+        "mpl-2": ("MPL-2.0", "Mozilla Public License, v. 2.0"), "epl-1": ("EPL-1.0", "Eclipse Public License 1.0"),
+        "epl-2": ("EPL-2.0", "Eclipse Public License v2.0"), "edl-1": ("EDL-1.0", "Eclipse Distribution License 1.0"),
+        "cddl-1": ("CDDL-1.0", "Common Development and Distribution License"), "cpl-1": ("CPL-1.0", "Common Public License 1.0"),
+        "artistic-1": ("Artistic-1.0-Perl", "Artistic License 1.0"), "artistic-2": ("Artistic-2.0", "Artistic License 2.0"),
+        "boost-1": ("BSL-1.0", "Boost Software License 1.0"), "unlicense": ("Unlicense", "Unlicense"), "wtfpl": ("WTFPL", "WTFPL"),
+        "cc0": ("CC0-1.0", "Creative Commons Zero"), "public-domain": ("Public-Domain", "public domain"),
+        "cc-by": ("CC-BY-4.0", "Creative Commons Attribution"), "cc-by-sa": ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike"),
+        "cc-by-nd": ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives"), "cc-by-nc": ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
+        "cc-by-nc-sa": ("CC-BY-NC-SA-4.0", "CC BY-NC-SA"), "cc-by-nc-nd": ("CC-BY-NC-ND-4.0", "CC BY-NC-ND"),
+        "odbl-1": ("ODbL-1.0", "Open Database License"), "odc-by-1": ("ODC-By-1.0", "ODC-By"), "ofl-1.1": ("OFL-1.1", "SIL Open Font License 1.1"),
+        "ms-pl": ("MS-PL", "Microsoft Public License"), "ms-rl": ("MS-RL", "Microsoft Reciprocal License"),
+        "eupl-1.2": ("EUPL-1.2", "European Union Public Licence"), "psf-2": ("PSF-2.0", "Python Software Foundation License"),
+        "php-3": ("PHP-3.01", "PHP License 3.01"), "openssl": ("OpenSSL", "OpenSSL"), "postgresql": ("PostgreSQL", "PostgreSQL"),
+        "ncsa": ("NCSA", "University of Illinois/NCSA"), "upl-1": ("UPL-1.0", "Universal Permissive License"),
+        "busl-1.1": ("BUSL-1.1", "Business Source License 1.1"), "sspl-1": ("SSPL-1.0", "SSPL v1"), "openrail": ("OpenRAIL", "CreativeML OpenRAIL-M")}
+    assert set(known) == {label for label, *_ in LICENSES}
+    texts = [(label, text) for label, (spdx, name) in known.items() for text in (f"# SPDX-License-Identifier: {spdx}", f"Released under the {name}.")]
+    found = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id string, text string"), {"all rights": "none"}).collect()
+    assert [(t, [s["label"] for s in r["statements"]]) for (_, t), r in zip(texts, found, strict=True)] == [(t, [label]) for label, t in texts]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
 def test_packing_is_an_exact_round_trip(docs, rows, empty):
     from tokenizers import Tokenizer
