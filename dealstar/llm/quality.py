@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealstar.llm.labelled import labelled_texts
-from dealstar.llm.logistic import fit_logistic, sigmoid
+from dealstar.llm.logistic import fit_logistic
+from dealstar.llm.store import saved
 
 _BYTES = np.arange(256)
 BYTE_CLASSES = (
@@ -69,14 +71,26 @@ def preference_pairs(label: np.ndarray, pairs_each: int, seed: int) -> tuple[np.
     return winners, losers
 
 
+def _threshold(ranked: DataFrame, labels: DataFrame) -> float:
+    """Where as many labelled rows of ``ranked`` (``id``, ``rank``) lie below as are labelled 0.
+
+    ``labels`` has ``label_id`` and ``label``, each id once.
+    """
+    known = saved(ranked.join(labels, F.col("id") == F.col("label_id")).select("rank", "label"), "quality-labelled")
+    n, n_good = known.agg(F.count("*"), F.sum("label")).first()
+    # The rows on either side; exact up to half a million labels, then within a millionth of their number.
+    sides = [(n - n_good + by) / n for by in (-0.5, 0.5)]
+    return sum(known.agg(F.percentile_approx("rank", sides, 1_000_000)).first()[0]) / 2
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7, max_labelled: int = 40_000,
                   pairs_each: int = 4, ridge: float = 1e-3, seed: int = 7, id_col: str = "doc_id",
                   text_col: str = "text", label_col: str = "quality") -> DataFrame:
     """Score every text's quality, 0 to 1, from labels 1 (good) and 0 (bad).
 
     The model learns from at most ``max_labelled`` labelled documents. The
-    cut lies at the quantile of their scores that matches the share of bad
-    labels, and scores are scaled so that it becomes ``cut``: documents from
+    cut lies at the quantile of all labelled documents' scores that matches
+    the share of bad labels, and scores are scaled so that it becomes ``cut``: documents from
     there on count as good. Null and empty texts are scored as empty. With
     one label value only there are no pairs, and every score is that value;
     without labels it is 0.5. Repeated and null ids are rows of their own.
@@ -87,28 +101,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, cut: float = 0.7, max_labe
         .mapInArrow(_feature_rows, "label int, features array<double>").toPandas()
     y = sample["label"].to_numpy()
     if len(set(y)) < 2:
-        constant = float(y.mean()) if len(y) else 0.5
-        mean = spread = weights = None
-    else:
-        x = np.array(sample["features"].to_list())
-        mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
-        x = (x - mean) / spread
-        winners, losers = preference_pairs(y, pairs_each, seed)
-        weights = fit_logistic(x[winners] - x[losers], np.ones(len(winners)), ridge)
-        ranked = np.sort(x @ weights)
-        n_bad = int((y == 0).sum())
-        threshold = (ranked[n_bad - 1] + ranked[n_bad]) / 2
-        shift = np.log(cut / (1 - cut)) - threshold
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return docs.select(id_col, F.lit(float(y.mean()) if len(y) else 0.5).alias("score"))
+    x = np.array(sample["features"].to_list())
+    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    x = (x - mean) / spread
+    winners, losers = preference_pairs(y, pairs_each, seed)
+    weights = fit_logistic(x[winners] - x[losers], np.ones(len(winners)), ridge)
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if weights is None:
-                scores = np.full(batch.num_rows, constant)
-            else:
-                rows = np.array([text_features(t.as_py() or "") for t in batch.column(1)]).reshape(-1, len(weights))
-                scores = sigmoid((rows - mean) / spread @ weights + shift)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["id", "score"])
+            rows = np.array([text_features(t.as_py() or "") for t in batch.column(1)]).reshape(-1, len(weights))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(((rows - mean) / spread * weights).sum(axis=1))], ["id", "rank"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(score, f"id {id_type}, score double") \
-        .withColumnRenamed("id", id_col)
+    ranked = saved(docs.select(id_col, text_col).mapInArrow(rank, f"id {id_type}, rank double"), "quality-ranks")
+    known = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).cast("int").alias("label")).dropna() \
+        .groupBy("label_id").agg(F.max("label").alias("label"))
+    shift = float(np.log(cut / (1 - cut))) - _threshold(ranked, known)
+    return ranked.select(F.col("id").alias(id_col), (1 / (1 + F.exp(-(F.col("rank") + shift)))).alias("score"))

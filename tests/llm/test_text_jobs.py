@@ -220,6 +220,15 @@ def test_quality_separates_held_out_junk(spark, empty):
     assert quality.score_quality(empty, labels).count() == 0
 
 
+def test_quality_cut_covers_all_labels(spark):
+    rng = random.Random(12)
+    texts = [(i, prose(rng, rng.randint(5, 90)) + rng.choice(".!,")) for i in range(300)]
+    labels = [(i, int(rng.random() < 0.6)) for i, _ in texts]  # noise, so that scores of both labels mix
+    scores = quality.score_quality(spark.createDataFrame(texts, "doc_id long, text string"),
+                                   spark.createDataFrame(labels, "doc_id long, quality int"), cut=0.7, max_labelled=40)
+    assert scores.where("score < 0.7").count() == sum(1 - good for _, good in labels)
+
+
 def test_toxicity_catches_misspelled_terms_and_spares_quotes(spark, empty):
     rng = random.Random(3)
 
