@@ -28,9 +28,11 @@ class Forest:
     def __init__(self, sample: np.ndarray, trees: int, leaf_size: int, seed: int):
         rng = np.random.default_rng(seed)
         planes, offsets, self.children, self.roots, self.leaves = [], [], [], [], 0
+        self.held: list[np.ndarray] = []  # rows of the sample in each leaf
 
-        def leaf() -> int:
+        def leaf(rows: np.ndarray) -> int:
             self.leaves += 1
+            self.held.append(rows)
             return -self.leaves
 
         for _ in range(trees):
@@ -40,7 +42,7 @@ class Forest:
                 node = len(planes)
                 split = self._plane(sample[rows], rng) if len(rows) > leaf_size else None
                 if split is None:
-                    node = leaf()
+                    node = leaf(rows)
                 else:
                     plane, offset, upper = split
                     planes.append(plane)
@@ -60,8 +62,9 @@ class Forest:
         for _ in range(5):
             a, b = rows[rng.integers(len(rows), size=2)]
             along = rows @ (a - b)
-            upper = along > (offset := np.median(along))
+            upper = along > np.median(along)
             if 0 < upper.sum() < len(rows):
+                offset = (along[~upper].max() + along[upper].min()) / 2  # no row lies on the plane, where rounding would pick its side
                 length = np.linalg.norm(a - b)
                 return (a - b) / length, offset / length, upper
         return None
@@ -80,13 +83,15 @@ class Forest:
             at = np.where(inner, children[node, upper[rows, node].astype(int)], at)
         return at
 
-    def nearest_leaves(self, margins: np.ndarray, most: int) -> list[int]:
-        """Up to ``most`` leaves of all trees, the most promising first."""
-        queue, found = [(-np.inf, root) for root in self.roots], []
-        while queue and len(found) < most:
+    def nearest_leaves(self, margins: np.ndarray, visits: int, least: int) -> list[int]:
+        """``visits`` leaves of all trees, the most promising first, and more until they hold ``least`` rows of the sample."""
+        queue, found, held = [(-np.inf, root) for root in self.roots], [], set()
+        while queue and (len(found) < visits or len(held) < least):
             worst, node = heapq.heappop(queue)
             if node < 0:
                 found.append(node)
+                if len(held) < least:
+                    held.update(self.held[-node - 1].tolist())
             else:
                 lower, upper = self.children[node]
                 heapq.heappush(queue, (max(worst, margins[node]), lower))
@@ -139,7 +144,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, trees:
 
     The trees grow on at most ``max_sample`` vectors, chosen by a hash; every
     vector is indexed. ``searched`` is the share of all leaves that a query
-    visits: more finds more. Equal vectors take part once, with as many of
+    visits: more finds more, and small tables are searched until there are ``k``
+    others. Equal vectors take part once, with as many of
     their smallest ids as can be asked for. Vectors that are null or zero,
     hold null or non-finite components or differ from the usual length take no
     part. Rows that repeat an id count once per vector. Ids are whole numbers; null ids take no part.
@@ -175,7 +181,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, trees:
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                found = [forest.nearest_leaves(m, visits) for m in forest.margins(_unit(_matrix(part.column("vector"))))]
+                found = [forest.nearest_leaves(m, visits, k + 1) for m in forest.margins(_unit(_matrix(part.column("vector"))))]
                 who = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(found).astype(np.int64)), *part.take(who).columns], ["leaf", *part.schema.names])

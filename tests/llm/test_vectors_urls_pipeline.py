@@ -41,6 +41,13 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("n", [5, 10])
+def test_small_tables_give_all_neighbours_asked_for(spark, n):
+    vectors = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(n).normal(size=(n, 16)))]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"), F.lit(True))
+    assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == dict.fromkeys(range(n), min(n - 1, 5))
+
+
 def test_address_verdicts(spark):
     pages = [(1, "https://A.Example.ORG/en/12?x=1"), (2, "http://example.org/es/#a"), (3, "https://b.org"), (4, "x://a.com/fr/1"),
              (5, "notexample.org/es/"), (6, None), (7, ""), (8, "http://shop.com/de/://z"), (8, "http://myexample.org/es/1")]
