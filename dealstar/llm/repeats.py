@@ -10,12 +10,12 @@ the other repeats of at least ``LEAST`` bytes:
    surrounding bytes only, so that repeats are cut alike. On the string of
    phrases, the suffixes at positions 1 and 2 modulo 3 are sampled, the
    difference cover. Their triples are sorted and named by rank, and triples
-   of names are sorted and named again, until a name stands for more than
-   ``LEAST`` bytes. Any two suffixes reach sampled ones after the same 0, 1 or
-   2 phrases, which merges the remaining ones: equal neighbours in those orders
-   are repeats.
-3. *Edges.* A repeat begins and ends between phrase borders. Windows there are
-   compared whole.
+   of names are sorted and named once more, so that a name stands for ``NAMED``
+   phrases. Any two suffixes reach sampled ones after the same 0, 1 or 2
+   phrases. Suffixes with equal phrases up to there and equal names are
+   repeats; they are found by grouping, without one merged order of all.
+3. *Edges.* What equal names don't settle, such as repeats of few phrases and
+   the bytes between phrase borders, is found by hashes of whole windows.
 
 No bytes are left out or cut short, and every step shuffles hashes or names;
 texts are only joined with the places found in them.
