@@ -22,23 +22,41 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SEQUENCE_BITS = 40
 
 
-def byte_bpe(tokenizer_file: str):
+class ByteBpe:
     """A byte-level BPE encoder from a ``tokenizers`` JSON file.
 
     The file's merges come in the order of their ids, which is all that the
-    faster ``tiktoken`` encoder needs to give the same ids.
+    faster ``tiktoken`` encoder needs to give the same ids. Its pattern search
+    gives up on runs of about a million white-space characters; ``tokenizers``
+    itself encodes such texts.
     """
-    import tiktoken
 
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = json.load(f)
-    # Printable stand-ins for bytes: bytes that print stand for themselves, the others follow from U+0100 on.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    letters = {chr(b): b for b in plain}
-    letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    def __init__(self, tokenizer_file: str):
+        import tiktoken
+
+        self.tokenizer_file = tokenizer_file
+        with open(tokenizer_file, encoding="utf-8") as f:
+            spec = json.load(f)
+        # Printable stand-ins for bytes: bytes that print stand for themselves, the others follow from U+0100 on.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        letters = {chr(b): b for b in plain}
+        letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        #: Each ordinary token's bytes with its id.
+        self.ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=special)
+
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """The ids of ``text``; ``special`` tells whether special tokens' names in it stand for these tokens."""
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            whole = Tokenizer.from_file(self.tokenizer_file)
+            whole.encode_special_tokens = not special
+            ids = whole.encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, dtype="<u4")
 
 
 class Packer:
@@ -98,8 +116,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 1024, end
                    least_cut: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize every text, add ``end_id`` and pack all ids into windows of ``window`` (a power of two).
 
-    A null or empty text is its end id alone. Repeated and null ids are
-    documents of their own. Each id lies in exactly one piece; sequences hold
+    A null or empty text is its end id alone; an empty table gives no rows. A
+    long text is one row and needs memory for its ids. Repeated and null ids
+    are documents of their own. Each id lies in exactly one piece; sequences hold
     ``window`` ids, less where padding is due, or a smaller power of two.
     ``tokenizer_file`` must be readable on every executor.
 
@@ -111,7 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 1024, end
     schema = (f"id {id_type}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = byte_bpe(tokenizer_file), Packer(window, open_windows, least_cut)
+        encoder, packer = ByteBpe(tokenizer_file), Packer(window, open_windows, least_cut)
         sequence = TaskContext.get().partitionId() << SEQUENCE_BITS
         end = np.array([end_id], dtype="<u4")
         rows: list[tuple] = []
@@ -138,8 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = 1024, end
         for batch in batches:
             id_arrow = batch.column(0).type
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.asarray(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), dtype="<u4")
-                emit(packer.add(doc_id, np.concatenate([ids, end])))
+                emit(packer.add(doc_id, np.concatenate([encoder.encode(text.as_py() or ""), end])))
                 if len(rows) >= 4096:
                     yield flush()
         emit(packer.finish())
