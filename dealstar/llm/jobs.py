@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealstar.llm import contamination, licenses, near_duplicates, neighbours, packing, quality, repeats, sharding, toxicity, urls
-from dealstar.llm.store import ROW, numbered, read_corpus
+from dealstar.llm import (
+    alignment, centroids, contamination, licenses, near_duplicates, neighbours, packing, pieces, quality, repeats, sharding, toxicity, urls)
+from dealstar.llm.store import ROW, numbered, read_corpus, saved
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -19,12 +20,17 @@ URL_RULES = (
 )
 
 
+def _tokenizer(name: str) -> str:
+    """The vocabulary file ``name`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def pack_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Every document's tokens packed into sequences of at most 1024, one row per piece with a checksum of its ids.
 
     The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, unless given.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer_file = tokenizer_file or _tokenizer("byte_bpe_50k.json")
     packed = packing.pack_documents(read_corpus(spark, tables_dir, "documents"), tokenizer_file)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
@@ -107,3 +113,41 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = repeats.remove_spans(docs, repeats.find_repeats(docs, ROW), id_col=ROW)
     return kept.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids and the text they decode to, as digests.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names, unless given.
+    """
+    model_file = model_file or _tokenizer("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(read_corpus(spark, tables_dir, "documents"), model_file)
+    return pieces.decode_ids(encoded, model_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each document, and which of their tokens go together.
+
+    The vocabularies are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    aligned = alignment.align_texts(read_corpus(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                                    _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return alignment.rate_links(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest,
+                                               "n_overlaps", "links")) \
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_overlaps")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings in eight clusters, with how tight each cluster and the whole clustering are."""
+    assigned, centres = centroids.cluster_vectors(read_corpus(spark, tables_dir, "embeddings"))
+    assigned = saved(assigned, "vector-clusters")
+    written = spark.createDataFrame([(i, ",".join(map(str, c.tolist()))) for i, c in enumerate(centres)], "cluster int, centre string")
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).join(written, "cluster")
+    whole = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    facts = spread.crossJoin(whole).select("cluster", "cluster_inertia", "inertia", F.sha2("centre", 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(facts), "cluster") \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
