@@ -30,7 +30,7 @@ def nullify_tokens(df: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFr
     tokens = list(tokens)
     cols = []
     for field in df.schema.fields:
-        c = F.col(field.name)
+        c = F.col(f"`{field.name.replace('`', '``')}`")
         if isinstance(field.dataType, T.StringType):
             c = null_token_free(c, tokens)
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):

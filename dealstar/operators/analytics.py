@@ -25,12 +25,6 @@ def deal_count_by_sector(fact: DataFrame, sector: DataFrame) -> DataFrame:
             .orderBy(F.desc("deal_count"), F.asc_nulls_last("sector")))
 
 
-def dated_transactions(fact: DataFrame) -> DataFrame:
-    """Fact rows whose date text parses, with ``deal_date`` added."""
-    return (fact.withColumn("deal_date", parse_deal_date("date"))
-            .where(F.col("deal_date").isNotNull()))
-
-
 def fill_month_gaps(monthly: DataFrame, total_col: str, group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Every month from each group's first to last month, missing ones at 0.
 
@@ -90,6 +84,25 @@ def top_firms_by_aum(firms: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("rank", *schemas.DIM_FIRM.fieldNames()).orderBy("rank")
 
 
+def dashboard_panels(firms: DataFrame, sectors: DataFrame, deals: DataFrame, outreach: DataFrame) -> DataFrame:
+    """The four dashboard panels in one table, one row per ``position`` with a ``label`` and a ``value``.
+
+    Largest firms come by rank, months in order, sectors and outcomes by count
+    and then by label. Positions are numbered over each panel's finished rows,
+    not over its deals or contacts.
+    """
+    def panel(name: str, rows: DataFrame, label: str, value: str, *order) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("panel"), F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
+            F.col(label).cast("string").alias("label"), F.col(value).cast(schemas.TOTAL_MONEY).alias("value"))
+
+    return panel("top_firms_by_aum", top_firms_by_aum(firms), "name", "aum_estimate_usd", "rank") \
+        .union(panel("deal_count_by_sector", deal_count_by_sector(deals, sectors), "sector", "deal_count",
+                     F.desc("deal_count"), F.asc_nulls_last("sector"))) \
+        .union(panel("monthly_volume", monthly_volume(deals), "month", "total_usd", "month")) \
+        .union(panel("outreach_outcomes", outreach_outcomes(outreach), "outcome", "count", F.desc("count"), "outcome"))
+
+
 def monthly_volume_growth(monthly: DataFrame) -> DataFrame:
     """Month-over-month change on the gap-filled monthly series.
 

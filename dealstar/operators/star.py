@@ -17,18 +17,19 @@ from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE, GEO_CTE
 from dealstar.operators.joins import bounded_broadcast
 
 
-def _project(df: DataFrame, schema) -> DataFrame:
+def project(df: DataFrame, schema) -> DataFrame:
+    """The columns of a star table, in its order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def dim_firm(firms: DataFrame) -> DataFrame:
     """One row per firm feed row; ``hq_country`` stays free text."""
-    return _project(firms, schemas.DIM_FIRM)
+    return project(firms, schemas.DIM_FIRM)
 
 
 def dim_fund(funds: DataFrame) -> DataFrame:
     """One row per fund feed row, orphans and impossible vintages included."""
-    return _project(funds, schemas.DIM_FUND)
+    return project(funds, schemas.DIM_FUND)
 
 
 def dim_geo(countries: DataFrame) -> DataFrame:
@@ -39,17 +40,17 @@ def dim_geo(countries: DataFrame) -> DataFrame:
     """
     numbered = countries.withColumn(
         "geo_id", F.row_number().over(Window.orderBy("line_no")).cast("int"))
-    return _project(numbered, schemas.DIM_GEO)
+    return project(numbered, schemas.DIM_GEO)
 
 
 def dim_sector(sectors: DataFrame) -> DataFrame:
     """Every sector lookup row with the id the file assigns."""
-    return _project(sectors, schemas.DIM_SECTOR)
+    return project(sectors, schemas.DIM_SECTOR)
 
 
 def fact_outreach(outreach: DataFrame) -> DataFrame:
     """One row per outreach feed row."""
-    return _project(outreach, schemas.FACT_OUTREACH)
+    return project(outreach, schemas.FACT_OUTREACH)
 
 
 def enrich_geo(deals: DataFrame, geo: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def enrich_sector(deals: DataFrame, sector: DataFrame) -> DataFrame:
 
 def fact_transaction(deals: DataFrame, geo: DataFrame, sector: DataFrame) -> DataFrame:
     """The deal fact: deals with sector and geography ids, text attributes dropped."""
-    return _project(enrich_sector(enrich_geo(deals, geo), sector), schemas.FACT_TRANSACTION)
+    return project(enrich_sector(enrich_geo(deals, geo), sector), schemas.FACT_TRANSACTION)
 
 
 def build_star(feeds) -> dict[str, DataFrame]:

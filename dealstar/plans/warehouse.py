@@ -19,11 +19,13 @@ from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.nulls import nullify_tokens
 from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE
-from dealstar.operators import quality, star
+from dealstar.operators import analytics, quality, star
+from dealstar.operators.inference import column_types, typed
+from dealstar.operators.rules import enforce_rules
 from dealstar.operators.star import label_sector
 from dealstar.session import new_run_dir
 from dealstar.sources.files import (
-    read_csv_by_header, read_lookup_csv, require_paths, write_csv, write_parquet)
+    read_csv_by_header, read_csv_text, read_lookup_csv, require_paths, write_csv, write_parquet)
 from dealstar.sources.tables import Feeds, load_feeds, read_table, table_path
 
 REPORT_SCHEMA = T.StructType([T.StructField("metric", T.StringType()),
@@ -135,11 +137,8 @@ def declare_star(spark: SparkSession, star_dir: str) -> str:
     return database
 
 
-def write_star(spark: SparkSession, feeds: Feeds, star_dir: str) -> DataFrame:
-    """Build all six star tables and replace their contents.
-
-    Returns ``(table_name, row_count)`` per table.
-    """
+def replace_star(spark: SparkSession, tables: Mapping[str, DataFrame], star_dir: str) -> DataFrame:
+    """Replace the contents of the six star tables; ``(table_name, row_count)`` per table."""
     database = declare_star(spark, star_dir)
 
     def replace(name, df):
@@ -148,8 +147,29 @@ def write_star(spark: SparkSession, feeds: Feeds, star_dir: str) -> DataFrame:
         spark.catalog.refreshTable(f"{database}.{name}")
         return spark.read.parquet(target).count()
 
-    return _counts(spark, _write_all([
-        (name, lambda n=name, d=df: replace(n, d)) for name, df in star.build_star(feeds).items()]))
+    return _counts(spark, _write_all([(name, lambda n=name, d=df: replace(n, d)) for name, df in tables.items()]))
+
+
+def write_star(spark: SparkSession, feeds: Feeds, star_dir: str) -> DataFrame:
+    """Build all six star tables from the feeds and replace their contents."""
+    return replace_star(spark, star.build_star(feeds), star_dir)
+
+
+def write_valid_star(spark: SparkSession, feeds: Feeds, star_dir: str, aside_dir: str) -> DataFrame:
+    """Like :func:`write_star`, but only with rows that keep every declared rule.
+
+    The source rows set aside are written to ``aside_dir``, a folder per star
+    table, with all their columns. Returns ``(table_name, kept, set_aside)``.
+    """
+    settled = enforce_rules(feeds)
+    kept = replace_star(spark, {name: star.project(rows, schemas.STAR[name]) for name, (rows, _) in settled.items()}, star_dir)
+
+    def put_aside(name, rows):
+        write_parquet(rows, _folder(aside_dir, name))
+        return spark.read.parquet(_folder(aside_dir, name)).count()
+
+    aside = _counts(spark, _write_all([(name, lambda n=name, r=rows: put_aside(n, r)) for name, (_, rows) in settled.items()]))
+    return kept.withColumnRenamed("row_count", "kept").join(aside.withColumnRenamed("row_count", "set_aside"), "table_name")
 
 
 def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
@@ -176,6 +196,35 @@ def load_dashboard(spark: SparkSession, fact_csv: str, sector_csv: str) -> DataF
                            "sector", "amount_usd")
 
 
+def load_panels(spark: SparkSession, export_dir: str) -> DataFrame:
+    """All dashboard panels from the exported firm, sector, deal and outreach tables in ``export_dir``."""
+    firms, sectors, deals, outreach = (
+        read_csv_by_header(spark, _folder(export_dir, name), schemas.STAR[name])
+        for name in ("dim_firm", "dim_sector", "fact_transaction", "fact_outreach"))
+    return analytics.dashboard_panels(firms, sectors, deals, outreach)
+
+
+def infer_feeds(spark: SparkSession, feed_files: Mapping[str, str], staging_dir: str) -> DataFrame:
+    """Stage CSV files without a declared schema, with every column they have.
+
+    ``feed_files`` maps staging table names to files. Types follow from all
+    rows (:func:`~dealstar.operators.inference.column_types`). All files must exist before any
+    table is replaced. Returns ``table_name``, ``position``, ``column_name``, ``type`` and ``filled`` per column.
+    """
+    require_paths(spark, feed_files.values())
+    found = []
+
+    def stage(name, path):
+        text = read_csv_text(spark, path)
+        columns = column_types(text)
+        write_parquet(typed(text, columns), _folder(staging_dir, name))
+        found.extend((name, i, *column) for i, column in enumerate(columns, 1))
+        return len(columns)
+
+    _write_all([(name, lambda n=name, p=path: stage(n, p)) for name, path in feed_files.items()])
+    return spark.createDataFrame(sorted(found), "table_name string, position int, column_name string, type string, filled long")
+
+
 def refresh(spark: SparkSession, tables_dir: str, warehouse_dir: str,
             feed_files: Mapping[str, str] | None = None,
             lookup_files: Mapping[str, str] | None = None) -> DataFrame:
@@ -218,6 +267,11 @@ def build_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_star(spark, load_feeds(spark, tables_dir), _folder(run, "star"))
 
 
+def enforce_star_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "enforce-rules")
+    return write_valid_star(spark, load_feeds(spark, tables_dir), _folder(run, "star"), _folder(run, "set_aside"))
+
+
 def export_star_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "export-star")
     write_star(spark, load_feeds(spark, tables_dir), _folder(run, "star"))

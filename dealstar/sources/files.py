@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from dealstar.functions.nulls import nullify_tokens
 from dealstar.session import path_exists
+from dealstar.sources.records import read_records
 
 _TIMESTAMP_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -52,6 +53,23 @@ def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
         raise MissingInput(f"missing input: {', '.join(missing)}")
 
 
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Every column of a headered CSV file or folder as text, named by the header; null tokens become null.
+
+    ``multiline`` lets quoted fields hold line breaks; large files are read by many tasks either way.
+    All files of a folder must have the same header.
+    """
+    require_paths(spark, [path])
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    if not multiline:
+        return nullify_tokens(reader.csv(path))
+    names = reader.option("multiLine", "true").csv(path).columns  # reads one record
+    ddl = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    options = CSV_READ_OPTIONS | {"header": "false", "multiLine": "true"}
+    parsed = read_records(spark, path).select("first", F.from_csv("record", ddl, options).alias("row"))
+    return nullify_tokens(parsed.where(~F.col("first")).select("row.*"))
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
                        multiline: bool = True, keep_extra: bool = False) -> DataFrame:
     """Read a headered CSV, binding columns by header name to ``schema``.
@@ -59,17 +77,14 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     Every field is read as text; null tokens become null; each declared
     column is then cast to its type (a malformed number fails the read).
     A missing column raises; extra ones are dropped, or with ``keep_extra``
-    follow as text. ``multiline`` lets quoted fields hold line breaks. Each
-    file is then read by one task, so deliver a large feed as several files.
+    follow as text. ``multiline`` lets quoted fields hold line breaks.
     """
-    require_paths(spark, [path])
-    raw = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower()).csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    text = read_csv_text(spark, path, multiline)
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path}: columns missing from header: {', '.join(missing)}")
     declared = [f.name for f in schema.fields]
-    extra = [c for c in raw.columns if c not in declared] if keep_extra else []
-    text = nullify_tokens(raw.select(*declared, *[F.col(f"`{c}`") for c in extra]))
+    extra = [c for c in text.columns if c not in declared] if keep_extra else []
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *[F.col(f"`{c}`") for c in extra])
 
 
