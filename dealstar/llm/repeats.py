@@ -17,8 +17,10 @@ the other repeats of at least ``LEAST`` bytes:
 3. *Edges.* What equal names don't settle, such as repeats of few phrases and
    the bytes between phrase borders, is found by hashes of whole windows.
 
-No bytes are left out or cut short, and every step shuffles hashes or names;
-texts are only joined with the places found in them.
+No bytes are left out or cut short. After the first step only the stretches
+that may be repeated are kept, each stored once; later steps shuffle hashes,
+names and places. Texts and stretches longer than ``BLOCK`` are worked through in parts
+that overlap, so that each window lies in one of them.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ LEAST, GRAM = 200, 64
 BORDER_CHOICES, BORDER_GRAM = 64, 16
 #: Phrases that a name of the second order stands for.
 NAMED = 9
+#: Bytes handled at a time; a worker needs some 64 bytes of memory for each.
+BLOCK = 1 << 19
 _PLACE_BITS = np.uint64(28)
 
 
@@ -59,6 +63,11 @@ def smallest_grams(hashes: SpanHash, sums: np.ndarray, gram: int, choices: int)
     return grams[place], place
 
 
+def _parts(n: int) -> list[tuple[int, int]]:
+    """Bounds of parts of ``n`` bytes; every window of ``LEAST`` bytes starts and ends in exactly one part."""
+    return [(start, min(start + BLOCK + LEAST - 1, n)) for start in range(0, max(n - LEAST + 1, 1), BLOCK)]
+
+
 def _marked(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """Which of ``n`` bytes lie in one of the spans."""
     steps = np.zeros(n + 1, np.int64)
@@ -126,13 +135,11 @@ def _per_text(rows: DataFrame, work: Callable[[int, Text, dict[str, np.ndarray]]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = SpanHash(3)
         for batch in batches:
-            ids, grams = batch.column("id").to_pylist(), batch.column("grams")
-            for first, data, bounds in text_blocks(batch.column("text")):
-                for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), first):
-                    text = Text(data[lo:hi], hashes, _longs(grams[i]))
-                    out = work(ids[i], text, {c: _longs(batch.column(c)[i]) for c in more})
-                    if out is not None:
-                        yield pa.RecordBatch.from_pydict({n: out[n] for n in names})
+            for i, (text_id, data) in enumerate(zip(batch.column("id").to_pylist(), batch.column("text"), strict=True)):
+                text = Text(np.frombuffer(data.as_buffer(), np.uint8), hashes, _longs(batch.column("grams")[i]))
+                out = work(text_id, text, {c: _longs(batch.column(c)[i]) for c in more})
+                if out is not None:
+                    yield pa.RecordBatch.from_pydict({n: out[n] for n in names})
 
     return rows.mapInArrow(run, schema)
 
@@ -143,7 +150,10 @@ def _window_grams(texts: DataFrame) -> DataFrame:
         hashes = SpanHash(3)
         for batch in batches:
             keys = batch.column("key").to_numpy()
-            for first, data, bounds in text_blocks(batch.column("text")):
+            blocks = ((first, whole[a:b], bounds if len(bounds) > 2 else np.array([0, b - a]), a)
+                      for first, whole, bounds in text_blocks(batch.column("text"), BLOCK)
+                      for a, b in (_parts(len(whole)) if len(bounds) == 2 else [(0, len(whole))]))
+            for first, data, bounds, part in blocks:
                 grams, place = smallest_grams(hashes, hashes.sums(data), GRAM, LEAST - GRAM + 1)
                 inside = np.zeros(len(data) + 1, np.int64)
                 np.add.at(inside, bounds[:-1], 1)
@@ -160,10 +170,35 @@ def _window_grams(texts: DataFrame) -> DataFrame:
                 kept = np.flatnonzero(np.concatenate([[True], ~again]))
                 twice = np.diff(np.concatenate([kept, [len(grams)]])) > 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[kept].view(np.int64)), pa.array(keys[first + text[kept]]), pa.array(twice)],
-                    ["gram", "key", "twice"])
+                    [pa.array(grams[kept].view(np.int64)), pa.array(keys[first + text[kept]]), pa.array(np.full(len(kept), part)), pa.array(twice)],
+                    ["gram", "key", "part", "twice"])
+
+    return texts.select("key", "text").mapInArrow(find, "gram long, key long, part long, twice boolean")
 
-    return texts.select("key", "text").mapInArrow(find, "gram long, key long, twice boolean")
+
+def _stretches(texts: DataFrame) -> DataFrame:
+    """What may be repeated of each text (``id``, ``text`` and its repeated ``grams``).
+
+    Returns ``of`` (the text's id), ``offset``, the bytes as ``text``, and those ``grams`` that are found there.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = SpanHash(3)
+        for batch in batches:
+            for text_id, text, grams in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("grams"),
+                                            strict=True):
+                data, repeated = np.frombuffer(text.as_buffer(), np.uint8), _longs(grams)
+                possible = [a + Text(data[a:b], hashes, repeated).possible for a, b in _parts(len(data))]
+                starts = np.concatenate(possible)
+                rows = []
+                for begin, until in zip(*_spans(_marked(starts, starts + LEAST, len(data))), strict=True):
+                    for a, b in _parts(until - begin):
+                        part = Text(data[begin + a:begin + b], hashes, repeated)
+                        rows.append((text_id, int(begin + a), part.data.tobytes(), np.unique(part.grams[part.possible]).view(np.int64)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _STRETCH.types, strict=True)],
+                                                     schema=_STRETCH)
+
+    return texts.mapInArrow(cut, "of long, offset long, text binary, grams array<long>")
 
 
 def _named(triples: DataFrame, bench: Workbench, table: str) -> DataFrame:
@@ -220,7 +255,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows such ids. Null texts and texts shorter than ``LEAST`` bytes have no repeats.
 
     Returns ``id_col`` and ``spans``, an array of struct(start, until) in
-    bytes, sorted and apart from each other, for the texts that have any.
+    bytes, sorted, for the texts that have any. Those of very long texts may touch or overlap.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .where(F.octet_length("text") >= LEAST).withColumn("key", F.xxhash64("text"))
@@ -229,27 +264,29 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kept = light.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
 
     grams = bench.save("repeat-grams", _window_grams(texts))
-    repeated = grams.groupBy("gram").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.max("twice").alias("twice")) \
-        .where("a <> b or twice").select("gram")
-    by_text = grams.select("gram", "key").distinct().join(repeated, "gram", "left_semi") \
-        .groupBy("key").agg(F.collect_set("gram").alias("grams"))
+    place = F.col("key").bitwiseXOR(F.col("part"))
+    # Stored, since Spark splits the rows of a frequent string only if no aggregation lies between shuffle and join.
+    repeated = bench.save("repeat-shared", grams.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max("twice").alias("twice"))
+                          .where("a <> b or twice").select("gram"))
+    by_text = grams.select("gram", "key").join(repeated, "gram", "left_semi").groupBy("key").agg(F.collect_set("gram").alias("grams"))
     wanted = by_text.join(kept, "key").select(F.col("id").alias("of"), "grams")
-    regions = bench.save("repeat-regions", texts.select("id", "text").join(wanted, F.col("id") == F.col("of"))
-                         .select("id", "text", "grams"))
-    bench.drop("repeat-grams")
+    stretches = _stretches(texts.select("id", "text").join(wanted, F.col("id") == F.col("of")).select("id", "text", "grams"))
+    regions = bench.save("repeat-regions", stretches.withColumn("id", F.monotonically_increasing_id()))
+    bench.drop("repeat-grams", "repeat-shared")
+    stored = regions.select("id", "text", "grams")
 
     def parse(text_id: int, text: Text, _: dict) -> dict | None:
         names, starts = text.phrases(text_id)
         return {"id": [text_id], "chars": pa.array([names.view(np.int64)], pa.list_(pa.int64())),
                 "starts": pa.array([starts], pa.list_(pa.int64()))} if len(names) > NAMED else None
 
-    phrases = bench.save("repeat-phrases", _per_text(regions, parse, "id long, chars array<long>, starts array<long>"))
+    phrases = bench.save("repeat-phrases", _per_text(stored, parse, "id long, chars array<long>, starts array<long>"))
     ends_inside = F.filter("at", lambda i: i + NAMED < F.size("starts"))
     long = repeated_phrases(phrases, bench).join(phrases.select("id", "starts"), "id").select(
         "id", F.transform(ends_inside, lambda i: F.get("starts", i)).alias("begin"),
         F.transform(ends_inside, lambda i: F.get("starts", i + NAMED)).alias("until"))
-    known = bench.save("repeat-long", regions.join(long, "id", "left"))
-    bench.drop("repeat-phrases", "repeat-ranks", "repeat-merged", "repeat-alike", "repeat-regions")
+    long = bench.save("repeat-long", long)
+    bench.drop("repeat-phrases", "repeat-ranks", "repeat-merged", "repeat-alike")
 
     def unsettled(text_id: int, text: Text, more: dict) -> dict | None:
         gone = np.concatenate([[0], np.cumsum(text.covered(more["begin"].view(np.int64), more["until"].view(np.int64)))])
@@ -261,13 +298,13 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         last = np.append(first[1:], len(left)) - 1
         return {"gram": grams.view(np.int64), "least": text.depth[left[first]], "most": text.depth[left[last]]}
 
-    edges = bench.save("repeat-edges", _per_text(known, unsettled, "gram long, least long, most long")
+    edges = bench.save("repeat-edges", _per_text(stored.join(long, "id", "left"), unsettled, "gram long, least long, most long")
                   .groupBy("gram").agg(F.min("least").alias("least"), F.max("most").alias("most")))
-    at_edges = known.select("id", F.explode("grams").alias("gram")).join(edges, "gram") \
+    at_edges = regions.select("id", F.explode("grams").alias("gram")).join(edges, "gram") \
         .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("gram", "least", "most"))).alias("edges")) \
         .select("id", F.col("edges.gram").alias("edges"), F.col("edges.least").alias("least"), F.col("edges.most").alias("most"))
-    known = bench.save("repeat-known", known.join(at_edges, "id", "left"))
-    bench.drop("repeat-long", "repeat-edges")
+    at_edges = bench.save("repeat-near", at_edges)
+    bench.drop("repeat-edges")
 
     def at_edge(text: Text, more: dict) -> np.ndarray:
         edges, least, most = more["edges"].view(np.int64), more["least"].view(np.int64), more["most"].view(np.int64)
@@ -281,12 +318,12 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         found, count = np.unique(text.window_hashes(at_edge(text, more)), return_counts=True)
         return {"window": found.view(np.int64), "id": np.full(len(found), text_id), "twice": count > 1} if len(found) else None
 
-    compared = bench.save("repeat-windows", _per_text(known, windows, "window long, id long, twice boolean"))
+    compared = bench.save("repeat-windows", _per_text(stored.join(at_edges, "id"), windows, "window long, id long, twice boolean"))
     equal = bench.save("repeat-equal", compared.groupBy("window").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
                        .where("n > 1 or twice").select("window"))
     hits = compared.join(equal, "window", "left_semi").groupBy("id").agg(F.collect_list("window").alias("windows"))
-    known = bench.save("repeat-all", known.join(hits, "id", "left"))
-    bench.drop("repeat-windows", "repeat-equal", "repeat-known")
+    places = bench.save("repeat-places", long.join(at_edges.join(hits, "id"), "id", "full"))
+    bench.drop("repeat-windows", "repeat-equal", "repeat-long", "repeat-near")
 
     def conclude(text_id: int, text: Text, more: dict) -> dict | None:
         edge = at_edge(text, more)
@@ -295,17 +332,31 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         spans = [{"start": int(a), "until": int(b)} for a, b in zip(begin, until, strict=True)]
         return {"id": [text_id], "spans": pa.array([spans], _SPANS)} if spans else None
 
-    parts = _per_text(known, conclude, "id long, spans array<struct<start:long,until:long>>")
-    parts = bench.save("repeat-parts", parts)
-    bench.drop("repeat-all")
+    found = _per_text(stored.join(places, "id"), conclude, "id long, spans array<struct<start:long,until:long>>")
+    moved = F.transform("spans", lambda x: F.struct((x.start + F.col("offset")).alias("start"), (x.until + F.col("offset")).alias("until")))
+    parts = bench.save("repeat-parts", found.join(regions.select("id", "of", "offset"), "id").groupBy(F.col("of").alias("id"))
+                       .agg(F.array_sort(F.flatten(F.collect_list(moved))).alias("spans")))
+    bench.drop("repeat-places", "repeat-regions")
     copied = light.join(kept.where("copies > 1").select("key"), "key", "left_semi") \
         .select("id", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("until"))).alias("spans"))
     return copied.union(parts.join(copied.select("id"), "id", "left_anti")).withColumnRenamed("id", id_col)
 
 
+_STRETCH = pa.schema([("of", pa.int64()), ("offset", pa.int64()), ("text", pa.binary()), ("grams", pa.list_(pa.int64()))])
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("until", pa.int64())]))
 
 
+def _joined(spans: list[dict]) -> list[list[int]]:
+    """Sorted spans with those that touch made one."""
+    out: list[list[int]] = []
+    for span in spans:
+        if out and span["start"] <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], span["until"])
+        else:
+            out.append([span["start"], span["until"]])
+    return out
+
+
 def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = False, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``docs`` with ``kept``, the bytes of ``text_col`` outside their ``spans``, and ``n_removed`` and ``n_spans``.
@@ -315,11 +366,12 @@ def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = Fal
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed = [], []
+            kept, removed, spans = [], [], []
             for text, own in zip(batch.column(text_col).cast(pa.binary()), batch.column("spans").to_pylist(), strict=True):
                 data, at, parts = text.as_py() or b"", 0, []
-                for span in own or []:
-                    start, until = span["start"], span["until"]
+                runs = _joined(own or [])
+                spans.append(len(runs))
+                for start, until in runs:
                     while whole_characters and start < len(data) and data[start] & 0xC0 == 0x80:
                         start += 1
                     while whole_characters and until < len(data) and data[until] & 0xC0 == 0x80:
@@ -331,7 +383,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = Fal
             names = [n for n in batch.schema.names if n != "spans"]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-                 pa.array([len(x or []) for x in batch.column("spans").to_pylist()], pa.int64())],
+                 pa.array(spans, pa.int64())],
                 [*names, "kept", "n_removed", "n_spans"])
 
     found = spans.select(F.col(id_col).alias("span_of"), "spans")

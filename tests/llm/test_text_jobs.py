@@ -45,7 +45,9 @@ def empty(docs):
     return docs.limit(0)
 
 
-def test_repeats_match_brute_force(docs, rows, empty):
+@pytest.mark.parametrize("block", [repeats.BLOCK, 600])
+def test_repeats_match_brute_force(docs, rows, empty, block, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", block)
     seen: dict[bytes, int] = {}
     data = {i: (t or "").encode() for i, t, *_ in rows}
     for d in data.values():
