@@ -189,8 +189,8 @@ def deal_fund_firm_mismatch(current: DataFrame, funds: DataFrame) -> DataFrame:
             .select("tx_id", "fund_id", "firm_id", "fund_firm_ids"))
 
 
-def firm_strategy_mix(current: DataFrame, firms: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Share of each firm's volume per known sector and stage, beside the strategies its firm rows state.
+def strategy_shares(current: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Share of each firm's volume per known sector and stage.
 
     Only deals with a positive amount count. The window that adds up a firm
     runs over its sector and stage totals, not over its deals.
@@ -199,10 +199,14 @@ def firm_strategy_mix(current: DataFrame, firms: DataFrame, sectors: DataFrame)
         .select("firm_id", "sector", "subsector", "stage", "amount_usd")
     mix = lookup_sector(counted, sectors).groupBy("firm_id", "sector", "stage").agg(_total().alias("total_usd"))
     whole = F.sum("total_usd").over(Window.partitionBy("firm_id"))
+    return mix.withColumn("share", F.col("total_usd").cast("double") / whole.cast("double"))
+
+
+def firm_strategy_mix(current: DataFrame, firms: DataFrame, sectors: DataFrame) -> DataFrame:
+    """:func:`strategy_shares` beside the strategies that each firm's rows state."""
     stated = firms.where(F.col("firm_id").isNotNull() & F.col("strategy").isNotNull()) \
         .groupBy(F.col("firm_id").alias("_firm")).agg(F.array_sort(F.collect_set("strategy")).alias("strategies"))
-    shares = mix.withColumn("share", F.col("total_usd").cast("double") / whole.cast("double"))
-    return shares.join(stated, F.col("firm_id") == F.col("_firm"), "left").select(
+    return strategy_shares(current, sectors).join(stated, F.col("firm_id") == F.col("_firm"), "left").select(
         "firm_id", "sector", "stage", F.coalesce("strategies", F.array().cast("array<string>")).alias("strategies"),
         "total_usd", "share")
 

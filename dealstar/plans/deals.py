@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealstar.operators import deals as ops
 from dealstar.operators.current import current_deals
+from dealstar.operators.peers import nearest_profiles
 from dealstar.sources.tables import read_clean
 
 
@@ -94,6 +95,11 @@ def firm_strategy_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_clean(spark, tables_dir, "sector_lookup"))
 
 
+def firm_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five firms whose current deals are spread most like each firm's own."""
+    return nearest_profiles(ops.strategy_shares(_current(spark, tables_dir), read_clean(spark, tables_dir, "sector_lookup")))
+
+
 def duplicate_deal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_deal_reports(_current(spark, tables_dir))
 
