@@ -60,18 +60,6 @@ def with_deal_date(df: DataFrame, source: str = "date", out_col: str = "deal_dat
     return df.withColumn(out_col, parse_deal_date(source))
 
 
-def upsert_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` rows into a current-deals table keyed by ``tx_id``.
-
-    The later ``received_at`` wins whatever the batch order, so merging the
-    same batch twice, or an old version after its correction, changes
-    nothing. Rows with a null ``tx_id`` are not merged.
-    """
-    incoming = batch.where(F.col("tx_id").isNotNull()).select(*schemas.DEAL_COLUMNS)
-    merged = incoming if current is None else current.select(*schemas.DEAL_COLUMNS).unionByName(incoming)
-    return current_deals(merged)
-
-
 def state_at(deals: DataFrame, cutoff) -> DataFrame:
     """Current deals as of ``cutoff``: only rows landed at or before it count."""
     return current_deals(deals.where(F.col("received_at") <= ntz_literal(cutoff)))

@@ -17,11 +17,12 @@ from dealstar import schemas
 from dealstar.functions.sql_text import CLEAN_CTES
 from dealstar.functions.times import ntz_literal
 from dealstar.operators import current as current_ops
-from dealstar.operators.current import CURRENT_DEALS_SQL, SNAPSHOT_DIFF_SQL, snapshot_diff, upsert_current
+from dealstar.operators.current import CURRENT_DEALS_SQL, SNAPSHOT_DIFF_SQL, snapshot_diff
 from dealstar.operators.quality import flag_deals
 from dealstar.session import new_run_dir, path_exists
 from dealstar.sources.files import write_parquet
 from dealstar.sources.tables import read_clean
+from dealstar.sources.versioned import latest_version, merge_latest, read_latest
 
 WINDOW_LOG_SCHEMA = T.StructType([
     T.StructField("window_since", T.TimestampNTZType()),
@@ -95,36 +96,20 @@ def incremental_deal_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, batch_name: str) -> int:
     """Upsert ``batch`` into the current-deals table kept under ``table_dir``.
 
-    Each merge writes a complete new version folder and then a pointer to
-    it, so readers and reruns never see a half-written table. Null-tx_id rows
-    go to ``quarantine/batch=<batch_name>``, replaced on a rerun of the same
-    batch. Returns the new version number.
+    Only the buckets that the batch's deals fall into are written anew
+    (:mod:`dealstar.sources.versioned`). Null-tx_id rows go to
+    ``quarantine/batch=<batch_name>``, replaced on a rerun of the same batch.
+    Returns the table's version number.
     """
-    base = table_dir.rstrip("/")
-    current = read_current(spark, table_dir)
-    version = latest_version(spark, table_dir) + 1
-    merged = upsert_current(current, batch)
-    write_parquet(merged, f"{base}/versions/v={version:08d}")
+    merge_latest(spark, batch, table_dir, schemas.DEAL_FEED)
     write_parquet(batch.where(F.col("tx_id").isNull()).select(*schemas.DEAL_COLUMNS),
-                  f"{base}/quarantine/batch={batch_name}")
-    spark.createDataFrame([(version,)], "version long").coalesce(1) \
-        .write.mode("append").parquet(f"{base}/_versions")
-    return version
+                  f"{table_dir.rstrip('/')}/quarantine/batch={batch_name}")
+    return latest_version(spark, table_dir)
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> int:
-    log = f"{table_dir.rstrip('/')}/_versions"
-    if not path_exists(spark, log):
-        return 0
-    return spark.read.parquet(log).agg(F.max("version")).first()[0] or 0
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = latest_version(spark, table_dir)
-    if version == 0:
-        return None
-    return spark.read.schema(schemas.DEAL_FEED).parquet(
-        f"{table_dir.rstrip('/')}/versions/v={version:08d}")
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current deals; none before the first batch."""
+    return read_latest(spark, table_dir, schemas.DEAL_FEED)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -139,8 +124,7 @@ def upsert_deal_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     for since, until in yearly_windows(deals):
         batch = deals.where((F.col("received_at") > ntz_literal(since)) & (F.col("received_at") <= ntz_literal(until)))
         merge_batch(spark, batch, table_dir, _window_label(since, until))
-    current = read_current(spark, table_dir)
-    return current if current is not None else spark.createDataFrame([], schemas.DEAL_FEED)
+    return read_current(spark, table_dir)
 
 
 SNAPSHOT_T1 = dt.datetime(2024, 1, 1)

@@ -17,8 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Streaming operator state (one entry per deal for the monthly volume job)
-    # lives in RocksDB on local disk rather than on the JVM heap.
+    # Streaming operator state lives in RocksDB on local disk rather than on the
+    # JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

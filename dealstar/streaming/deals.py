@@ -15,27 +15,17 @@ own changes, and readers take the newest snapshot.
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.nulls import nullify_tokens
 from dealstar.functions.sql_text import CLEAN_CTES, CURRENT_DEALS_CTE, deal_date_sql
 from dealstar.session import path_exists
-
-# Functions of this module run inside Python workers; pickling them by value
-# means the workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from dealstar.sources.versioned import merge_latest
 
 
 def deal_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -142,71 +132,27 @@ def read_snapshot(spark: SparkSession, base: str, schema: T.StructType,
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("deals", T.LongType()),
     T.StructField("total_usd", schemas.TOTAL_MONEY)])
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("deals", T.LongType()),
-    T.StructField("amount", schemas.TOTAL_MONEY)])
+# What the monthly figures need of each deal's latest version.
+_DATED_SCHEMA = T.StructType([
+    T.StructField("tx_id", T.StringType()), T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("month", T.DateType()), T.StructField("amount_usd", schemas.MONEY)])
 
 
-def zoneless_micros(ts):
-    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+def _monthly_batch(out_dir: str):
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        spark, snapshots = rows.sparkSession, f"{out_dir}/monthly"
+        before, after = merge_latest(spark, rows, f"{out_dir}/latest", _DATED_SCHEMA, version=batch_id + 1)
 
-    Built from the calendar fields, so no session time zone enters: two
-    landing times an hour apart across a daylight-saving change stay an
-    hour apart.
-    """
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    whole = days * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
-    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
-
-_VERSION_STATE = T.StructType([
-    T.StructField("received_us", T.LongType()), T.StructField("month", T.DateType()),
-    T.StructField("amount", schemas.MONEY)])
-
-
-def _version_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per tx_id: when a later version lands, retract the old one and add the new."""
-    best_us, best_month, best_amount = None, None, None
-    for rows in batches:
-        received = rows["received_us"].to_numpy()
-        i = int(received.argmax())
-        if best_us is None or received[i] > best_us:
-            best_us = int(received[i])
-            best_month = rows["month"].iat[i]
-            best_amount = rows["amount_usd"].iat[i]
-    months, deals, amounts = [], [], []
-    if state.exists:
-        old_us, old_month, old_amount = state.get
-        if best_us <= old_us:
-            return
-        if old_month is not None:
-            months.append(old_month)
-            deals.append(-1)
-            amounts.append(-(old_amount or 0))
-    best_month = None if pd.isna(best_month) else best_month
-    best_amount = None if pd.isna(best_amount) else best_amount
-    if best_month is not None:
-        months.append(best_month)
-        deals.append(1)
-        amounts.append(best_amount or 0)
-    state.update((best_us, best_month, best_amount))
-    if months:
-        yield pd.DataFrame({"month": months, "deals": deals, "amount": amounts})
-
-
-def _monthly_batch(snapshot_dir: str):
-    def handle(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        change = deltas.groupBy("month").agg(F.sum("deals").alias("d_deals"),
-                                             F.sum("amount").alias("d_amount"))
-        previous = read_snapshot(spark, snapshot_dir, MONTHLY_SCHEMA, before=batch_id)
-        merged = previous.join(change, "month", "full_outer").select(
-            "month",
-            (F.coalesce("deals", F.lit(0)) + F.coalesce("d_deals", F.lit(0))).cast("long").alias("deals"),
-            (F.coalesce("total_usd", F.lit(0)) + F.coalesce("d_amount", F.lit(0)))
-            .cast(schemas.TOTAL_MONEY).alias("total_usd"))
+        def figures(deals: DataFrame, sign: int) -> DataFrame:
+            return deals.where(F.col("month").isNotNull()).select(
+                "month", F.lit(sign).cast("long").alias("deals"), (F.coalesce("amount_usd", F.lit(0)) * sign).cast(schemas.TOTAL_MONEY).alias("total_usd"))
+
+        merged = read_snapshot(spark, snapshots, MONTHLY_SCHEMA, before=batch_id) \
+            .unionByName(figures(before, -1)).unionByName(figures(after, 1)) \
+            .groupBy("month").agg(F.sum("deals").alias("deals"), F.sum("total_usd").cast(schemas.TOTAL_MONEY).alias("total_usd"))
         merged.where(F.col("deals") > 0).coalesce(1).write.mode("overwrite") \
-            .parquet(_batch_folder(snapshot_dir, batch_id))
-    return handle
+            .parquet(_batch_folder(snapshots, batch_id))
+    return _once(handle)
 
 
 def start_monthly_volume(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -214,20 +160,14 @@ def start_monthly_volume(spark: SparkSession, source_dir: str, out_dir: str, che
                          available_now: bool = True) -> StreamingQuery:
     """Keep (month, deals, total_usd) of current deals as deal versions land.
 
-    The latest version of each deal is operator state keyed by tx_id; a later
-    version emits a retraction of the old month's figures and an addition to
-    the new month's, so a correction replaces its earlier contribution.
+    The latest version of each deal is kept in a bucketed table. A batch takes the
+    old figures of the buckets it touches out of the monthly totals and adds the new ones,
+    so a correction replaces its earlier contribution.
     """
     stream = deal_stream(spark, source_dir, file_glob, max_files_per_trigger)
     versions = stream.where(F.col("tx_id").isNotNull()).select(
-        "tx_id",
-        zoneless_micros(F.col("received_at")).alias("received_us"),
-        F.last_day(parse_deal_date("date")).alias("month"),
-        "amount_usd")
-    deltas = versions.groupBy("tx_id").applyInPandasWithState(
-        _version_deltas, _DELTA_SCHEMA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.foreachBatch(_monthly_batch(f"{out_dir.rstrip('/')}/monthly"))
-    return _run(writer, checkpoint, available_now)
+        "tx_id", "received_at", F.last_day(parse_deal_date("date")).alias("month"), "amount_usd")
+    return _run(versions.writeStream.foreachBatch(_monthly_batch(out_dir.rstrip("/"))), checkpoint, available_now)
 
 
 def read_monthly_volume(spark: SparkSession, out_dir: str) -> DataFrame:

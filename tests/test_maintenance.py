@@ -112,3 +112,17 @@ def test_cutoffs_do_not_depend_on_session_time_zone(spark, odd):
         _same_multiset(maintenance.read_staged_deals(spark, staging), deals)
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, odd):
+    table = tempfile.mkdtemp(prefix="buckets-")
+    deals = read_clean(spark, odd, "deal_feed")
+    assert maintenance.read_current(spark, table).count() == 0
+    assert maintenance.merge_batch(spark, deals.limit(0), table, "none") == 0
+    maintenance.merge_batch(spark, deals, table, "all")
+    before = set(maintenance.read_current(spark, table).inputFiles())
+    one = deals.where("tx_id is not null").limit(1)
+    assert maintenance.merge_batch(spark, one, table, "one") == 2
+    after = set(maintenance.read_current(spark, table).inputFiles())
+    assert len(before - after) == len(after - before) == 1 and len(before) == 64
+    assert_same_rows(maintenance.read_current(spark, table), current_ops.CURRENT_DEALS_SQL, odd)
