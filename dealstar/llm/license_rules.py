@@ -83,8 +83,30 @@ LICENSES = (
 
 #: How a licence is granted, perhaps without the word licence.
 GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided|shared) (?:for use )?(?:under|with) "
-#: What every statement holds beside the licence's name.
-STATED = rf"licen[sc]|{GRANT}"
+_GNU = r"under the terms of the gnu {kind}general public licen[sc]e(?: as published by the free software foundation)?"
+_VERSION = r"(?: either)? version {n}"
+#: label, keyword and regex of the notices by which licences are known, whether or not they name themselves.
+NOTICES = (
+    ("gpl", "gnu", _GNU.format(kind="")),
+    ("gpl-2", "gnu", _GNU.format(kind="") + _VERSION.format(n=2)),
+    ("gpl-3", "gnu", _GNU.format(kind="") + _VERSION.format(n=3)),
+    ("lgpl", "lesser", _GNU.format(kind="lesser ")),
+    ("lgpl-2.1", "lesser", _GNU.format(kind="lesser ") + _VERSION.format(n="2 1")),
+    ("lgpl-3", "lesser", _GNU.format(kind="lesser ") + _VERSION.format(n=3)),
+    ("agpl-3", "affero", _GNU.format(kind="affero ") + f"(?:{_VERSION.format(n=3)})?"),
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification(?: are permitted)?"),
+    ("cc-by", "creativecommons", r"creativecommons org licenses by(?: [1234] [05])?(?! nc| sa| nd)"),
+    ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa(?: [1234] [05])?"),
+    ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd(?: [1234] [05])?"),
+    ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc(?: [1234] [05])?(?! sa| nd)"),
+    ("cc-by-nc-sa", "creativecommons", r"creativecommons org licenses by nc sa(?: [1234] [05])?"),
+    ("cc-by-nc-nd", "creativecommons", r"creativecommons org licenses by nc nd(?: [1234] [05])?"),
+    ("cc0", "creativecommons", r"creativecommons org publicdomain zero(?: 1 0)?"),
+)
+#: Something that every statement or notice holds.
+STATED = rf"licen[sc]|{GRANT}|hereby granted|redistribution and use|creativecommons"
 #: How a licence is stated: priority over overlapping statements, strength from 0 to 1, regex around its name.
 STATEMENTS = (
     (4, 1.0, r"spdx license identifier (?:{spdx})"),
@@ -95,7 +117,7 @@ STATEMENTS = (
 
 
 def signatures() -> dict[str, list[tuple[int, float, str, str]]]:
-    """(priority, strength, label, regex) of every statement of every licence, by keyword."""
+    """(priority, strength, label, regex) of every statement and notice of every licence, by keyword."""
     by_keyword: dict[str, list[tuple[int, float, str, str]]] = {}
     for label, keyword, name, spdx in LICENSES:
         for priority, strength, around in STATEMENTS:
@@ -103,4 +125,6 @@ def signatures() -> dict[str, list[tuple[int, float, str, str]]]:
             own = by_keyword.setdefault(spdx.split()[0] if "{spdx}" in around else keyword, [])
             if (rule := (priority, strength, label, f"(?<= ){pattern}(?= )")) not in own:
                 own.append(rule)
+    for label, keyword, notice in NOTICES:
+        by_keyword.setdefault(keyword, []).append((3, 0.95, label, f"(?<= ){notice}(?= )"))
     return by_keyword
