@@ -10,6 +10,7 @@ on the weighed matches gives the score.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -22,12 +23,13 @@ from dealstar.llm.labelled import labelled_texts
 from dealstar.llm.logistic import fit_logistic, sigmoid
 
 WORD = re.compile(r"\w+")
-OPENING, CLOSING = "\"“«„‘", "\"”»“’"
-#: Verbs and nouns that report what someone else said, in English, French, German and Spanish.
+#: Quotations within a line, each from its opening to the next closing mark.
+QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|«[^«»\n]*»|„[^„“”\n]*[“”]|‘[^‘’\n]*’')
+#: Verbs, and nouns after an article, that report what someone else said, in English, French, German and Spanish.
 REPORTING = re.compile(
-    r"\b(said|says|wrote|called|quoted?|quoting|word|term|slur|insult|"
-    r"dit|écrit|appelé|mot|terme|insulte|sagte|schrieb|nannte|wort|begriff|beleidigung|"
-    r"dijo|escribió|llamó|palabra|término|insulto)\b")
+    r"\b(said|says|wrote|called|quoted?|quoting|dit|écrit|appelé|sagte|schrieb|nannte|dijo|escribió|llamó)\b|"
+    r"\b(the |an? |this |that |le |un |ce |l\W|une |cette |das |ein |der |den |die |eine |la |una |el |este )"
+    r"(word|term|slur|insult|mot|terme|insulte|wort|begriff|beleidigung|palabra|término|insulto)\b")
 
 
 def stem(word: str) -> str:
@@ -98,12 +100,10 @@ class Lexicon:
                     todo.append((below, closed(after)))
 
 
-def is_quoted(text: str, start: int, end: int, window: int) -> bool:
-    """Whether the words around a match mark it as someone else's: quotation marks or a reporting word."""
-    before, after = text[max(0, start - window):start], text[end:end + window]
-    opened = max((before.rfind(c) for c in OPENING), default=-1)
-    return (opened >= 0 and any(c in after for c in CLOSING) and "\n" not in before[opened:]) \
-        or bool(REPORTING.search(before))
+def is_quoted(text: str, start: int, window: int, quotations: list[tuple[int, int]]) -> bool:
+    """Whether a match is someone else's: it stands in a quotation, or a reporting word comes shortly before."""
+    at = bisect_right(quotations, (start, len(text)))
+    return (at > 0 and start < quotations[at - 1][1]) or bool(REPORTING.search(text[max(0, start - window):start]))
 
 
 class Matcher:
@@ -122,11 +122,12 @@ class Matcher:
         hits = self.hits(text)
         meant, quoted, terms = 0.0, 0.0, set()
         if hits:
+            quotations = [m.span() for m in QUOTATION.finditer(text)]
             for m in WORD.finditer(text):
                 if m.group() in hits:
                     term, distance = self.known[m.group()]
                     weight = self.lexicon.terms[term] * (self.MISSPELLED if distance else 1.0)
-                    if is_quoted(text, m.start(), m.end(), self.window):
+                    if is_quoted(text, m.start(), self.window, quotations):
                         quoted += weight
                     else:
                         meant += weight
@@ -203,8 +204,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 40_00
     """Score every text's toxicity, 0 to 1, from labels 1 (toxic) and 0.
 
     Lexicon and weights are learned from at most ``max_labelled`` labelled
-    documents. ``window`` is the number of characters on either side of a
-    match that are searched for signs of quotation. Null and empty texts are
+    documents. ``window`` is the number of characters before a match
+    that are searched for a word that reports someone's speech. Null and empty texts are
     scored as empty. With one label value only, every score is that value;
     without labels it is 0. Repeated and null ids are rows of their own.
 

@@ -139,6 +139,22 @@ def test_licenses_stated_without_the_word_licence(spark):
     assert [r["n_phrases"] for r in found] == [0, 0, 0, 0, 0, 1]
 
 
+def test_common_license_notices(spark):
+    gnu = "redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    cases = [
+        (gnu.format("") + ".", "gpl"), (gnu.format("") + "; either version 2 of the License, or (at your option) any later version", "gpl-2"),
+        (gnu.format("") + ", either version 3 of the License", "gpl-3"), (gnu.format("Lesser ") + "; either version 2.1 of the License", "lgpl-2.1"),
+        (gnu.format("Affero ") + ", version 3.", "agpl-3"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software", "mit"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted", "isc"),
+        ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", "bsd"),
+        ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"), ("http://creativecommons.org/licenses/by/4.0", "cc-by"),
+        ("see creativecommons.org/licenses/by-nc-nd/3.0/", "cc-by-nc-nd"), ("creativecommons.org/publicdomain/zero/1.0/", "cc0")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = licenses.scan_licenses(docs, {"all rights": "none"}).collect()
+    assert {r["doc_id"]: [s["label"] for s in r["statements"]] for r in found} == {i: [label] for i, (_, label) in enumerate(cases)}
+
+
 def test_every_license_by_identifier_and_by_name(spark):
     known = {
         "mit": ("MIT", "MIT"), "mit-0": ("MIT-0", "MIT No Attribution"), "apache-1": ("Apache-1.1", "Apache License 1.1"),
@@ -252,6 +268,15 @@ def test_toxicity_catches_misspelled_terms_and_spares_quotes(spark, empty):
     assert toxicity.score_toxicity(empty, labels).count() == 0
 
 
+@pytest.mark.parametrize(("text", "quoted"), [
+    ('"hello there," he nodded. nitwit! "goodbye."', False), ('he nodded: "well, nitwit!" and left', True), ("in other word, nitwit", False),
+    ("the word nitwit", True), ("„du nitwit“", True), ("«a» nitwit «b»", False), ('"one\nnitwit"', False), ("they wrote nitwit", True)])
+def test_only_quoted_terms_count_as_quoted(text, quoted):
+    """Made-up sentences with a mild stand-in for abuse."""
+    _, meant, _, cited = toxicity.Matcher(toxicity.Lexicon({"nitwit": 1.0}), 60).features(text)
+    assert (cited > 0, meant > 0) == (quoted, not quoted)
+
+
 def test_automaton_accepts_exactly_one_edit():
     lexicon = toxicity.Lexicon({"nitwit": 1.0, "blockhead": 2.0, "oaf": 1.0})
     letters = "abinotw"
