@@ -81,11 +81,13 @@ def test_pipeline_stages_tell_rows_with_repeated_and_null_ids_apart(spark, tmp_p
     heads = [text(50) for _ in range(3)]
     texts = [(1, copied), (1, copied), (1, other), (None, copied), (2, f"{heads[0]} {passage}"), (None, f"{heads[1]} {passage}"),
              (3, heads[2]), (3, f"{text(40)} {item}"), (None, f"{text(40)} {item}"), (None, None)]
-    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in texts], "doc_id long, text string, n_chars long")
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in texts], "doc_id long, text string, n_chars long") \
+        .withColumns({name: F.lit(name) for name in ("spans", "span_of", "kept", "n_removed", "_row", "id", "others", "component_id")})
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
     def left(stage, rows):
         after = corpus_pipeline.saved(stage(spark, rows, str(tmp_path)), "test-stage")
+        assert after.columns == docs.columns and after.where("_row <> '_row' or kept <> 'kept' or others <> 'others'").count() == 0
         return after, sorted(((r["doc_id"], (r["text"] or "").strip()) for r in after.collect()), key=str)
 
     after, got = left(corpus_pipeline.drop_near_duplicates, docs)
