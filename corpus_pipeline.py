@@ -11,44 +11,58 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealstar.llm import contamination, near_duplicates, packing, repeats, toxicity
 from dealstar.llm.store import ROW, numbered, read_corpus, saved
 
 
+def _set_apart(docs: DataFrame, job: str) -> DataFrame:
+    """Each document's ``text``, a row number, and all its ``others`` columns in one, whose names then clash with nothing."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return numbered(docs.select("text", others.alias("others")), job)
+
+
+def _restored(rows: DataFrame, docs: DataFrame, changed: dict[str, Column] | None = None) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again, some of them ``changed``."""
+    now = {c: F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns} | (changed or {})
+    return rows.select(*[value.alias(name) for name, value in now.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the stored labels, scores below one half."""
-    scored = toxicity.score_toxicity(docs, read_corpus(spark, tables_dir, "labels"), carried=docs.columns,
-                                     score_col="_toxicity")
-    return scored.where("_toxicity < 0.5").select(*docs.columns)
+    score = f"{max(docs.columns, key=len)}_toxicity"  # longer than any name there is
+    scored = toxicity.score_toxicity(docs, read_corpus(spark, tables_dir, "labels"), carried=docs.columns, score_col=score)
+    return scored.where(F.col(f"`{score}`") < 0.5).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
-    rows = numbered(docs, "near-duplicate-rows")
+    rows = _set_apart(docs, "near-duplicate-rows")
     groups = near_duplicates.group_near_duplicates(rows, percent=80, width=5, id_col=ROW)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)  # null ids last
-    first = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(f"first.{ROW}"), ROW, "left_semi").select(*docs.columns)
+    doc_id = F.col("others.doc_id")
+    order = F.struct(doc_id.isNull().alias("last"), doc_id.alias("doc_id"), ROW)
+    first = rows.select("others", ROW).join(groups, ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return _restored(rows.join(first.select(f"first.{ROW}"), ROW, "left_semi"), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 200 bytes or more that occur more than once."""
-    rows = numbered(docs, "repeat-rows")
+    rows = _set_apart(docs, "repeat-rows")
     kept = repeats.remove_spans(rows, repeats.find_repeats(rows, ROW), whole_characters=True, id_col=ROW)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    changed = F.col("n_removed") > 0
-    return kept.withColumns({"text": text, "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(F.col("n_chars"))}) \
-        .select(*docs.columns)
+    changed = {"text": text}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(F.col("n_removed") > 0, F.length(text).cast("long")).otherwise(F.col("others.n_chars"))
+    return _restored(kept, docs, changed)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    rows = numbered(docs, "leak-rows")
+    rows = _set_apart(docs, "leak-rows")
     leaks = contamination.find_contained(rows, read_corpus(spark, tables_dir, "benchmark"), id_col=ROW)
-    return rows.join(leaks.select(ROW).distinct(), ROW, "left_anti").select(*docs.columns)
+    return _restored(rows.join(leaks.select(ROW).distinct(), ROW, "left_anti"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
