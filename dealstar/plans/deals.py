@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealstar.operators import context, rollups
 from dealstar.operators import deals as ops
 from dealstar.operators.current import current_deals
 from dealstar.operators.peers import nearest_profiles
+from dealstar.session import new_run_dir
 from dealstar.sources.tables import read_clean
 
 
@@ -106,3 +108,25 @@ def duplicate_deal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deal_reporting_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.deal_reporting_triangle(read_clean(spark, tables_dir, "deal_feed"))
+
+
+def deal_outreach_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal with the outreach its firm received in the 90 days before."""
+    return context.deal_outreach_attribution(_current(spark, tables_dir), read_clean(spark, tables_dir, "outreach_feed"))
+
+
+def deal_usd_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each deal's dollar amount checked against the rate last seen before it."""
+    return context.deal_usd_asof(_current(spark, tables_dir))
+
+
+def deal_volume_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollups.deal_volume_cube(_current(spark, tables_dir), read_clean(spark, tables_dir, "country_lookup"),
+                                    read_clean(spark, tables_dir, "sector_lookup"))
+
+
+def distinct_firms_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the monthly firm summaries, then answer every span of years from them alone."""
+    folder = new_run_dir(spark, "firm-summaries")
+    rollups.firm_summaries(read_clean(spark, tables_dir, "deal_feed")).write.parquet(folder)
+    return rollups.firms_between_years(spark.read.parquet(folder))
