@@ -46,21 +46,24 @@ _PLACE_BITS = np.uint64(28)
 
 
 def smallest_grams(hashes: SpanHash, sums: np.ndarray, gram: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each run of ``choices`` neighbouring grams the hash and place of the smallest, the first of equals."""
+    """The hash of each ``gram``-byte string, and for each run of ``choices`` such strings the place of the smallest, the first of equals."""
     n = len(sums) - gram
     if n < choices:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    at = np.arange(n)
-    grams = hashes.spans(sums, at, at + gram)
-    least = (grams >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64)
+    grams = mixed((sums[gram:] - sums[:n]) * hashes.inverse[:n])
+    least = (grams >> _PLACE_BITS << _PLACE_BITS) | np.arange(n, dtype=np.uint64)
     size = 1
     while size * 2 <= choices:
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     if size < choices:
         least = np.minimum(least[:n - choices + 1], least[choices - size:])
-    place = (least & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
-    return grams[place], place
+    return grams, (least & np.uint64((1 << int(_PLACE_BITS)) - 1)).view(np.int64)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it, the first included."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
 
 
 def _parts(n: int) -> list[tuple[int, int]]:
@@ -81,26 +84,46 @@ def _spans(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+class Runs:
+    """Neighbouring windows that share their smallest gram: its hash and place, and the first window and the one after the last."""
+
+    def __init__(self, gram: np.ndarray, place: np.ndarray, first: np.ndarray, until: np.ndarray):
+        self.gram, self.place, self.first, self.until = gram, place, first, until
+
+    def __getitem__(self, which: np.ndarray) -> Runs:
+        return Runs(self.gram[which], self.place[which], self.first[which], self.until[which])
+
+    @property
+    def end(self) -> np.ndarray:
+        """Where the last window's bytes end."""
+        return self.until + (LEAST - 1)
+
+    def windows(self) -> np.ndarray:
+        """The starts of all windows."""
+        size = self.until - self.first
+        return np.repeat(self.until - np.cumsum(size), size) + np.arange(size.sum())
+
+
 class Text:
     """One text with its windows' smallest grams, and what is known of its repeats."""
 
     def __init__(self, data: np.ndarray, hashes: SpanHash, repeated: np.ndarray):
         self.data, self.hashes = data, hashes
         self.sums = hashes.sums(data)
-        self.grams, place = smallest_grams(hashes, self.sums, GRAM, LEAST - GRAM + 1)
-        #: How far into each window its smallest gram lies: equal in equal windows.
-        self.depth = place - np.arange(len(place))
-        #: Starts of the windows that may be repeated.
-        self.possible = np.flatnonzero(np.isin(self.grams, repeated))
+        grams, place = smallest_grams(hashes, self.sums, GRAM, LEAST - GRAM + 1)
+        first = _changes(place)
+        runs = Runs(grams[place[first]], place[first], first, np.append(first, len(place))[1:])
+        #: The windows that may be repeated.
+        self.possible = runs[np.isin(runs.gram, repeated)]
 
     def phrases(self, text_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Phrases that lie in possible windows, as hashes, and their starts.
 
         A value of its own ends each stretch, so that no repeat reaches across.
         """
-        inside = np.concatenate([_marked(self.possible, self.possible + LEAST, len(self.data)), [False]])
+        inside = np.concatenate([_marked(self.possible.first, self.possible.end, len(self.data)), [False]])
         _, place = smallest_grams(self.hashes, self.sums, BORDER_GRAM, BORDER_CHOICES)
-        borders = np.unique(place)
+        borders = place[_changes(place)]
         starts, ends = borders[:-1], borders[1:]
         outside = np.concatenate([[0], np.cumsum(~inside)])
         whole = outside[ends] == outside[starts]
@@ -116,6 +139,27 @@ class Text:
         long = until - begin >= LEAST
         return _marked(begin[long], until[long], len(self.data))
 
+    def unsettled(self, covered: np.ndarray) -> Runs:
+        """The possible runs, each from its first to its last window that isn't wholly ``covered``."""
+        gone = np.concatenate([[0], np.cumsum(covered)])
+        left, runs = np.flatnonzero(gone[LEAST:] - gone[:-LEAST] < LEAST), self.possible
+        a, b = np.searchsorted(left, runs.first), np.searchsorted(left, runs.until)
+        some = b > a
+        return Runs(runs.gram[some], runs.place[some], left[a[some]], left[b[some] - 1] + 1)
+
+    def at_edges(self, edges: dict[str, np.ndarray]) -> np.ndarray:
+        """Starts of the windows to compare.
+
+        ``edges`` are sorted grams, with the ``least`` and ``most`` that they lie inside of such windows.
+        """
+        grams, runs = edges["edges"].view(np.int64), self.possible
+        if not len(grams):
+            return runs.first[:0]
+        at = np.minimum(np.searchsorted(grams, runs.gram.view(np.int64)), len(grams) - 1)
+        runs = Runs(runs.gram, runs.place, np.maximum(runs.first, runs.place - edges["most"].view(np.int64)[at]),
+                    np.minimum(runs.until, runs.place - edges["least"].view(np.int64)[at] + 1))
+        return runs[(grams[at] == runs.gram.view(np.int64)) & (runs.first < runs.until)].windows()
+
     def window_hashes(self, starts: np.ndarray) -> np.ndarray:
         return self.hashes.spans(self.sums, starts, starts + LEAST)
 
@@ -161,9 +205,9 @@ def _window_grams(texts: DataFrame) -> DataFrame:
                 start = np.flatnonzero(np.cumsum(inside)[:len(place)])
                 if not len(start):
                     continue
-                grams, place = grams[start], place[start]
-                new = np.concatenate([[True], place[1:] != place[:-1]])
-                grams, text = grams[new], np.searchsorted(bounds, place[new], "right") - 1
+                place = place[start]
+                place = place[_changes(place)]
+                grams, text = grams[place], np.searchsorted(bounds, place, "right") - 1
                 order = np.lexsort((grams, text))
                 grams, text = grams[order], text[order]
                 again = (grams[1:] == grams[:-1]) & (text[1:] == text[:-1])
@@ -187,13 +231,15 @@ def _stretches(texts: DataFrame) -> DataFrame:
             for text_id, text, grams in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary()), batch.column("grams"),
                                             strict=True):
                 data, repeated = np.frombuffer(text.as_buffer(), np.uint8), _longs(grams)
-                possible = [a + Text(data[a:b], hashes, repeated).possible for a, b in _parts(len(data))]
-                starts = np.concatenate(possible)
+                inside = np.zeros(len(data), bool)
+                for a, b in _parts(len(data)):
+                    possible = Text(data[a:b], hashes, repeated).possible
+                    inside[a:b] |= _marked(possible.first, possible.end, b - a)
                 rows = []
-                for begin, until in zip(*_spans(_marked(starts, starts + LEAST, len(data))), strict=True):
+                for begin, until in zip(*_spans(inside), strict=True):
                     for a, b in _parts(until - begin):
                         part = Text(data[begin + a:begin + b], hashes, repeated)
-                        rows.append((text_id, int(begin + a), part.data.tobytes(), np.unique(part.grams[part.possible]).view(np.int64)))
+                        rows.append((text_id, int(begin + a), part.data.tobytes(), np.unique(part.possible.gram).view(np.int64)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _STRETCH.types, strict=True)],
                                                      schema=_STRETCH)
@@ -289,14 +335,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bench.drop("repeat-phrases", "repeat-ranks", "repeat-merged", "repeat-alike")
 
     def unsettled(text_id: int, text: Text, more: dict) -> dict | None:
-        gone = np.concatenate([[0], np.cumsum(text.covered(more["begin"].view(np.int64), more["until"].view(np.int64)))])
-        left = text.possible[gone[text.possible + LEAST] - gone[text.possible] < LEAST]
-        if not len(left):
-            return None
-        left = left[np.lexsort((text.depth[left], text.grams[left]))]
-        grams, first = np.unique(text.grams[left], return_index=True)
-        last = np.append(first[1:], len(left)) - 1
-        return {"gram": grams.view(np.int64), "least": text.depth[left[first]], "most": text.depth[left[last]]}
+        runs = text.unsettled(text.covered(more["begin"].view(np.int64), more["until"].view(np.int64)))
+        return {"gram": runs.gram.view(np.int64), "least": runs.place - runs.until + 1, "most": runs.place - runs.first} if len(runs.gram) else None
 
     edges = bench.save("repeat-edges", _per_text(stored.join(long, "id", "left"), unsettled, "gram long, least long, most long")
                   .groupBy("gram").agg(F.min("least").alias("least"), F.max("most").alias("most")))
@@ -306,16 +346,8 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     at_edges = bench.save("repeat-near", at_edges)
     bench.drop("repeat-edges")
 
-    def at_edge(text: Text, more: dict) -> np.ndarray:
-        edges, least, most = more["edges"].view(np.int64), more["least"].view(np.int64), more["most"].view(np.int64)
-        if not len(edges):
-            return text.possible[:0]
-        grams, depth = text.grams[text.possible].view(np.int64), text.depth[text.possible]
-        at = np.minimum(np.searchsorted(edges, grams), len(edges) - 1)
-        return text.possible[(edges[at] == grams) & (depth >= least[at]) & (depth <= most[at])]
-
     def windows(text_id: int, text: Text, more: dict) -> dict | None:
-        found, count = np.unique(text.window_hashes(at_edge(text, more)), return_counts=True)
+        found, count = np.unique(text.window_hashes(text.at_edges(more)), return_counts=True)
         return {"window": found.view(np.int64), "id": np.full(len(found), text_id), "twice": count > 1} if len(found) else None
 
     compared = bench.save("repeat-windows", _per_text(stored.join(at_edges, "id"), windows, "window long, id long, twice boolean"))
@@ -326,7 +358,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bench.drop("repeat-windows", "repeat-equal", "repeat-long", "repeat-near")
 
     def conclude(text_id: int, text: Text, more: dict) -> dict | None:
-        edge = at_edge(text, more)
+        edge = text.at_edges(more)
         edge = edge[np.isin(text.window_hashes(edge), more["windows"])]
         begin, until = _spans(text.covered(more["begin"].view(np.int64), more["until"].view(np.int64)) | _marked(edge, edge + LEAST, len(text.data)))
         spans = [{"start": int(a), "until": int(b)} for a, b in zip(begin, until, strict=True)]
