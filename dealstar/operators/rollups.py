@@ -1,15 +1,16 @@
-"""Figures prepared for slicing: a cube of deal volumes, and mergeable counts of investing firms."""
+"""Summaries of deals: a volume cube, mergeable counts of investing firms, and estimates of months still filling up."""
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealstar import schemas
 from dealstar.functions.dates import parse_deal_date
 from dealstar.operators.current import lookup_region, lookup_sector
+from dealstar.session import cut_lineage
 
 DIMENSIONS = ("region", "sector", "stage", "year")
 #: Base-2 logarithm of a summary's registers: a standard error of 1.6 % in at most a few kilobytes.
@@ -72,3 +73,30 @@ def firms_between_years(summaries: DataFrame) -> DataFrame:
     spans = years.join(ends, F.col("sector").eqNullSafe(F.col("_sector")) & (F.col("first_month") <= F.col("last_month"))).drop("_sector")
     return firms_in_spans(yearly, spans).select(
         "sector", F.year("first_month").alias("from_year"), F.year("last_month").alias("to_year"), "firms_est")
+
+
+def nowcast_monthly_volume(triangle: DataFrame) -> DataFrame:
+    """Each month's latest known deals and volume, and what they should grow to once all late reports are in.
+
+    ``triangle`` is that of :func:`~dealstar.operators.deals.deal_reporting_triangle`. A month
+    grows, from its age to that of the oldest month, as the earlier months did at the same age.
+    """
+    triangle = cut_lineage(triangle)
+    by_age = Window.partitionBy("month").orderBy("months_after")
+    steps = triangle.select("months_after", "deals", "total_usd", F.lead("deals").over(by_age).alias("next_deals"),
+                            F.lead("total_usd").over(by_age).alias("next_usd")).where("next_deals is not null")
+
+    def growth(now: str, after: str):
+        before, then = F.sum(now).cast("double"), F.sum(after).cast("double")
+        return F.when((before > 0) & (then > 0), then / before).otherwise(1.0)
+
+    # One row per month of age, so a single task may multiply them up.
+    still_to_come = Window.orderBy(F.desc("months_after")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    factors = steps.groupBy("months_after").agg(growth("deals", "next_deals").alias("_deals"), growth("total_usd", "next_usd").alias("_usd")) \
+        .select(F.col("months_after").alias("_age"), F.product("_deals").over(still_to_come).alias("_deals"),
+                F.product("_usd").over(still_to_come).alias("_usd"))
+    latest = triangle.groupBy("month").agg(F.max(F.struct("months_after", "deals", "total_usd")).alias("last")) \
+        .select("month", F.col("last.months_after").cast("int").alias("age"), "last.deals", "last.total_usd")
+    return latest.join(factors, F.col("age") == F.col("_age"), "left").select(
+        "month", "age", "deals", "total_usd", (F.col("deals") * F.coalesce("_deals", F.lit(1.0))).alias("est_deals"),
+        (F.col("total_usd").cast("double") * F.coalesce("_usd", F.lit(1.0))).alias("est_total_usd"))

@@ -130,3 +130,8 @@ def distinct_firms_any_period(spark: SparkSession, tables_dir: str) -> DataFrame
     folder = new_run_dir(spark, "firm-summaries")
     rollups.firm_summaries(read_clean(spark, tables_dir, "deal_feed")).write.parquet(folder)
     return rollups.firms_between_years(spark.read.parquet(folder))
+
+
+def nowcast_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected final deals and volume of each month, late reports included."""
+    return rollups.nowcast_monthly_volume(deal_reporting_triangle(spark, tables_dir))

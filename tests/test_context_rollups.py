@@ -1,4 +1,4 @@
-"""Outreach before deals, as-of rates, the volume cube and firm summaries, against brute force over made-up deals."""
+"""Outreach before deals, as-of rates, the volume cube, firm summaries and month estimates, against brute force over made-up deals."""
 
 from __future__ import annotations
 
@@ -95,3 +95,13 @@ def test_firm_summaries_merge(spark):
     for (sector, first, last), estimate in found.items():
         exact = len({f for s, d, f in rows if s == sector and first <= int(d[:4]) <= last})
         assert abs(estimate - exact) <= 0.1 * exact
+
+
+def test_months_grow_as_earlier_ones_did(spark):
+    # Made-up months: January is complete; at age 0 deals doubled (from 10+20 to 20+40), at age 1 they grew from 20 to 30.
+    known = {1: [(10, 0), (20, 50), (30, 100)], 2: [(20, 10), (40, 10)], 3: [(7, 4)]}
+    rows = [(dt.date(2024, m, 28), k, n, Decimal(usd)) for m, cells in known.items() for k, (n, usd) in enumerate(cells)]
+    triangle = spark.createDataFrame(rows, "month date, months_after int, deals bigint, total_usd decimal(38,2)")
+    found = [tuple(r)[1:] for r in rollups.nowcast_monthly_volume(triangle).orderBy("month").collect()]
+    # Volume grew from 0+10 to 50+10 at age 0 and from 50 to 100 at age 1.
+    assert found == [(2, 30, 100, 30, 100), (1, 40, 10, 60, 20), (0, 7, 4, pytest.approx(21), pytest.approx(48))]
