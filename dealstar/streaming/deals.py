@@ -150,7 +150,7 @@ def _monthly_batch(out_dir: str):
         merged = read_snapshot(spark, snapshots, MONTHLY_SCHEMA, before=batch_id) \
             .unionByName(figures(before, -1)).unionByName(figures(after, 1)) \
             .groupBy("month").agg(F.sum("deals").alias("deals"), F.sum("total_usd").cast(schemas.TOTAL_MONEY).alias("total_usd"))
-        merged.where(F.col("deals") > 0).coalesce(1).write.mode("overwrite") \
+        merged.where(F.col("deals") > 0).repartition(1).write.mode("overwrite") \
             .parquet(_batch_folder(snapshots, batch_id))
     return _once(handle)
 
@@ -188,7 +188,7 @@ def _daily_batch(snapshot_dir: str):
         previous = read_snapshot(spark, snapshot_dir, DAILY_QUALITY_SCHEMA, before=batch_id)
         kept = previous.join(updated.select(F.col("landed_on").alias("_u")),
                              previous["landed_on"] == F.col("_u"), "left_anti")
-        kept.unionByName(updated.select(*DAILY_QUALITY_SCHEMA.fieldNames())).coalesce(1) \
+        kept.unionByName(updated.select(*DAILY_QUALITY_SCHEMA.fieldNames())).repartition(1) \
             .write.mode("overwrite").parquet(_batch_folder(snapshot_dir, batch_id))
     return _once(handle)
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -123,3 +125,14 @@ def test_quality_counts_across_restarts(spark, odd, landed):
         F.count_if(F.col("amount_usd") < 0).alias("negative_amounts"),
         F.count_if(F.col("amount_usd").isNull()).alias("null_amounts"))
     _same_multiset(streaming.read_quality_counts(spark, f"{run}/out"), expected)
+
+
+def test_daily_counts_are_computed_by_many_tasks(spark):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "long")
+    counts = spark.range(0, 4, 1, 4).select(
+        F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("landed_on"),
+        *[task("id").alias(f.name) for f in streaming.DAILY_QUALITY_SCHEMA.fields[1:]])
+    folder = tempfile.mkdtemp(prefix="daily-")
+    streaming._daily_batch(f"{folder}/daily")(counts, 0)
+    found = streaming.read_snapshot(spark, f"{folder}/daily", streaming.DAILY_QUALITY_SCHEMA).collect()
+    assert len({r["rows"] for r in found}) == 4
