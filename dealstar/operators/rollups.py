@@ -21,17 +21,22 @@ def deal_volume_cube(current: DataFrame, countries: DataFrame, sectors: DataFram
     """Deals, volume and distinct firms for each combination of the dimensions, with every subtotal.
 
     ``grouped_by`` names the dimensions of a row, which tells a null value from
-    a subtotal. Deals are summed per firm first: only those sums are copied for
-    the 16 groupings, and distinct firms are then plain counts.
+    a subtotal. Deals are summed per firm first, and each firm's sums are brought
+    together. They are copied for the 16 groupings where they lie, so only
+    finished counts leave a task, and distinct firms are plain counts.
     """
     deals = lookup_region(lookup_sector(current.select("country", "sector", "subsector", "stage", "date", "firm_id", "amount_usd"), sectors),
                           countries, "region").withColumn("year", F.year(parse_deal_date("date")).cast("int"))
-    per_firm = deals.groupBy(*DIMENSIONS, "firm_id").agg(F.count(F.lit(1)).alias("_deals"), F.sum("amount_usd").alias("_usd"))
-    sets = [[*chosen, "firm_id"] for size in range(len(DIMENSIONS) + 1) for chosen in combinations(DIMENSIONS, size)]
-    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS])
-    grouped = per_firm.groupingSets(sets, *DIMENSIONS, "firm_id").agg(
-        names.alias("_names"), F.sum("_deals").alias("_deals"), F.sum("_usd").alias("_usd"))
-    return grouped.groupBy(F.when(F.col("_names") == "", "all").otherwise(F.col("_names")).alias("grouped_by"), *DIMENSIONS).agg(
+    per_firm = deals.groupBy(*DIMENSIONS, "firm_id").agg(F.count(F.lit(1)).alias("_deals"), F.sum("amount_usd").alias("_usd")) \
+        .repartition(int(current.sparkSession.conf.get("spark.sql.shuffle.partitions")), "firm_id")  # not merged again, as rows multiply
+    kinds = dict(per_firm.dtypes)
+    cells = [F.struct(F.lit(",".join(chosen) or "all").alias("grouped_by"),
+                      *[(F.col(d) if d in chosen else F.lit(None).cast(kinds[d])).alias(d) for d in DIMENSIONS])
+             for size in range(len(DIMENSIONS) + 1) for chosen in combinations(DIMENSIONS, size)]
+    grouped = per_firm.select("firm_id", "_deals", "_usd", F.explode(F.array(*cells)).alias("_cell")) \
+        .select("firm_id", "_deals", "_usd", "_cell.*").groupBy("firm_id", "grouped_by", *DIMENSIONS) \
+        .agg(F.sum("_deals").alias("_deals"), F.sum("_usd").alias("_usd"))
+    return grouped.groupBy("grouped_by", *DIMENSIONS).agg(
         F.sum("_deals").alias("deals"), F.coalesce(F.sum("_usd"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("total_usd"),
         F.count("firm_id").alias("firms"))
 

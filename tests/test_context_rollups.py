@@ -69,7 +69,8 @@ def test_rate_last_seen_before(spark, deals):
 def test_cube_has_every_subtotal(spark, deals):
     countries = spark.createDataFrame([(1, "France", "Europe"), (2, "Peru", "Americas"), (3, "Peru", "Elsewhere")], "line_no int, country string, region string")
     sectors = spark.createDataFrame([("Energy", "Any")], "sector string, subsector string")
-    found = rollups.deal_volume_cube(spark.createDataFrame(deals, DEALS), countries, sectors).collect()
+    cube = rollups.deal_volume_cube(spark.createDataFrame(deals, DEALS), countries, sectors)
+    found = cube.collect()
     expected = {}
     for _, firm, date, country, sector, _, stage, _, _, usd in deals:
         values = {"region": {"France": "Europe", "Peru": "Americas"}.get(country), "sector": "Energy" if sector == "Energy" else None,
@@ -81,6 +82,9 @@ def test_cube_has_every_subtotal(spark, deals):
             cell[2] |= {firm} - {None}
     assert len(found) == len(expected)
     assert {tuple(r)[:5]: tuple(r)[5:] for r in found} == {k: (n, usd, len(firms)) for k, (n, usd, firms) in expected.items()}
+    # Only finished counts are shuffled once rows are copied for the groupings.
+    plan = cube._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan[:plan.index("Generate explode")].count("Exchange") == 1
 
 
 def test_firm_summaries_merge(spark):
