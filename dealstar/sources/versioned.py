@@ -1,9 +1,12 @@
 """Tables that hold each key's latest row, kept up to date batch by batch.
 
-Rows lie in buckets by a hash of their ``tx_id``. A batch writes new copies of
-only those buckets that its keys fall into, in a folder of its own, and then
-records them in a small log. Readers take each bucket from the last recorded version,
-so they never see half a batch, and a batch that was stopped can run again.
+Rows lie in buckets by a hash of their ``tx_id``. A batch's rows go to a folder of
+their own, split into those buckets that its keys fall into. Small buckets are then
+merged and written anew. Large ones keep the batch's rows as an addition, which
+readers merge, and are written anew after ``MAX_PARTS`` batches. So a batch costs
+what its own rows cost, however large the table has become. A small log records
+each batch last. Readers see recorded versions only, so they never see
+half a batch, and a batch that was stopped can run again.
 """
 
 from __future__ import annotations
@@ -14,35 +17,73 @@ from pyspark.sql import types as T
 
 from dealstar.session import path_exists
 
-LOG = "version long, bucket int, buckets int"
+LOG = "version long, bucket int, buckets int, rows long, whole boolean"
+# Up to this many rows a bucket is written anew with every batch that touches it.
+SMALL_BUCKET_ROWS = 10_000
+# Most versions that a reader has to merge for one bucket.
+MAX_PARTS = 32
 
 
-def _log(spark: SparkSession, table_dir: str, before: int | None) -> tuple[dict[int, int], int | None]:
-    """Each bucket's last version, older than ``before`` if given, and the table's number of buckets."""
+def _log(spark: SparkSession, table_dir: str, before: int | None) -> tuple[dict[int, dict[str, int]], int | None, int]:
+    """For each bucket the folders that make it up, with their numbers of rows; the number of buckets; the last version.
+
+    Only versions older than ``before`` count, if given.
+    """
     path = f"{table_dir.rstrip('/')}/_versions"
     if not path_exists(spark, path):
-        return {}, None
+        return {}, None, 0
     log = spark.read.schema(LOG).parquet(path)
-    known = log.where(F.lit(before is None) | (F.col("version") < F.lit(before)))
-    rows = known.groupBy("bucket").agg(F.max("version").alias("version"), F.max("buckets").alias("buckets")).collect()
-    return {r["bucket"]: r["version"] for r in rows}, next((r["buckets"] for r in rows), None)
+    known = log.where(F.lit(before is None) | (F.col("version") < F.lit(before))).distinct().collect()
+    parts: dict[int, dict[str, int]] = {}
+    buckets, version = None, 0
+    for r in sorted(known, key=lambda r: r["version"]):
+        buckets, version = r["buckets"], r["version"]
+        if r["whole"] is not False:  # tables from before there were additions have no such column
+            parts[r["bucket"]] = {}
+        folder = f"{_folder(table_dir, version, merged=bool(r['whole']))}/bucket={r['bucket']}"
+        parts.setdefault(r["bucket"], {})[folder] = r["rows"] or 0
+    return parts, buckets, version
+
+
+def _folder(table_dir: str, version: int, merged: bool = False) -> str:
+    """Where a batch's own rows lie, or the buckets that were ``merged`` with it."""
+    return f"{table_dir.rstrip('/')}/{'merged' if merged else 'versions'}/v={version:08d}"
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> int:
     """Number of the last merged version, 0 before the first."""
-    return max(_log(spark, table_dir, None)[0].values(), default=0)
+    return _log(spark, table_dir, None)[2]
+
+
+def _latest(rows: DataFrame, *within: str) -> DataFrame:
+    """Of each ``tx_id`` the row that landed last. Few keys repeat, so rows are sorted once, after the shuffle."""
+    order = Window.partitionBy(*within, "tx_id").orderBy(F.desc("received_at"))
+    return rows.repartition(*(within or ["tx_id"])).withColumn("_version", F.row_number().over(order)) \
+        .where(F.col("_version") == 1).drop("_version")
+
+
+def _write(rows: DataFrame, buckets: int, folder: str) -> dict[int, int]:
+    """Write the latest of ``rows`` in buckets, and return how many each bucket got."""
+    placed = rows.withColumn("bucket", F.pmod(F.xxhash64("tx_id"), F.lit(buckets)).cast("int"))
+    _latest(placed, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    return {r["bucket"]: r["count"] for r in rows.sparkSession.read.schema(placed.schema).parquet(folder).groupBy("bucket").count().collect()}
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None,
                 only: set[int] | None = None) -> DataFrame:
     """The latest row of each key; ``before`` a version, and of ``only`` some buckets, if given."""
-    versions, _ = _log(spark, table_dir, before)
-    paths = [_bucket(table_dir, v, b) for b, v in sorted(versions.items()) if only is None or b in only]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    parts = _log(spark, table_dir, before)[0]
+    chosen = [folders for b, folders in sorted(parts.items()) if only is None or b in only]
 
+    def stored(merged: bool) -> DataFrame | None:
+        paths = [folder for folders in chosen if (len(folders) == 1) == merged for folder in folders]
+        return spark.read.schema(schema).parquet(*paths) if paths else None
 
-def _bucket(table_dir: str, version: int, bucket: int) -> str:
-    return f"{table_dir.rstrip('/')}/versions/v={version:08d}/bucket={bucket}"
+    merged, added = stored(True), stored(False)
+    if added is None:
+        return spark.createDataFrame([], schema) if merged is None else merged
+    latest = _latest(added)
+    return latest if merged is None else merged.unionByName(latest)
 
 
 def merge_latest(spark: SparkSession, rows: DataFrame, table_dir: str, schema: T.StructType, version: int | None = None,
@@ -52,22 +93,22 @@ def merge_latest(spark: SparkSession, rows: DataFrame, table_dir: str, schema: T
     Merging rows twice, or an old version after its correction, changes
     nothing. Rows without a key are left out. ``version`` numbers the batch, so that a
     repeated one replaces its first try; by default it follows the last one.
-    ``buckets`` counts for a new table only; choose it so that a bucket fits one task.
+    ``buckets`` counts for a new table only; choose it so that a batch's share of a bucket fits one task.
 
     Returns the buckets that the batch touched, as they were and as they are.
     """
     version = version or latest_version(spark, table_dir) + 1
-    buckets = _log(spark, table_dir, version)[1] or buckets
-    place = F.pmod(F.xxhash64("tx_id"), F.lit(buckets)).cast("int")
-    incoming = rows.where(F.col("tx_id").isNotNull()).select(*schema.fieldNames())
-    touched = {r["bucket"] for r in incoming.select(place.alias("bucket")).distinct().collect()}
-    before = read_latest(spark, table_dir, schema, version, touched)
-    if not touched:
+    parts, known, _ = _log(spark, table_dir, version)
+    buckets = known or buckets
+    added = _write(rows.where(F.col("tx_id").isNotNull()).select(*schema.fieldNames()), buckets, _folder(table_dir, version))
+    before = read_latest(spark, table_dir, schema, version, set(added))
+    if not added:
         return before, before
-    latest = Window.partitionBy("bucket", "tx_id").orderBy(F.desc("received_at"))
-    merged = before.unionByName(incoming).withColumn("bucket", place).repartition("bucket") \
-        .withColumn("_version", F.row_number().over(latest)).where(F.col("_version") == 1).drop("_version")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir.rstrip('/')}/versions/v={version:08d}")
-    spark.createDataFrame([(version, b, buckets) for b in sorted(touched)], LOG).coalesce(1) \
+    due = {b for b in added if b in parts and (sum(parts[b].values()) <= SMALL_BUCKET_ROWS or len(parts[b]) >= MAX_PARTS)}
+    merged = {}
+    if due:
+        batch = spark.read.schema(schema).parquet(*[f"{_folder(table_dir, version)}/bucket={b}" for b in sorted(due)])
+        merged = _write(read_latest(spark, table_dir, schema, version, due).unionByName(batch), buckets, _folder(table_dir, version, merged=True))
+    spark.createDataFrame([(version, b, buckets, merged.get(b, n), b in merged) for b, n in sorted(added.items())], LOG).coalesce(1) \
         .write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")
-    return before, read_latest(spark, table_dir, schema, version + 1, touched)
+    return before, read_latest(spark, table_dir, schema, version + 1, set(added))

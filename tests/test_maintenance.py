@@ -12,6 +12,7 @@ from dealstar import schemas
 from dealstar.functions.times import ntz_literal
 from dealstar.operators import current as current_ops, quality as quality_ops
 from dealstar.plans import maintenance
+from dealstar.sources import versioned
 from dealstar.sources.tables import read_clean
 from tests.compare import assert_same_rows
 
@@ -126,3 +127,20 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, odd):
     after = set(maintenance.read_current(spark, table).inputFiles())
     assert len(before - after) == len(after - before) == 1 and len(before) == 64
     assert_same_rows(maintenance.read_current(spark, table), current_ops.CURRENT_DEALS_SQL, odd)
+
+
+def test_large_buckets_take_a_batch_without_being_rewritten(spark, odd, monkeypatch):
+    monkeypatch.setattr(versioned, "SMALL_BUCKET_ROWS", 0)
+    monkeypatch.setattr(versioned, "MAX_PARTS", 3)
+    table = tempfile.mkdtemp(prefix="additions-")
+    deals = read_clean(spark, odd, "deal_feed")
+    year = F.year("received_at")
+    first, second, third = deals.where(year >= 2022), deals.where(year < 2018), deals.where(year.between(2018, 2021))
+    files = []
+    for name, batch in (("a", first), ("b", second), ("b again", second), ("c", third)):
+        maintenance.merge_batch(spark, batch, table, name)
+        files.append(set(maintenance.read_current(spark, table).inputFiles()))
+    assert files[0] < files[1] < files[2] and not files[2] & files[3] and len(files[3]) == 64
+    assert_same_rows(maintenance.read_current(spark, table), current_ops.CURRENT_DEALS_SQL, odd)
+    maintenance.merge_batch(spark, first, table, "a again")
+    assert_same_rows(maintenance.read_current(spark, table), current_ops.CURRENT_DEALS_SQL, odd)
