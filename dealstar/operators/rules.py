@@ -12,34 +12,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealstar import schemas
-from dealstar.operators.current import current_deals
 from dealstar.operators.joins import bounded_broadcast, keyed_join
 from dealstar.session import cut_lineage
 
 KEYS = dict(schemas.PRIMARY_KEYS)
+# Most parent ids sent to every task; they hold nothing else, and the limit on bytes holds too.
+MAX_PARENTS = 4_000_000
 
 
-def meeting_rules(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` that may enter ``table``, whose keys may still repeat.
+def check_rules(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``_meets``: whether a row may enter ``table``, whose keys may still repeat.
 
     ``parents`` holds the settled tables that ``table`` refers to. Null
     references and checks of null values pass.
     """
-    rows = rows.where(F.col(KEYS[table]).isNotNull())
+    meets = F.col(KEYS[table]).isNotNull()
     for of, column in schemas.NOT_NULL:
         if of == table:
-            rows = rows.where(F.col(column).isNotNull())
+            meets = meets & F.col(column).isNotNull()
     for of, _, rule in schemas.CHECKS:
         if of == table:
-            rows = rows.where(F.coalesce(F.expr(rule), F.lit(True)))
+            meets = meets & F.coalesce(F.expr(rule), F.lit(True))
+    rows = rows.withColumn("_meets", meets)
     for child, column, parent, key in schemas.FOREIGN_KEYS:
         if child == table:
             known = parents[parent].select(F.col(key).alias("_parent"))
-            rows = keyed_join(rows, known, [(column, "_parent")], how="left") \
-                .where(F.col(column).isNull() | F.col("_parent").isNotNull()).drop("_parent")
+            rows = keyed_join(rows, known, [(column, "_parent")], how="left", max_rows=MAX_PARENTS) \
+                .withColumn("_meets", F.col("_meets") & (F.col(column).isNull() | F.col("_parent").isNotNull())).drop("_parent")
     return rows
 
 
+def mark_latest(deals: DataFrame) -> DataFrame:
+    """``deals`` with ``_latest``: whether a row is its deal's current version. Of equal copies one is."""
+    order = Window.partitionBy("tx_id").orderBy(F.desc("received_at"))
+    keyed = deals.where(F.col("tx_id").isNotNull()).withColumn("_latest", F.row_number().over(order) == 1)
+    return keyed.unionByName(deals.where(F.col("tx_id").isNull()).withColumn("_latest", F.lit(False)))
+
+
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """The smallest row of each key, compared column by column; repeats are combined before the shuffle."""
     least = rows.groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*rows.columns)).alias("_row"))
@@ -65,7 +74,7 @@ def enforce_rules(feeds) -> dict[str, tuple[DataFrame, DataFrame]]:
     """
     # One window over all rows: the lookup is a small, fixed file.
     countries = feeds.countries.withColumn("geo_id", F.row_number().over(Window.orderBy("line_no")).cast("int"))
-    deals = _first_match(current_deals(feeds.deals), countries, ["country"], "geo_id")
+    deals = _first_match(mark_latest(feeds.deals), countries, ["country"], "geo_id")
     deals = _first_match(deals, feeds.sectors, ["sector", "subsector"], "sector_id")
     candidates = {
         "dim_geo": (feeds.countries, countries),
@@ -78,7 +87,12 @@ def enforce_rules(feeds) -> dict[str, tuple[DataFrame, DataFrame]]:
     kept: dict[str, DataFrame] = {}
     result = {}
     for table, (source, rows) in candidates.items():
-        valid = meeting_rules(rows, table, kept)
-        kept[table] = cut_lineage(valid if rows is deals else one_per_key(valid, KEYS[table]))  # current deals differ in their keys
-        result[table] = kept[table], source.exceptAll(kept[table].select(*source.columns))
+        checked = check_rules(rows, table, kept)
+        if rows is deals:  # current deals differ in their keys, so each row is settled where it lies
+            settled = cut_lineage(checked.withColumn("_enters", F.col("_latest") & F.col("_meets")).drop("_latest", "_meets"))
+            kept[table] = settled.where("_enters").drop("_enters")
+            result[table] = kept[table], settled.where("not _enters").select(*source.columns)
+        else:
+            kept[table] = cut_lineage(one_per_key(checked.where("_meets").drop("_meets"), KEYS[table]))
+            result[table] = kept[table], source.exceptAll(kept[table].select(*source.columns))
     return result

@@ -14,6 +14,7 @@ from dealstar import schemas
 from dealstar.functions.nulls import nullify_tokens
 from dealstar.operators import audits
 from dealstar.operators.inference import column_types, typed
+from dealstar.operators.rules import enforce_rules
 from dealstar.operators.star import build_star
 from dealstar.plans import warehouse
 from dealstar.sources.files import MissingInput, read_csv_text, write_csv
@@ -102,6 +103,12 @@ def test_valid_star_breaks_no_rule_and_loses_no_row(spark, request, which):
         assert source.select(shared).exceptAll(aside.select(shared)).exceptAll(star[table].select(shared)).count() == 0
 
 
+def test_deals_are_settled_without_comparing_whole_rows(spark, smoke):
+    kept, aside = enforce_rules(load_feeds(spark, smoke))["fact_transaction"]
+    for rows in (kept, aside):
+        assert "Aggregate" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_latest_version_is_never_replaced_by_an_older_one(spark, smoke):
     """Made-up deals: a correction to a negative amount takes its deal out; funds whose firm is gone go too."""
     feeds = load_feeds(spark, smoke)
