@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from dealstar.functions.nulls import nullify_tokens
 from dealstar.session import path_exists
-from dealstar.sources.records import read_records
+from dealstar.sources.records import find_stretches, read_lines, read_records
 
 _TIMESTAMP_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -57,6 +57,7 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     """Every column of a headered CSV file or folder as text, named by the header; null tokens become null.
 
     ``multiline`` lets quoted fields hold line breaks; large files are read by many tasks either way.
+    Files in which no field holds one are found by a light pass, and read line by line.
     All files of a folder must have the same header.
     """
     require_paths(spark, [path])
@@ -64,9 +65,13 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
     if not multiline:
         return nullify_tokens(reader.csv(path))
     names = reader.option("multiLine", "true").csv(path).columns  # reads one record
+    lines = read_lines(spark, path)
+    stretches = find_stretches(lines)
+    if stretches.plain and len(names) > 1:  # of a single column, a line of spaces would be lost
+        return nullify_tokens(spark.read.options(**CSV_READ_OPTIONS).csv(path))
     ddl = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
     options = CSV_READ_OPTIONS | {"header": "false", "multiLine": "true"}
-    parsed = read_records(spark, path).select("first", F.from_csv("record", ddl, options).alias("row"))
+    parsed = read_records(lines, stretches).select("first", F.from_csv("record", ddl, options).alias("row"))
     return nullify_tokens(parsed.where(~F.col("first")).select("row.*"))
 
 

@@ -10,6 +10,7 @@ Records that reach from one stretch into the next are put together apart.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,36 @@ _RECORD = pa.schema([("file", pa.string()), ("start", pa.int64()), ("begins", pa
                      ("first", pa.bool_()), ("record", pa.string())])
 
 
-def _starts_inside(lines: DataFrame) -> dict[tuple[str, int], bool]:
-    """For each stretch of each file, whether it starts inside a quoted field. One small row per stretch is collected."""
+class Stretches(NamedTuple):
+    """What one pass over the lines of some files found out, a stretch being what a task reads of a file."""
+
+    inside: dict[tuple[str, int], bool]  # whether a stretch starts inside a quoted field
+    cut: list[tuple[str, int]]           # stretches that start or end inside a record
+    plain: bool                          # every line is a record
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files at ``path``, with the ``file`` and ``start`` of the stretch they lie in."""
+    return spark.read.option("lineSep", "\n").text(path) \
+        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+
+
+def find_stretches(lines: DataFrame) -> Stretches:
+    """Count the quotes of each stretch. One small row per stretch is collected."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    counted = lines.groupBy("file", "start").agg((F.sum(quotes) % 2).alias("odd")).orderBy("file", "start").collect()
-    inside, file, odd = {}, None, 0
+    counted = lines.groupBy("file", "start").agg(
+        (F.sum(quotes) % 2).alias("odd"), F.max((quotes % 2 == 1) | F.contains("value", F.lit("\r"))).alias("broken")) \
+        .orderBy("file", "start").collect()
+    inside, cut, file, odd = {}, [], None, 0
     for row in counted:
         odd = odd if row["file"] == file else 0
         file = row["file"]
+        after = (odd + row["odd"]) % 2
         inside[file, row["start"]] = bool(odd)
-        odd = (odd + row["odd"]) % 2
-    return inside
+        if odd or after:
+            cut.append((file, row["start"]))
+        odd = after
+    return Stretches(inside, cut, not any(row["broken"] for row in counted))
 
 
 def _cut(inside: dict[tuple[str, int], bool], whole: bool):
@@ -77,20 +97,18 @@ def _cut(inside: dict[tuple[str, int], bool], whole: bool):
     return cut
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the CSV files at ``path``, line breaks in quoted fields included.
+def read_records(lines: DataFrame, stretches: Stretches) -> DataFrame:
+    """The CSV records that ``lines`` make up, line breaks in quoted fields included.
 
     Fields that hold quotes must be quoted and double them. Blank lines
     between records are left out. Returns ``record`` and ``first``, whether it
     is its file's first one.
     """
-    lines = spark.read.option("lineSep", "\n").text(path) \
-        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    inside = _starts_inside(lines)
     schema = "file string, start long, begins boolean, whole boolean, first boolean, record string"
-    records = lines.mapInArrow(_cut(inside, whole=True), schema).select("record", "first")
-    if len(inside) > len({file for file, _ in inside}):  # at most two parts for each stretch
-        parts = lines.mapInArrow(_cut(inside, whole=False), schema)
+    records = lines.mapInArrow(_cut(stretches.inside, whole=True), schema).select("record", "first")
+    if stretches.cut:  # at most two parts for each of them; no other stretch is cut up again
+        cut = lines.sparkSession.createDataFrame(stretches.cut, "file string, start long")
+        parts = lines.join(F.broadcast(cut), ["file", "start"], "left_semi").mapInArrow(_cut(stretches.inside, whole=False), schema)
         in_file = Window.partitionBy("file").orderBy("start", "begins")
         joined = parts.withColumn("nth", F.sum(F.col("begins").cast("int")).over(in_file)).groupBy("file", "nth") \
             .agg(F.array_sort(F.collect_list(F.struct("start", "begins", "record"))).alias("parts"), F.max("first").alias("first"))

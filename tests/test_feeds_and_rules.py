@@ -55,6 +55,18 @@ def test_records_with_windows_line_ends_and_blank_lines(spark):
     assert sorted(map(tuple, read_csv_text(spark, path).collect())) == [("1", "two\r\nlines"), ("2", "last")]
 
 
+def test_files_without_line_breaks_in_fields_are_read_line_by_line(spark):
+    folder = tempfile.mkdtemp(prefix="records-")
+    for name, notes in (("plain", 'a ""b"", c'), ("broken", "a\nb")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(f'id,notes\n1,"{notes}"\n\n2,NA\n')
+    plain, broken = (read_csv_text(spark, f"{folder}/{name}.csv") for name in ("plain", "broken"))
+    assert sorted(map(tuple, plain.collect())) == [("1", 'a "b", c'), ("2", None)]
+    assert sorted(map(tuple, broken.collect())) == [("1", "a\nb"), ("2", None)]
+    assert "MapInArrow" not in plain._jdf.queryExecution().toString()
+    assert "MapInArrow" in broken._jdf.queryExecution().toString()
+
+
 def test_column_types_follow_all_rows(spark):
     cases = {
         "bigint": ["1", " -7 ", "+0012", None], "double": ["1", "2.50", "-.5e3", " inf "], "boolean": ["true", "FALSE", None, "True"],
