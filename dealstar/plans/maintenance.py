@@ -22,7 +22,7 @@ from dealstar.operators.quality import flag_deals
 from dealstar.session import new_run_dir, path_exists
 from dealstar.sources.files import write_parquet
 from dealstar.sources.tables import read_clean
-from dealstar.sources.versioned import latest_version, merge_latest, read_latest
+from dealstar.sources.versioned import merge_rows, read_latest
 
 WINDOW_LOG_SCHEMA = T.StructType([
     T.StructField("window_since", T.TimestampNTZType()),
@@ -96,15 +96,15 @@ def incremental_deal_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_batch(spark: SparkSession, batch: DataFrame, table_dir: str, batch_name: str) -> int:
     """Upsert ``batch`` into the current-deals table kept under ``table_dir``.
 
-    Only the buckets that the batch's deals fall into are written anew
+    Only the buckets that the batch's deals fall into are written to
     (:mod:`dealstar.sources.versioned`). Null-tx_id rows go to
     ``quarantine/batch=<batch_name>``, replaced on a rerun of the same batch.
     Returns the table's version number.
     """
-    merge_latest(spark, batch, table_dir, schemas.DEAL_FEED)
+    version, _ = merge_rows(spark, batch, table_dir, schemas.DEAL_FEED)
     write_parquet(batch.where(F.col("tx_id").isNull()).select(*schemas.DEAL_COLUMNS),
                   f"{table_dir.rstrip('/')}/quarantine/batch={batch_name}")
-    return latest_version(spark, table_dir)
+    return version
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:

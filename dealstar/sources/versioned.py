@@ -25,7 +25,7 @@ MAX_PARTS = 32
 
 
 def _log(spark: SparkSession, table_dir: str, before: int | None) -> tuple[dict[int, dict[str, int]], int | None, int]:
-    """For each bucket the folders that make it up, with their numbers of rows; the number of buckets; the last version.
+    """For each bucket the folders that make it up, with the most rows they can hold; the number of buckets; the last version.
 
     Only versions older than ``before`` count, if given.
     """
@@ -33,7 +33,7 @@ def _log(spark: SparkSession, table_dir: str, before: int | None) -> tuple[dict[
     if not path_exists(spark, path):
         return {}, None, 0
     log = spark.read.schema(LOG).parquet(path)
-    known = log.where(F.lit(before is None) | (F.col("version") < F.lit(before))).distinct().collect()
+    known = log.where(F.lit(before is None) | (F.col("version") < F.lit(before))).collect()
     parts: dict[int, dict[str, int]] = {}
     buckets, version = None, 0
     for r in sorted(known, key=lambda r: r["version"]):
@@ -62,17 +62,20 @@ def _latest(rows: DataFrame, *within: str) -> DataFrame:
         .where(F.col("_version") == 1).drop("_version")
 
 
-def _write(rows: DataFrame, buckets: int, folder: str) -> dict[int, int]:
-    """Write the latest of ``rows`` in buckets, and return how many each bucket got."""
+def _write(rows: DataFrame, buckets: int, folder: str) -> DataFrame:
+    """Write the latest of ``rows`` in buckets, and return them as they are stored, with their ``bucket``."""
     placed = rows.withColumn("bucket", F.pmod(F.xxhash64("tx_id"), F.lit(buckets)).cast("int"))
     _latest(placed, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
-    return {r["bucket"]: r["count"] for r in rows.sparkSession.read.schema(placed.schema).parquet(folder).groupBy("bucket").count().collect()}
+    return rows.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None,
                 only: set[int] | None = None) -> DataFrame:
     """The latest row of each key; ``before`` a version, and of ``only`` some buckets, if given."""
-    parts = _log(spark, table_dir, before)[0]
+    return _read(spark, _log(spark, table_dir, before)[0], schema, only)
+
+
+def _read(spark: SparkSession, parts: dict[int, dict[str, int]], schema: T.StructType, only: set[int] | None) -> DataFrame:
     chosen = [folders for b, folders in sorted(parts.items()) if only is None or b in only]
 
     def stored(merged: bool) -> DataFrame | None:
@@ -88,6 +91,14 @@ def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType, befor
 
 def merge_latest(spark: SparkSession, rows: DataFrame, table_dir: str, schema: T.StructType, version: int | None = None,
                  buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`merge_rows`; returns the buckets that the batch touched, as they were and as they are."""
+    version = version or latest_version(spark, table_dir) + 1
+    touched = merge_rows(spark, rows, table_dir, schema, version, buckets)[1]
+    return read_latest(spark, table_dir, schema, version, touched), read_latest(spark, table_dir, schema, version + 1, touched)
+
+
+def merge_rows(spark: SparkSession, rows: DataFrame, table_dir: str, schema: T.StructType, version: int | None = None,
+               buckets: int = 64) -> tuple[int, set[int]]:
     """Merge ``rows`` into the table: of each ``tx_id`` the row with the greatest ``received_at`` stays.
 
     Merging rows twice, or an old version after its correction, changes
@@ -95,20 +106,19 @@ def merge_latest(spark: SparkSession, rows: DataFrame, table_dir: str, schema: T
     repeated one replaces its first try; by default it follows the last one.
     ``buckets`` counts for a new table only; choose it so that a batch's share of a bucket fits one task.
 
-    Returns the buckets that the batch touched, as they were and as they are.
+    Returns the table's version and the buckets that the batch touched.
     """
-    version = version or latest_version(spark, table_dir) + 1
-    parts, known, _ = _log(spark, table_dir, version)
-    buckets = known or buckets
-    added = _write(rows.where(F.col("tx_id").isNotNull()).select(*schema.fieldNames()), buckets, _folder(table_dir, version))
-    before = read_latest(spark, table_dir, schema, version, set(added))
+    parts, known, last = _log(spark, table_dir, version)
+    version, buckets = version or last + 1, known or buckets
+    batch = _write(rows.where(F.col("tx_id").isNotNull()).select(*schema.fieldNames()), buckets, _folder(table_dir, version))
+    added = {r["bucket"]: r["count"] for r in batch.groupBy("bucket").count().collect()}
     if not added:
-        return before, before
-    due = {b for b in added if b in parts and (sum(parts[b].values()) <= SMALL_BUCKET_ROWS or len(parts[b]) >= MAX_PARTS)}
-    merged = {}
+        return last, set()
+    held = {b: sum(parts[b].values()) for b in added if b in parts}
+    due = {b for b, n in held.items() if n <= SMALL_BUCKET_ROWS or len(parts[b]) >= MAX_PARTS}
     if due:
-        batch = spark.read.schema(schema).parquet(*[f"{_folder(table_dir, version)}/bucket={b}" for b in sorted(due)])
-        merged = _write(read_latest(spark, table_dir, schema, version, due).unionByName(batch), buckets, _folder(table_dir, version, merged=True))
-    spark.createDataFrame([(version, b, buckets, merged.get(b, n), b in merged) for b, n in sorted(added.items())], LOG).coalesce(1) \
-        .write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")
-    return before, read_latest(spark, table_dir, schema, version + 1, set(added))
+        both = _read(spark, parts, schema, due).unionByName(batch.where(F.col("bucket").isin(*due)).drop("bucket"))
+        _write(both, buckets, _folder(table_dir, version, merged=True))
+    spark.createDataFrame([(version, b, buckets, n + (held[b] if b in due else 0), b in due) for b, n in sorted(added.items())], LOG) \
+        .coalesce(1).write.mode("append").parquet(f"{table_dir.rstrip('/')}/_versions")
+    return version, set(added)
