@@ -18,6 +18,7 @@ from dealstar.operators.rules import enforce_rules
 from dealstar.operators.star import build_star
 from dealstar.plans import warehouse
 from dealstar.sources.files import MissingInput, read_csv_text, write_csv
+from dealstar.sources.records import find_stretches, read_lines
 from dealstar.sources.tables import load_feeds
 
 BITS = ["a", ",", '"', "\n", "\r\n", " ", "é", "漢", "NA", "\\", "xxxxx", "'", "\t", ";", "\n\n"]
@@ -67,6 +68,25 @@ def test_files_without_line_breaks_in_fields_are_read_line_by_line(spark):
     assert "MapInArrow" in broken._jdf.queryExecution().toString()
 
 
+def test_only_cut_stretches_are_read_again(spark):
+    """Made-up firms, one with a line break in its name, in a file that many tasks read."""
+    folder = tempfile.mkdtemp(prefix="stretches-")
+    names = ['"two\nlines"' if i == 500 else f"firm {i}" for i in range(1000)]
+    with open(f"{folder}/firms.csv", "w") as f:
+        f.write("firm_id,name\n" + "".join(f"{i},{name}\n" for i, name in enumerate(names)))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        stretches = find_stretches(read_lines(spark, f"{folder}/firms.csv"))
+        assert len(stretches.inside) > 10 and len(stretches.cut) <= 2 and not stretches.plain
+        found = warehouse.infer_feeds(spark, {"stg_firm": f"{folder}/firms.csv"}, f"{folder}/staging")
+        assert sorted(map(tuple, found.collect())) == [("stg_firm", 1, "firm_id", "bigint", 1000), ("stg_firm", 2, "name", "string", 1000)]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_column_types_follow_all_rows(spark):
     cases = {
         "bigint": ["1", " -7 ", "+0012", None], "double": ["1", "2.50", "-.5e3", " inf "], "boolean": ["true", "FALSE", None, "True"],
