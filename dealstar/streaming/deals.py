@@ -75,12 +75,17 @@ def _once(handle):
     return run
 
 
+def distinct_versions(rows: DataFrame) -> DataFrame:
+    """One row per (tx_id, received_at). Few repeat, so whole rows are sorted only once, after the shuffle."""
+    return rows.repartition("tx_id", "received_at").dropDuplicates(["tx_id", "received_at"])
+
+
 def _ingest_batch(staged_dir: str, quarantine_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("landed_month", F.trunc(F.to_date("received_at"), "month"))
         rows.where(F.col("tx_id").isNull()).select(*schemas.DEAL_COLUMNS) \
             .write.mode("overwrite").parquet(_batch_folder(quarantine_dir, batch_id))
-        fresh = rows.where(F.col("tx_id").isNotNull()).dropDuplicates(["tx_id", "received_at"])
+        fresh = distinct_versions(rows.where(F.col("tx_id").isNotNull()))
         first, last = rows.agg(F.min("landed_month"), F.max("landed_month")).first()
         if batch_id > 0 and first is not None:
             seen = _read_batches(batch.sparkSession, staged_dir, STAGED_SCHEMA) \

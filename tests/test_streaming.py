@@ -136,3 +136,13 @@ def test_daily_counts_are_computed_by_many_tasks(spark):
     streaming._daily_batch(f"{folder}/daily")(counts, 0)
     found = streaming.read_snapshot(spark, f"{folder}/daily", streaming.DAILY_QUALITY_SCHEMA).collect()
     assert len({r["rows"] for r in found}) == 4
+
+
+def test_repeated_versions_are_dropped_after_one_shuffle(spark, smoke):
+    from dealstar.sources.tables import read_clean
+    from dealstar.streaming.deals import distinct_versions
+    deals = read_clean(spark, smoke, "deal_feed").where("tx_id is not null")
+    found = distinct_versions(deals.unionByName(deals))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange"):]
+    assert found.count() == deals.select("tx_id", "received_at").distinct().count()
