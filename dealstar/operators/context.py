@@ -16,10 +16,11 @@ def deal_outreach_attribution(current: DataFrame, outreach: DataFrame, days: int
 
     Contacts are first summed per firm and day. The window over a firm's days
     then holds at most two rows per calendar day, however busy the firm is.
-    Outreach rows that are equal in every column count once.
+    Outreach rows that are equal in every column count once. Deals are needed
+    several times, so they are found and their dates read once, and stored.
     """
-    deals = current.select("tx_id", "firm_id", parse_deal_date("date").alias("deal_date")) \
-        .where(F.col("firm_id").isNotNull() & F.col("deal_date").isNotNull())
+    dated = current.where(F.col("firm_id").isNotNull()).select("tx_id", "firm_id", parse_deal_date("date").alias("deal_date"))
+    deals = cut_lineage(dated).where(F.col("deal_date").isNotNull())
     contacted = outreach.distinct().select(
         "firm_id", parse_deal_date("date").alias("contact_date"), F.lower(trim_text(F.col("channel"))).alias("channel"),
         (F.lower(trim_text(F.col("outcome"))) == "confirmed").alias("confirmed"))

@@ -47,6 +47,15 @@ def test_outreach_before_deals(spark, deals):
     assert found == expected
 
 
+def test_outreach_before_deals_reads_deals_once(spark, deals, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    given = spark.createDataFrame(spark.sparkContext.parallelize(deals, 2).map(lambda row: (read.add(1), row)[1]), DEALS)
+    outreach = spark.createDataFrame([("o", "hot", "2022-12-01", "Call", None)], "outreach_id string, firm_id string, date string, channel string, outcome string")
+    monkeypatch.setattr("dealstar.operators.joins.is_small", lambda *_: False)  # as with many firms and days
+    assert context.deal_outreach_attribution(given, outreach).where("contacts = 1").count() > 0
+    assert read.value == len(deals)
+
+
 def test_rate_last_seen_before(spark, deals):
     rows = [(d[0], d[7].strip().upper(), _day(d[2]), d[8], d[9]) for d in deals if d[7] and _day(d[2]) and d[8]]
     rates = {}
