@@ -218,23 +218,32 @@ def duplicate_deal_reports(current: DataFrame, max_days: int = 7, max_gap: float
     dates lie at most ``max_days`` apart, and their positive amounts differ by
     at most ``max_gap`` (below 1) of the larger one, bounds included.
 
-    Deals meet in cells of date and logarithmic amount as wide as the allowed
-    differences. The later deal of a pair looks in its own cell and those
-    beside it, so a busy firm's deals are not all compared.
+    Deals meet in cells of date and logarithmic amount, twice as wide as the
+    allowed differences. The later deal of a pair looks in every cell that its
+    differences reach, so a busy firm's deals are not all compared. Both sides
+    read the same stored deals, whose dates and texts are worked out once.
     """
     width = max(-math.log(1 - max_gap), 1e-6) * (1 + 1e-6)
-    deals = with_deal_date(current).where(
-        F.col("firm_id").isNotNull() & F.col("sector").isNotNull() & F.col("country").isNotNull()
-        & F.col("deal_date").isNotNull() & (F.col("amount_usd") > 0)).select(
-        F.struct("tx_id", "deal_date", F.col("amount_usd").alias("amount")).alias("deal"), "firm_id",
-        normalised(F.col("sector")).alias("sector"), normalised(F.col("country")).alias("country"),
-        F.floor(F.unix_date("deal_date") / (max_days + 1)).alias("days"),
-        F.floor(F.log(F.col("amount_usd").cast("double")) / width).alias("size"))
-    cell = ["firm_id", "sector", "country", "days", "size"]
-    earlier = deals.withColumnRenamed("deal", "a")
-    later = deals.withColumnRenamed("deal", "b") \
-        .withColumn("days", F.explode(F.array(F.col("days") - 1, F.col("days")))) \
-        .withColumn("size", F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)))
+    reported = cut_lineage(current.where(
+        F.col("firm_id").isNotNull() & F.col("sector").isNotNull() & F.col("country").isNotNull() & (F.col("amount_usd") > 0)).select(
+        F.struct("tx_id", parse_deal_date("date").alias("deal_date"), F.col("amount_usd").alias("amount")).alias("deal"), "firm_id",
+        normalised(F.col("sector")).alias("sector"), normalised(F.col("country")).alias("country")))
+    deals = reported.where(F.col("deal.deal_date").isNotNull())
+    day, size = F.unix_date("deal.deal_date"), F.log(F.col("deal.amount").cast("double")) / width
+
+    def days(number):
+        return F.floor(number / (2 * (max_days + 1)))
+
+    def sizes(number):
+        return F.floor(number / 2)
+
+    # The hash comes first, so that sorting seldom has to compare the texts.
+    cell = ["cell", "firm_id", "sector", "country", "days", "size"]
+    hashed = F.xxhash64(*cell[1:])
+    earlier = deals.select(F.col("deal").alias("a"), *cell[1:4], days(day).alias("days"), sizes(size).alias("size")).withColumn("cell", hashed)
+    later = deals.withColumn("size", F.explode(F.sequence(sizes(size - 1), sizes(size + 1)))) \
+        .withColumn("days", F.explode(F.sequence(days(day - max_days), days(day)))) \
+        .select(F.col("deal").alias("b"), *cell[1:]).withColumn("cell", hashed)
     in_order = (F.col("a.deal_date") < F.col("b.deal_date")) \
         | ((F.col("a.deal_date") == F.col("b.deal_date")) & (F.col("a.tx_id") < F.col("b.tx_id")))
     apart = F.datediff("b.deal_date", "a.deal_date")

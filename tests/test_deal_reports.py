@@ -41,3 +41,12 @@ def test_bounds_count_as_alike(spark):
     found = duplicate_deal_reports(spark.createDataFrame(rows, SCHEMA)).orderBy("tx_id_a").collect()
     assert [tuple(r) for r in found][0] == ("a", "b", "f", 7, 0.05)
     assert [tuple(r)[:2] for r in found] == [("a", "b"), ("b", "c")]
+
+
+def test_deals_are_worked_out_once(spark):
+    """Made-up deals; a counter tells how often the given deals are read."""
+    rows = [(f"t{i}", "f", "s", "c", "2024-01-01", Decimal(100 + i)) for i in range(20)]
+    read = spark.sparkContext.accumulator(0)
+    given = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(lambda row: (read.add(1), row)[1]), SCHEMA)
+    assert duplicate_deal_reports(given).count() > 20
+    assert read.value == len(rows)
