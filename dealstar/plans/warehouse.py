@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from dealstar import schemas
@@ -20,7 +20,7 @@ from dealstar.functions.dates import parse_deal_date
 from dealstar.functions.nulls import nullify_tokens
 from dealstar.functions.sql_text import CLEAN_CTES, FACT_CTE
 from dealstar.operators import analytics, quality, star
-from dealstar.operators.inference import column_types, typed
+from dealstar.operators.inference import column_types, measured_types, type_measures, typed, with_kinds
 from dealstar.operators.rules import enforce_rules
 from dealstar.operators.star import label_sector
 from dealstar.session import new_run_dir
@@ -41,6 +41,8 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
 # Independent table writes submitted at once; Spark schedules their jobs side
 # by side, so small tables do not leave cores idle while a large one runs.
 CONCURRENT_WRITES = 4
+# Rows from which the types of a feed without a schema are expected, before all rows settle them.
+FIRST_ROWS = 1000
 
 
 def _write_all(jobs: list[tuple[str, Callable[[], int]]]) -> list[tuple[str, int]]:
@@ -208,16 +210,25 @@ def infer_feeds(spark: SparkSession, feed_files: Mapping[str, str], staging_dir:
     """Stage CSV files without a declared schema, with every column they have.
 
     ``feed_files`` maps staging table names to files. Types follow from all
-    rows (:func:`~dealstar.operators.inference.column_types`). All files must exist before any
+    rows (:func:`~dealstar.operators.inference.measured_types`). All files must exist before any
     table is replaced. Returns ``table_name``, ``position``, ``column_name``, ``type`` and ``filled`` per column.
+
+    A table is written in the types that its first rows suggest, while all
+    rows are measured. Only if these then call for other types is it written again.
     """
     require_paths(spark, feed_files.values())
     found = []
 
     def stage(name, path):
         text = read_csv_text(spark, path)
-        columns = column_types(text)
-        write_parquet(typed(text, columns), _folder(staging_dir, name))
+        expected = column_types(text.limit(FIRST_ROWS))
+        strings = {column for column, kind, _ in expected if kind == "string"}  # no further row can change that
+        measured = Observation()
+        rows = with_kinds(text, strings).observe(measured, *type_measures(text.columns, strings))
+        write_parquet(typed(rows, expected), _folder(staging_dir, name))
+        columns = measured_types(text.columns, measured.get, strings)
+        if [kind for _, kind, _ in columns] != [kind for _, kind, _ in expected]:
+            write_parquet(typed(text, columns), _folder(staging_dir, name))
         found.extend((name, i, *column) for i, column in enumerate(columns, 1))
         return len(columns)
 

@@ -182,3 +182,24 @@ def test_panels_from_exports(spark, odd):
     months = [r["label"] for r in found.where("panel = 'monthly_volume'").orderBy("position").collect()]
     assert months == sorted(months) and months[0].endswith("-01-31")
     assert found.where("panel = 'deal_count_by_sector' and label is null").count() == 1
+
+
+def test_feeds_without_schema_are_written_once_unless_later_rows_change_a_type(spark, monkeypatch):
+    """Made-up firms; in one file the last row's amount and year are no numbers, in another there is no row."""
+    folder = tempfile.mkdtemp(prefix="inferred-")
+    rows = "".join(f"F{i},{i}.50,{i},\n" for i in range(warehouse.FIRST_ROWS + 500))
+    for name, last in (("steady", rows + "F,1,2,\n"), ("turning", rows + "F,unknown,2.5,true\n"), ("empty", "")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write("firm_id,aum,founded,active\n" + last)
+    written = []
+    write = warehouse.write_parquet
+    monkeypatch.setattr(warehouse, "write_parquet", lambda df, path: (written.append(os.path.basename(path)), write(df, path)))
+    found = warehouse.infer_feeds(spark, {n: f"{folder}/{n}.csv" for n in ("steady", "turning", "empty")}, f"{folder}/staging")
+    n = warehouse.FIRST_ROWS + 501
+    assert [tuple(r) for r in found.orderBy("table_name", "position").select("type", "filled").collect()] == [
+        *[("double", 0)] * 4, ("string", n), ("double", n), ("bigint", n), ("double", 0),
+        ("string", n), ("string", n), ("double", n), ("boolean", 1)]
+    assert sorted(written) == ["empty", "steady", "turning", "turning"]
+    staged = spark.read.parquet(f"{folder}/staging/turning")
+    assert tuple(staged.where("firm_id = 'F'").first()) == ("F", "unknown", 2.5, True)
+    assert staged.count() == n and [kind for _, kind in staged.dtypes] == ["string", "string", "double", "boolean"]
